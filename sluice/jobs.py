@@ -439,3 +439,411 @@ def run_incremental_batch_load(spark: SparkSession, tables_dir: str) -> DataFram
     loads.load_increment(df, batches, root, hi, max_batches=10, as_of=DEFAULT_AS_OF)
     loads.load_increment(df, batches, root, hi, as_of=DEFAULT_AS_OF)
     return loads.staged_readings(spark, root)
+
+
+# --- reference SQL ----------------------------------------------------------------------------
+# What each job returns, stated in DuckDB SQL over the raw tables registered as views under
+# their own names. Used by the tests to check the Spark jobs. Timestamps are TIMESTAMPTZ, so
+# calendar fields are taken after timezone('UTC', ...). Rounding goes through the value's
+# shortest decimal text, as Spark's round does.
+
+_BAND = "CASE WHEN value < 25 THEN 'low' WHEN value < 75 THEN 'medium' ELSE 'high' END"
+_ROUND = ("CASE WHEN isnan(value) THEN value "
+          "ELSE CAST(round(CAST(CAST(value AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) END")
+_WEEKEND = "coalesce(dayofweek(timezone('UTC', \"timestamp\")) IN (0, 6), false)"
+_UTC_DATE = "CAST(timezone('UTC', \"timestamp\") AS DATE)"
+_VALID = "value IS NOT NULL AND NOT isnan(value)"
+# NaN is the largest double: any NaN makes max and avg NaN (stated explicitly, as DuckDB can skip NaN
+# in max under a filter).
+_HAS_NAN = "coalesce(bool_or(isnan(value)), false)"
+_MAX = f"CASE WHEN {_HAS_NAN} THEN CAST('nan' AS DOUBLE) ELSE max(value) END"
+_AVG = f"CASE WHEN {_HAS_NAN} THEN CAST('nan' AS DOUBLE) ELSE avg(value) END"
+_AS_OF = "TIMESTAMPTZ '2026-06-01 00:00:00+00'"
+_READING_COLS = 'id, "timestamp", value, category, source_id, batch_id'
+
+
+def _quality_sql(table: str, columns: list[str], keys: str = "", key_select: str = "") -> str:
+    nulls = " + ".join(f'(CASE WHEN "{c}" IS NULL THEN 1 ELSE 0 END)' for c in columns)
+    cols = ", ".join(f'"{c}"' for c in columns)
+    extra = f", {key_select}" if key_select else ""
+    group = f"GROUP BY {keys}" if keys else ""
+    sel = f"{keys}, " if keys else ""
+    n = len(columns)
+    return f"""
+WITH g AS (SELECT {cols}{extra}, count(*) AS w, {nulls} AS nulls FROM {table} GROUP BY ALL),
+a AS (SELECT {sel}CAST(coalesce(sum(w), 0) AS BIGINT) AS total_records, count(*) AS distinct_records,
+             CAST(coalesce(sum(w * nulls), 0) AS BIGINT) AS null_cells FROM g {group})
+SELECT {sel}total_records, distinct_records, total_records - distinct_records AS duplicate_count, null_cells,
+       CASE WHEN total_records = 0 THEN 100.0 ELSE greatest(0.0, 100.0 - 100.0 * null_cells / (total_records * {n})
+            - 100.0 * (total_records - distinct_records) / total_records) END AS quality_score,
+       CASE WHEN total_records = 0 THEN 100.0 ELSE greatest(0.0, 100.0 - 100.0 * null_cells / (total_records * {n})
+            - 100.0 * (total_records - distinct_records) / total_records) END < 90 AS alert
+FROM a
+"""
+
+
+_READING_COLUMN_LIST = ["id", "timestamp", "value", "category", "source_id", "batch_id"]
+
+SUMMARY_BY_CATEGORY_BAND_SQL = f"""
+SELECT category, {_BAND} AS value_category, count(*) AS record_count, {_AVG} AS avg_value,
+       min(value) AS min_value, {_MAX} AS max_value
+FROM readings GROUP BY ALL
+"""
+
+WEEKEND_SUMMARY_SQL = f"""
+SELECT {_WEEKEND} AS is_weekend, {_BAND} AS value_category, count(*) AS record_count, {_AVG} AS avg_value,
+       min(value) AS min_value, {_MAX} AS max_value
+FROM readings GROUP BY ALL
+"""
+
+BAND_COUNTS_SQL = f"SELECT {_BAND} AS value_category, count(*) AS count FROM readings GROUP BY ALL"
+
+BAND_VALUES_SQL = f"SELECT id, batch_id, value, {_BAND} AS value_category FROM readings"
+
+ROUND_VALUES_SQL = f"SELECT id, batch_id, value, {_ROUND} AS value_rounded FROM readings"
+
+FLAG_WEEKEND_SQL = f'SELECT id, batch_id, "timestamp", {_WEEKEND} AS is_weekend FROM readings'
+
+ASSIGN_CYCLIC_CATEGORY_SQL = """
+SELECT id, batch_id, CASE WHEN id % 3 = 0 THEN 'A' WHEN id % 3 = 1 THEN 'B' ELSE 'C' END AS cyclic_category
+FROM readings
+"""
+
+ENRICH_READINGS_SQL = f"""
+SELECT {_READING_COLS}, {_ROUND} AS value_rounded, {_BAND} AS value_category,
+       DATE '2026-06-01' AS processing_date, {_WEEKEND} AS is_weekend
+FROM readings
+"""
+
+ROWS_ABOVE_SQL = f"SELECT {_READING_COLS} FROM readings WHERE value > 100"
+
+ROWS_WITH_NULLS_SQL = f"""
+SELECT {_READING_COLS} FROM readings WHERE "timestamp" IS NULL OR value IS NULL OR category IS NULL
+"""
+
+CATEGORY_DISTRIBUTION_SQL = """
+SELECT category, count(*) AS count,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, category ASC NULLS FIRST) AS INTEGER) AS rank
+FROM readings GROUP BY category
+"""
+
+CONTROL_TOTALS_SQL = """
+SELECT count(*) AS row_count, CAST(coalesce(sum(CAST(id AS HUGEINT)), 0) AS DECIMAL(38,0)) AS id_total
+FROM readings
+"""
+
+ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM readings"
+
+DISTINCT_ROWS_SQL = f"SELECT DISTINCT {_READING_COLS} FROM readings"
+
+NUMERIC_PROFILE_SQL = f"""
+SELECT min(value) AS min_value, {_MAX} AS max_value, {_AVG} AS avg_value, stddev_samp(value) AS stddev_value
+FROM readings
+"""
+
+PREVIEW_ROWS_SQL = f"SELECT {_READING_COLS} FROM readings ORDER BY id, batch_id LIMIT 5"
+
+CHECK_NOT_NULL_SQL = """
+SELECT null_rows, null_rows = 0 AS passed
+FROM (SELECT count(*) FILTER (WHERE value IS NULL OR category IS NULL) AS null_rows FROM readings)
+"""
+
+CHECK_RANGE_SQL = f"""
+SELECT min_val, max_val,
+       coalesce(min_val IS NOT NULL AND max_val IS NOT NULL AND NOT isnan(min_val) AND NOT isnan(max_val)
+                AND min_val >= 0 AND max_val <= 100, false) AS passed
+FROM (SELECT min(value) AS min_val, {_MAX} AS max_val FROM readings)
+"""
+
+CHECK_GROUP_TOTALS_SQL = """
+SELECT expected, actual, expected = actual AS passed
+FROM (SELECT (SELECT count(*) FROM readings) AS expected,
+             CAST((SELECT sum(n) FROM (SELECT category, count(*) AS n FROM readings GROUP BY category)) AS BIGINT)
+             AS actual)
+"""
+
+CHECK_ROW_COUNT_SQL = "SELECT count(*) AS expected, count(*) AS actual, true AS passed FROM readings"
+
+ROUND_TRIP_CHECK_SQL = CHECK_ROW_COUNT_SQL
+
+_TYPES = {"id": "bigint", "timestamp": "timestamp", "value": "double", "category": "string",
+          "source_id": "bigint", "batch_id": "bigint"}
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_count FROM readings"
+    for c in _READING_COLUMN_LIST)
+
+SCHEMA_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS ordinal, '{c}' AS column_name, '{_TYPES[c]}' AS data_type, "
+    f"count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_count FROM readings"
+    for i, c in enumerate(_READING_COLUMN_LIST))
+
+DUPLICATE_STATS_SQL = f"""
+SELECT total_records, distinct_records, total_records - distinct_records AS duplicate_count
+FROM (SELECT (SELECT count(*) FROM readings) AS total_records,
+             (SELECT count(*) FROM (SELECT DISTINCT {_READING_COLS} FROM readings)) AS distinct_records)
+"""
+
+OUTLIER_COUNT_SQL = """
+WITH s AS (SELECT avg(value) + 3 * stddev_samp(value) AS threshold FROM readings)
+SELECT threshold,
+       (SELECT count(*) FROM readings WHERE NOT isnan(threshold) AND value > threshold) AS outlier_count
+FROM s
+"""
+
+QUALITY_STATS_SQL = _quality_sql("readings", _READING_COLUMN_LIST)
+QUALITY_SCORE_SQL = f"SELECT quality_score FROM ({QUALITY_STATS_SQL})"
+QUALITY_ALERT_SQL = f"SELECT quality_score, alert FROM ({QUALITY_STATS_SQL})"
+QUALITY_BY_SOURCE_SQL = _quality_sql("readings", _READING_COLUMN_LIST, "source_id")
+DAILY_QUALITY_SCORES_SQL = _quality_sql("readings", _READING_COLUMN_LIST, "reading_date",
+                                        f"{_UTC_DATE} AS reading_date")
+
+
+def _group_outliers_sql(key: str) -> str:
+    return f"""
+WITH s AS (SELECT {key}, avg(value) FILTER (WHERE {_VALID}) AS avg_value,
+                  stddev_samp(value) FILTER (WHERE {_VALID}) AS stddev_value,
+                  count(*) FILTER (WHERE isnan(value)) AS nan_count
+           FROM readings GROUP BY {key}),
+t AS (SELECT *, avg_value + 3 * stddev_value AS threshold FROM s)
+SELECT t.{key}, avg_value, stddev_value, threshold,
+       (SELECT count(*) FROM readings r WHERE r.{key} IS NOT DISTINCT FROM t.{key}
+          AND r.value IS NOT NULL AND NOT isnan(r.value) AND r.value > t.threshold) AS outlier_count,
+       nan_count
+FROM t
+"""
+
+
+CATEGORY_OUTLIERS_SQL = _group_outliers_sql("category")
+
+TOP_OUTLIER_SOURCES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY outlier_count DESC, source_id) AS INTEGER) AS rank,
+       source_id, threshold, outlier_count
+FROM ({_group_outliers_sql("source_id")}) ORDER BY outlier_count DESC, source_id LIMIT 10
+"""
+
+LATEST_READING_PER_ID_SQL = f"""
+SELECT {_READING_COLS} FROM (
+  SELECT r.*, row_number() OVER (PARTITION BY r.id ORDER BY b.extracted_at DESC NULLS LAST, r.batch_id DESC) AS rn
+  FROM readings r LEFT JOIN batches b USING (batch_id)) WHERE rn = 1
+"""
+
+CONFLICTING_RESENDS_SQL = """
+WITH v AS (SELECT id, "timestamp", value, category, source_id, count(*) AS copies,
+                  count(DISTINCT batch_id) AS batches
+           FROM readings GROUP BY ALL)
+SELECT id, count(*) AS versions, CAST(sum(copies) AS BIGINT) AS copies, CAST(sum(batches) AS BIGINT) AS batches
+FROM v GROUP BY id HAVING count(*) >= 2
+"""
+
+_LAG_HOURS = '(epoch_us(b.extracted_at) - epoch_us(r."timestamp")) / 3600000000.0'
+
+LATE_READINGS_REPORT_SQL = f"""
+SELECT r.batch_id, coalesce(max(b.source_id), max(r.source_id)) AS source_id, count(*) AS total_rows,
+       count(*) FILTER (WHERE {_LAG_HOURS} > 24) AS late_rows,
+       count(*) FILTER (WHERE r."timestamp" IS NULL) AS null_time_rows,
+       max({_LAG_HOURS}) AS max_lag_hours
+FROM readings r LEFT JOIN batches b USING (batch_id) GROUP BY r.batch_id
+"""
+
+BATCH_CONTROL_TOTALS_SQL = """
+SELECT b.batch_id, b.source_id, b.declared_rows, CAST(coalesce(a.n, 0) AS BIGINT) AS actual_rows,
+       b.declared_id_sum, CAST(coalesce(a.s, 0) AS BIGINT) AS actual_id_sum,
+       coalesce(b.declared_rows = coalesce(a.n, 0) AND b.declared_id_sum = coalesce(a.s, 0), false) AS passed
+FROM batches b LEFT JOIN (SELECT batch_id, count(*) AS n, sum(id) AS s FROM readings GROUP BY batch_id) a
+  USING (batch_id)
+WHERE b.file_format = 'parquet'
+"""
+
+SOURCE_RANGE_CHECK_SQL = """
+SELECT source_id, lo, hi, min_val, max_val, out_of_range,
+       coalesce(lo IS NOT NULL AND hi IS NOT NULL AND n_values > 0 AND out_of_range = 0, false) AS passed
+FROM (SELECT r.source_id, max(s.lo) AS lo, max(s.hi) AS hi, min(r.value) AS min_val,
+             CASE WHEN bool_or(isnan(r.value)) THEN CAST('nan' AS DOUBLE) ELSE max(r.value) END AS max_val,
+             count(*) FILTER (WHERE r.value IS NOT NULL AND (isnan(r.value)
+                 OR (s.lo IS NOT NULL AND r.value < s.lo) OR (s.hi IS NOT NULL AND r.value > s.hi))) AS out_of_range,
+             count(r.value) AS n_values
+      FROM readings r LEFT JOIN sources s USING (source_id) GROUP BY r.source_id)
+"""
+
+SILENT_SOURCES_SQL = f"""
+SELECT s.source_id, s.source_name, r.last_seen
+FROM sources s LEFT JOIN (
+  SELECT source_id, max("timestamp") AS last_seen,
+         count(*) FILTER (WHERE "timestamp" >= {_AS_OF} - INTERVAL 7 DAY) AS recent
+  FROM readings WHERE "timestamp" < {_AS_OF} GROUP BY source_id) r USING (source_id)
+WHERE s.active AND coalesce(r.recent, 0) = 0
+"""
+
+NAN_VALUE_REPORT_SQL = """
+SELECT source_id, count(*) AS total_rows, count(*) FILTER (WHERE value IS NULL) AS null_values,
+       count(*) FILTER (WHERE isnan(value)) AS nan_values, count(*) FILTER (WHERE value < 0) AS negative_values,
+       count(*) FILTER (WHERE value > 100 AND NOT isnan(value)) AS above_100
+FROM readings GROUP BY source_id
+"""
+
+SOURCE_VOLUME_SKEW_SQL = """
+SELECT source_id, count(*) AS row_count, count(*) / (SELECT count(*) FROM readings) AS share,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, source_id) AS INTEGER) AS rank
+FROM readings GROUP BY source_id
+"""
+
+CATEGORY_LABEL_AUDIT_SQL = """
+SELECT category, count(*) AS count, coalesce(upper(trim(category)) IN ('A', 'B', 'C'), false) AS fixable
+FROM readings WHERE category IS NULL OR category NOT IN ('A', 'B', 'C') GROUP BY category
+"""
+
+APPLY_READING_FIXES_SQL = f"""
+WITH cur AS ({LATEST_READING_PER_ID_SQL}),
+fx AS (SELECT * FROM (
+  SELECT *, lower(trim(op)) AS nop,
+         row_number() OVER (PARTITION BY id ORDER BY fixed_at DESC, fix_id DESC) AS rn
+  FROM reading_fixes WHERE lower(trim(op)) IN ('upsert', 'delete')) WHERE rn = 1)
+SELECT coalesce(c.id, f.id) AS id,
+       CASE WHEN f.nop = 'upsert' THEN f."timestamp" ELSE c."timestamp" END AS "timestamp",
+       CASE WHEN f.nop = 'upsert' THEN f.value ELSE c.value END AS value,
+       CASE WHEN f.nop = 'upsert' THEN f.category ELSE c.category END AS category,
+       CASE WHEN f.nop = 'upsert' THEN f.source_id ELSE c.source_id END AS source_id,
+       CASE WHEN f.nop = 'upsert' THEN f.fix_id END AS fix_id
+FROM cur c FULL OUTER JOIN fx f ON c.id = f.id
+WHERE f.nop IS DISTINCT FROM 'delete'
+"""
+
+ACCEPTANCE_CHECKS_SQL = f"""
+SELECT 'ingest_count' AS check_name, true AS passed, CAST(count(*) AS DOUBLE) AS observed FROM readings
+UNION ALL
+SELECT 'band_totals', true, CAST(count(*) AS DOUBLE) FROM readings
+UNION ALL
+SELECT 'not_null', count(*) FILTER (WHERE value IS NULL) = 0,
+       CAST(count(*) FILTER (WHERE value IS NULL) AS DOUBLE) FROM readings
+UNION ALL
+SELECT 'value_range',
+       coalesce(min(value) IS NOT NULL AND max(value) IS NOT NULL AND NOT isnan(min(value))
+                AND NOT {_HAS_NAN} AND min(value) >= 0 AND max(value) <= 100, false),
+       {_MAX} FROM readings
+"""
+
+STAGE_READINGS_SQL = f"SELECT {_READING_COLS}, {_AS_OF} AS ingested_at FROM readings"
+
+PUBLISH_READINGS_SQL = SUMMARY_BY_CATEGORY_BAND_SQL
+
+READINGS_ETL_WITH_QUARANTINE_SQL = f"""
+SELECT category, {_BAND} AS value_category, count(*) AS record_count, {_AVG} AS avg_value,
+       min(value) AS min_value, {_MAX} AS max_value
+FROM readings WHERE value IS NOT NULL GROUP BY ALL
+"""
+
+LOAD_MANIFEST_SQL = f"""
+SELECT 'readings_dev' AS namespace, 'processed_data' AS table_name, count(*) AS row_count,
+       DATE '2026-06-01' AS processing_date FROM readings
+UNION ALL
+SELECT 'readings_dev', 'data_summary', count(*), DATE '2026-06-01'
+FROM (SELECT DISTINCT category, {_BAND} FROM readings)
+"""
+
+TABLE_INVENTORY_SQL = " UNION ALL ".join(
+    f"SELECT 'raw' AS namespace, '{t}' AS table_name, count(*) AS row_count FROM {t}"
+    for t in ("readings", "batches", "sources", "reading_fixes", "landing_lines"))
+
+MONITOR_ALL_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST({len(TABLE_SCHEMAS[t].fields)} AS INTEGER) AS column_count, * "
+    f"FROM ({_quality_sql(t, [f.name for f in TABLE_SCHEMAS[t].fields])})"
+    for t in ("readings", "batches", "sources", "reading_fixes", "landing_lines"))
+
+READ_TABLE_OR_SAMPLE_SQL = f"SELECT {_READING_COLS} FROM readings"
+
+PUBLISH_EXTERNAL_TABLE_SQL = READ_TABLE_OR_SAMPLE_SQL
+
+INCREMENTAL_BATCH_LOAD_SQL = READ_TABLE_OR_SAMPLE_SQL
+
+DAILY_PARTITIONED_PUBLISH_SQL = f"""
+SELECT {_READING_COLS}, {_ROUND} AS value_rounded, {_BAND} AS value_category, {_WEEKEND} AS is_weekend,
+       {_UTC_DATE} AS reading_date
+FROM readings
+"""
+
+QUALITY_REPORT_HISTORY_SQL = " UNION ALL ".join(
+    f"SELECT TIMESTAMPTZ '2026-05-{d} 08:00:00+00' AS report_time, total_records, distinct_records, "
+    f"duplicate_count, null_cells, quality_score, alert FROM ({QUALITY_STATS_SQL})" for d in (29, 30, 31))
+
+_TRIM = "regexp_replace({}, '^[ \\t]+|[ \\t]+$', '', 'g')"
+_TS_SHAPE = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?"
+_NUM_SHAPE = "[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+INGEST_LANDED_CSV_SQL = f"""
+WITH s AS (SELECT line_id, batch_id, string_split(line, ',') AS parts FROM landing_lines),
+f AS (SELECT line_id, batch_id, len(parts) AS nf,
+             {_TRIM.format("parts[1]")} AS f1, {_TRIM.format("parts[2]")} AS f2,
+             {_TRIM.format("parts[3]")} AS f3, {_TRIM.format("parts[4]")} AS f4 FROM s),
+p AS (SELECT *,
+        CASE WHEN regexp_full_match(f1, '-?[0-9]+') THEN TRY_CAST(f1 AS BIGINT) END AS pid,
+        CASE WHEN f2 <> '' AND regexp_full_match(f2, '{_TS_SHAPE}') THEN TRY_CAST(f2 AS TIMESTAMP) END AS pts,
+        CASE WHEN lower(f3) = 'nan' THEN CAST('nan' AS DOUBLE)
+             WHEN regexp_full_match(f3, '{_NUM_SHAPE}') THEN TRY_CAST(f3 AS DOUBLE) END AS pval
+      FROM f)
+SELECT line_id, batch_id, pid AS id, timezone('UTC', pts) AS "timestamp",
+       CASE WHEN f3 = '' THEN NULL ELSE pval END AS value, CASE WHEN f4 = '' THEN NULL ELSE f4 END AS category
+FROM p
+WHERE nf = 4 AND NOT (f1 = 'id' AND f2 = 'timestamp' AND f3 = 'value' AND f4 = 'category')
+  AND pid IS NOT NULL AND (f2 = '' OR pts IS NOT NULL) AND (f3 = '' OR pval IS NOT NULL)
+"""
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name to reference SQL, for every job whose result SQL can state exactly."""
+    return {
+        "summary_by_category_band": SUMMARY_BY_CATEGORY_BAND_SQL,
+        "weekend_summary": WEEKEND_SUMMARY_SQL,
+        "band_counts": BAND_COUNTS_SQL,
+        "band_values": BAND_VALUES_SQL,
+        "round_values": ROUND_VALUES_SQL,
+        "flag_weekend": FLAG_WEEKEND_SQL,
+        "assign_cyclic_category": ASSIGN_CYCLIC_CATEGORY_SQL,
+        "enrich_readings": ENRICH_READINGS_SQL,
+        "rows_above": ROWS_ABOVE_SQL,
+        "rows_with_nulls": ROWS_WITH_NULLS_SQL,
+        "category_distribution": CATEGORY_DISTRIBUTION_SQL,
+        "control_totals": CONTROL_TOTALS_SQL,
+        "row_count": ROW_COUNT_SQL,
+        "distinct_rows": DISTINCT_ROWS_SQL,
+        "numeric_profile": NUMERIC_PROFILE_SQL,
+        "preview_rows": PREVIEW_ROWS_SQL,
+        "check_not_null": CHECK_NOT_NULL_SQL,
+        "check_range": CHECK_RANGE_SQL,
+        "check_group_totals": CHECK_GROUP_TOTALS_SQL,
+        "check_row_count": CHECK_ROW_COUNT_SQL,
+        "round_trip_check": ROUND_TRIP_CHECK_SQL,
+        "null_profile": NULL_PROFILE_SQL,
+        "schema_profile": SCHEMA_PROFILE_SQL,
+        "duplicate_stats": DUPLICATE_STATS_SQL,
+        "outlier_count": OUTLIER_COUNT_SQL,
+        "quality_score": QUALITY_SCORE_SQL,
+        "quality_alert": QUALITY_ALERT_SQL,
+        "quality_by_source": QUALITY_BY_SOURCE_SQL,
+        "daily_quality_scores": DAILY_QUALITY_SCORES_SQL,
+        "category_outliers": CATEGORY_OUTLIERS_SQL,
+        "top_outlier_sources": TOP_OUTLIER_SOURCES_SQL,
+        "latest_reading_per_id": LATEST_READING_PER_ID_SQL,
+        "conflicting_resends": CONFLICTING_RESENDS_SQL,
+        "late_readings_report": LATE_READINGS_REPORT_SQL,
+        "batch_control_totals": BATCH_CONTROL_TOTALS_SQL,
+        "source_range_check": SOURCE_RANGE_CHECK_SQL,
+        "silent_sources": SILENT_SOURCES_SQL,
+        "nan_value_report": NAN_VALUE_REPORT_SQL,
+        "source_volume_skew": SOURCE_VOLUME_SKEW_SQL,
+        "category_label_audit": CATEGORY_LABEL_AUDIT_SQL,
+        "apply_reading_fixes": APPLY_READING_FIXES_SQL,
+        "acceptance_checks": ACCEPTANCE_CHECKS_SQL,
+        "stage_readings": STAGE_READINGS_SQL,
+        "publish_readings": PUBLISH_READINGS_SQL,
+        "readings_etl_with_quarantine": READINGS_ETL_WITH_QUARANTINE_SQL,
+        "load_manifest": LOAD_MANIFEST_SQL,
+        "table_inventory": TABLE_INVENTORY_SQL,
+        "monitor_all_tables": MONITOR_ALL_TABLES_SQL,
+        "read_table_or_sample": READ_TABLE_OR_SAMPLE_SQL,
+        "publish_external_table": PUBLISH_EXTERNAL_TABLE_SQL,
+        "incremental_batch_load": INCREMENTAL_BATCH_LOAD_SQL,
+        "daily_partitioned_publish": DAILY_PARTITIONED_PUBLISH_SQL,
+        "quality_report_history": QUALITY_REPORT_HISTORY_SQL,
+        "ingest_landed_csv": INGEST_LANDED_CSV_SQL,
+    }

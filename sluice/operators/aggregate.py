@@ -43,15 +43,6 @@ def summarize(df: DataFrame, keys: Sequence[str] = ("category", "value_category"
     )
 
 
-# Reference result of summary_by_category_band, in DuckDB SQL over the readings table.
-SUMMARY_BY_CATEGORY_BAND_SQL = """
-SELECT category,
-       CASE WHEN value < 25 THEN 'low' WHEN value < 75 THEN 'medium' ELSE 'high' END AS value_category,
-       count(*) AS record_count, avg(value) AS avg_value, min(value) AS min_value, max(value) AS max_value
-FROM readings GROUP BY ALL
-"""
-
-
 def summary_by_category_band(readings: DataFrame) -> DataFrame:
     """The category by value-band summary of readings (the published summary table)."""
     return summarize(readings.withColumn("value_category", band("value")))

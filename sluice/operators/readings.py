@@ -67,8 +67,7 @@ def late_readings_report(readings: DataFrame, batches: DataFrame, lag_hours: flo
         broadcast_if_small(batches.select("batch_id", "source_id", "extracted_at")), "batch_id", "left")
     lag_h = (F.unix_micros("extracted_at") - F.unix_micros("timestamp")) / F.lit(float(MICROS_PER_HOUR))
     return tagged.groupBy("batch_id").agg(
-        F.coalesce(F.first("source_id", ignorenulls=True),
-                   F.first("_reading_source", ignorenulls=True)).alias("source_id"),
+        F.coalesce(F.max("source_id"), F.max("_reading_source")).alias("source_id"),
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(lag_h > F.lit(float(lag_hours))).alias("late_rows"),
         F.count_if(F.col("timestamp").isNull()).alias("null_time_rows"),
