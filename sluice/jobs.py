@@ -448,8 +448,8 @@ def run_incremental_batch_load(spark: SparkSession, tables_dir: str) -> DataFram
 # shortest decimal text, as Spark's round does.
 
 _BAND = "CASE WHEN value < 25 THEN 'low' WHEN value < 75 THEN 'medium' ELSE 'high' END"
-_ROUND = ("CASE WHEN isnan(value) THEN value "
-          "ELSE CAST(round(CAST(CAST(value AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) END")
+_ROUND = ("CASE WHEN lower(CAST(value AS VARCHAR)) IN ('nan', '-nan') THEN value "
+          "ELSE CAST(round(TRY_CAST(CAST(value AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) END")
 _WEEKEND = "coalesce(dayofweek(timezone('UTC', \"timestamp\")) IN (0, 6), false)"
 _UTC_DATE = "CAST(timezone('UTC', \"timestamp\") AS DATE)"
 _VALID = "value IS NOT NULL AND NOT isnan(value)"

@@ -5,10 +5,13 @@ from __future__ import annotations
 import pytest
 
 from sluice import jobs
+from sluice.streaming import jobs as stream_jobs
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
-JOB_FUNCTIONS = {name: getattr(jobs, f"run_{name}") for name in jobs.reference_sql()}
+REFERENCE_SQL = {**jobs.reference_sql(), **stream_jobs.reference_sql()}
+JOB_FUNCTIONS = {name: getattr(jobs, f"run_{name}", None) or getattr(stream_jobs, f"run_{name}")
+                 for name in REFERENCE_SQL}
 
 
 @pytest.mark.parametrize("name", sorted(JOB_FUNCTIONS))
@@ -18,5 +21,5 @@ def test_job_matches_reference_sql(spark, request, name, which):
     df = JOB_FUNCTIONS[name](spark, tables_dir)
     got = [tuple(r) for r in df.collect()]
     con = duck(tables_dir)
-    expected = con.execute(jobs.reference_sql()[name]).fetchall()
+    expected = con.execute(REFERENCE_SQL[name]).fetchall()
     assert_same_rows(got, expected, df.columns)
