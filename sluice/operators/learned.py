@@ -62,7 +62,7 @@ def volume_forecast(readings: DataFrame, sources: DataFrame | None = None, histo
         F.coalesce((F.col("history_days") >= min_history)
                    & ((F.col("rows") < lower) | (F.col("rows") > upper)), F.lit(False)).alias("flagged"))
     if sources is not None:
-        names = broadcast_if_small(sources.select("source_id", "source_name", "active"))
+        names = sources.select("source_id", "source_name", "active")
         out = out.join(names, "source_id", "left")
     return out
 
@@ -93,7 +93,7 @@ def value_anomaly(readings: DataFrame, sources: DataFrame | None = None, train_u
     model = broadcast_if_small(value_model(readings, train_until))
     scored = readings.select("id", "batch_id", "source_id", "timestamp", "value").join(model, "source_id", "left")
     if sources is not None:
-        scored = scored.join(broadcast_if_small(sources.select("source_id", "lo", "hi")), "source_id", "left")
+        scored = scored.join(sources.select("source_id", "lo", "hi"), "source_id", "left")
     v = F.col("value")
     score = F.when(F.isnan(v), F.lit(float("inf"))).otherwise(
         F.abs(v - F.col("median")) / F.when(F.col("scale") > 0, F.col("scale")))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.operators.aggregate import ranked
-from sluice.operators.common import broadcast_if_small, join_on_nullable_key
+from sluice.operators.common import DEFAULT_BROADCAST_ROWS, broadcast_if_small, join_on_nullable_key
 from sluice.operators.quality import count_above
 from sluice.session import materialize
 
@@ -93,12 +93,15 @@ def sigma_clip(df: DataFrame, col: str = "value", k: float = 3.0,
         F.lit(1).alias("rounds"),
         F.lit(False).alias("done")))
 
+    # The per-group state never has more rows than groups: size it once.
+    small = state.count() <= DEFAULT_BROADCAST_ROWS
+
     for _ in range(max_rounds):
         active = state.filter(~F.col("done"))
         if active.isEmpty():
             break
         cut = active.select(*keys, F.least(F.col("cutoff"), F.col("threshold")).alias("next_cut"))
-        kept = join_on_nullable_key(base, broadcast_if_small(cut), keys).filter(
+        kept = join_on_nullable_key(base, F.broadcast(cut) if small else cut, keys).filter(
             F.col("next_cut").isNull() | (F.col("v") <= F.col("next_cut")))
         nxt = round_stats(kept).withColumnsRenamed({"n": "n2", "mean": "mean2", "std": "std2"})
         step = join_on_nullable_key(join_on_nullable_key(active, cut, keys), nxt, keys, "left")

@@ -1,8 +1,11 @@
 """Readings-domain operators: re-sends, batch reconciliation, lateness, per-source checks.
 
-Joins with ``batches`` or ``sources`` go through a size-checked broadcast of
-only the needed columns, falling back to a shuffled join when the dimension
-outgrows the limit. Wherever a result is per batch or per source, rows are
+Joins with ``batches`` or ``sources`` project only the needed columns of the
+file-backed dimension, so Spark's planner sizes it from the files and
+broadcasts it under ``spark.sql.autoBroadcastJoinThreshold`` (AQE re-checks
+with runtime sizes); a dimension that outgrows the limit gets a shuffled join
+on a key that is never hot (a batch or source is a bounded set of rows on the
+dimension side). Wherever a result is per batch or per source, rows are
 aggregated before they are joined, so the join sees one row per key.
 """
 
@@ -15,7 +18,6 @@ from pyspark.sql import functions as F
 
 from sluice.functions.columns import MICROS_PER_HOUR
 from sluice.operators.aggregate import ranked
-from sluice.operators.common import broadcast_if_small
 from sluice.session import as_utc
 
 READING_COLS = ["id", "timestamp", "value", "category", "source_id", "batch_id"]
@@ -27,8 +29,7 @@ EXPECTED_LABELS = ("A", "B", "C")
 
 def with_extracted_at(readings: DataFrame, batches: DataFrame) -> DataFrame:
     """Attach each reading's batch extraction time (left join; unknown batch gives NULL)."""
-    dim = broadcast_if_small(batches.select("batch_id", "extracted_at"))
-    return readings.join(dim, "batch_id", "left")
+    return readings.join(batches.select("batch_id", "extracted_at"), "batch_id", "left")
 
 
 def latest_reading_per_id(readings: DataFrame, batches: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def conflicting_resends(readings: DataFrame) -> DataFrame:
 def late_readings_report(readings: DataFrame, batches: DataFrame, lag_hours: float = 24.0) -> DataFrame:
     """Per batch with readings: total, late (taken > lag before extraction), NULL-time rows, max lag."""
     tagged = readings.select("batch_id", "timestamp", F.col("source_id").alias("_reading_source")).join(
-        broadcast_if_small(batches.select("batch_id", "source_id", "extracted_at")), "batch_id", "left")
+        batches.select("batch_id", "source_id", "extracted_at"), "batch_id", "left")
     lag_h = (F.unix_micros("extracted_at") - F.unix_micros("timestamp")) / F.lit(float(MICROS_PER_HOUR))
     return tagged.groupBy("batch_id").agg(
         F.coalesce(F.max("source_id"), F.max("_reading_source")).alias("source_id"),
@@ -96,7 +97,7 @@ def batch_control_totals(readings: DataFrame, batches: DataFrame, file_format: s
 
 def source_range_check(readings: DataFrame, sources: DataFrame) -> DataFrame:
     """Per source with readings: its own [lo, hi] bounds, min/max, rows out of range, pass flag."""
-    bounds = broadcast_if_small(sources.select("source_id", "lo", "hi"))
+    bounds = sources.select("source_id", "lo", "hi")
     v = F.col("value")
     out_of_range = v.isNotNull() & (
         F.isnan(v) | (F.col("lo").isNotNull() & (v < F.col("lo"))) | (F.col("hi").isNotNull() & (v > F.col("hi"))))

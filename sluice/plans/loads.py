@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.columns import band, is_weekend_utc, round_half_up, utc_date
-from sluice.operators.common import broadcast_if_small
+from sluice.operators.common import DEFAULT_BROADCAST_ROWS
 from sluice.operators.enrich import run_timestamp
 from sluice.schemas import READINGS
 from sluice.session import as_utc, materialize
@@ -60,7 +60,8 @@ def load_increment(readings: DataFrame, batches: DataFrame, root: str, cutoff,
     if n == 0:
         return 0
     run_id = uuid.uuid4().hex
-    rows = readings.join(broadcast_if_small(pending.select("batch_id")), "batch_id", "left_semi")
+    ids = pending.select("batch_id")
+    rows = readings.join(F.broadcast(ids) if n <= DEFAULT_BROADCAST_ROWS else ids, "batch_id", "left_semi")
     rows.select(*READING_COLS).write.mode("overwrite").parquet(f"{root}/staged/run_id={run_id}")
     pending.select("batch_id", F.lit(run_id).alias("run_id"), run_timestamp(as_of).alias("loaded_at")) \
         .coalesce(1).write.mode("append").parquet(f"{root}/ledger")
@@ -73,7 +74,7 @@ def staged_readings(spark: SparkSession, root: str) -> DataFrame:
         staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{root}/staged")
     except AnalysisException:
         return spark.createDataFrame([], READINGS)
-    keys = broadcast_if_small(ledger(spark, root).select("batch_id", "run_id"))
+    keys = ledger(spark, root).select("batch_id", "run_id")
     return staged.join(keys, ["batch_id", "run_id"], "left_semi").select(*READING_COLS)
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.functions.columns import band, utc_hour
-from sluice.operators.common import broadcast_if_small
 from sluice.operators.enrich import enrich
 from sluice.operators.fixes import CURRENT_SCHEMA, apply_fixes, normalized_op, FIX_OPS
 from sluice.operators.readings import CONTENT_COLS, READING_COLS
@@ -141,7 +140,7 @@ LATE_COLS = READING_COLS + ["lag_hours"]
 def start_late_rows(stream: DataFrame, batches: DataFrame, late_root: str, main_root: str, checkpoint: str,
                     lag_hours: float = 24.0) -> StreamingQuery:
     """Divert rows taken more than ``lag_hours`` before their batch's extraction; others continue."""
-    dim = broadcast_if_small(batches.select("batch_id", "extracted_at"))
+    dim = batches.select("batch_id", "extracted_at")
     tagged = stream.join(dim, "batch_id", "left").withColumn(
         "lag_hours", (F.unix_micros("extracted_at") - F.unix_micros("timestamp")) / F.lit(3_600_000_000.0))
     late = F.coalesce(F.col("lag_hours") > F.lit(float(lag_hours)), F.lit(False))
