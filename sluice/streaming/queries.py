@@ -23,9 +23,15 @@ EPOCH = "epoch"
 
 
 def read_stream(spark: SparkSession, landing_dir: str, schema, file_glob: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of Parquet files landing in a folder, read with a declared schema."""
+                max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
+    """A file stream of Parquet files landing in a folder, read with a declared schema.
+
+    With ``recursive`` every file below the folder counts, e.g. one folder per
+    landed batch.
+    """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing_dir)
