@@ -263,6 +263,21 @@ def run_category_label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rd.category_label_audit(_readings(spark, tables_dir))
 
 
+def run_csv_batch_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared against parsed row counts and id sums per landed CSV batch."""
+    return rd.csv_batch_control_totals(tables.landing_lines(spark, tables_dir), tables.batches(spark, tables_dir))
+
+
+def run_batch_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source: how long batches take from extraction to landing."""
+    return rd.batch_arrival_delay(tables.batches(spark, tables_dir))
+
+
+def run_quality_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality figures per extraction batch of the readings."""
+    return quality.quality_stats(_readings(spark, tables_dir), {"batch_id": F.col("batch_id")})
+
+
 def run_apply_reading_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current readings with corrections merged in, written as the table's next version."""
     root = f"{new_run_dir(spark, 'fixes')}/current_readings"
@@ -484,6 +499,7 @@ FROM a
 
 _READING_COLUMN_LIST = ["id", "timestamp", "value", "category", "source_id", "batch_id"]
 
+
 SUMMARY_BY_CATEGORY_BAND_SQL = f"""
 SELECT category, {_BAND} AS value_category, count(*) AS record_count, {_AVG} AS avg_value,
        min(value) AS min_value, {_MAX} AS max_value
@@ -595,6 +611,7 @@ QUALITY_STATS_SQL = _quality_sql("readings", _READING_COLUMN_LIST)
 QUALITY_SCORE_SQL = f"SELECT quality_score FROM ({QUALITY_STATS_SQL})"
 QUALITY_ALERT_SQL = f"SELECT quality_score, alert FROM ({QUALITY_STATS_SQL})"
 QUALITY_BY_SOURCE_SQL = _quality_sql("readings", _READING_COLUMN_LIST, "source_id")
+QUALITY_BY_BATCH_SQL = _quality_sql("readings", _READING_COLUMN_LIST, "batch_id")
 DAILY_QUALITY_SCORES_SQL = _quality_sql("readings", _READING_COLUMN_LIST, "reading_date",
                                         f"{_UTC_DATE} AS reading_date")
 
@@ -789,6 +806,38 @@ WHERE nf = 4 AND NOT (f1 = 'id' AND f2 = 'timestamp' AND f3 = 'value' AND f4 = '
 """
 
 
+CSV_BATCH_CONTROL_TOTALS_SQL = f"""
+WITH parsed AS ({INGEST_LANDED_CSV_SQL}),
+lines AS (SELECT batch_id, count(*) AS n_lines FROM landing_lines GROUP BY batch_id),
+kinds AS (SELECT l.batch_id, coalesce(p.n, 0) AS parsed_rows, coalesce(p.s, 0) AS parsed_id_sum
+          FROM lines l LEFT JOIN (SELECT batch_id, count(*) AS n, sum(id) AS s FROM parsed GROUP BY batch_id) p
+          USING (batch_id))
+SELECT b.batch_id, b.source_id, b.declared_rows, CAST(coalesce(k.parsed_rows, 0) AS BIGINT) AS parsed_rows,
+       CAST(coalesce(h.rejected, 0) AS BIGINT) AS rejected_lines, b.declared_id_sum,
+       CAST(coalesce(k.parsed_id_sum, 0) AS BIGINT) AS parsed_id_sum,
+       coalesce(b.declared_rows = coalesce(k.parsed_rows, 0) AND b.declared_id_sum = coalesce(k.parsed_id_sum, 0)
+                AND coalesce(h.rejected, 0) = 0, false) AS passed
+FROM batches b LEFT JOIN kinds k USING (batch_id)
+LEFT JOIN (SELECT l.batch_id, count(*) AS rejected FROM landing_lines l
+           WHERE l.line_id NOT IN (SELECT line_id FROM parsed)
+             AND NOT (len(string_split(l.line, ',')) = 4
+                      AND {_TRIM.format("string_split(l.line, ',')[1]")} = 'id'
+                      AND {_TRIM.format("string_split(l.line, ',')[2]")} = 'timestamp'
+                      AND {_TRIM.format("string_split(l.line, ',')[3]")} = 'value'
+                      AND {_TRIM.format("string_split(l.line, ',')[4]")} = 'category')
+           GROUP BY l.batch_id) h USING (batch_id)
+WHERE b.file_format = 'csv'
+"""
+
+BATCH_ARRIVAL_DELAY_SQL = """
+SELECT source_id, count(*) AS batches,
+       avg((epoch_us(landed_at) - epoch_us(extracted_at)) / 3600000000.0) AS avg_delay_hours,
+       max((epoch_us(landed_at) - epoch_us(extracted_at)) / 3600000000.0) AS max_delay_hours,
+       count(*) FILTER (WHERE (epoch_us(landed_at) - epoch_us(extracted_at)) / 3600000000.0 > 24) AS late_landings
+FROM batches GROUP BY source_id
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name to reference SQL, for every job whose result SQL can state exactly."""
     return {
@@ -846,4 +895,7 @@ def reference_sql() -> dict[str, str]:
         "daily_partitioned_publish": DAILY_PARTITIONED_PUBLISH_SQL,
         "quality_report_history": QUALITY_REPORT_HISTORY_SQL,
         "ingest_landed_csv": INGEST_LANDED_CSV_SQL,
+        "csv_batch_control_totals": CSV_BATCH_CONTROL_TOTALS_SQL,
+        "batch_arrival_delay": BATCH_ARRIVAL_DELAY_SQL,
+        "quality_by_batch": QUALITY_BY_BATCH_SQL,
     }

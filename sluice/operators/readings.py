@@ -158,3 +158,38 @@ def category_label_audit(readings: DataFrame, labels=EXPECTED_LABELS) -> DataFra
     unexpected = counts.filter(~F.coalesce(c.isin(*labels), F.lit(False)))
     fixable = F.coalesce(F.upper(F.trim(c)).isin(*labels), F.lit(False))
     return unexpected.select("category", "count", fixable.alias("fixable"))
+
+
+def csv_batch_control_totals(lines: DataFrame, batches: DataFrame) -> DataFrame:
+    """Reconcile each CSV batch's declared totals with the lines that parse.
+
+    Lines are classified and reduced to one row per batch before the join.
+    ``passed`` needs both declared totals and no rejected line.
+    """
+    from sluice.sources.landed_csv import classify_lines
+
+    kinds = classify_lines(lines).groupBy("batch_id").agg(
+        F.count_if(F.col("kind") == "parsed").alias("parsed_rows"),
+        F.count_if(F.col("kind") == "rejected").alias("rejected_lines"),
+        F.sum(F.when(F.col("kind") == "parsed", F.col("id"))).alias("parsed_id_sum"))
+    wanted = batches.filter(F.col("file_format") == F.lit("csv")).select(
+        "batch_id", "source_id", "declared_rows", "declared_id_sum")
+    out = wanted.join(kinds, "batch_id", "left").select(
+        "batch_id", "source_id", "declared_rows",
+        F.coalesce("parsed_rows", F.lit(0)).cast("long").alias("parsed_rows"),
+        F.coalesce("rejected_lines", F.lit(0)).cast("long").alias("rejected_lines"),
+        "declared_id_sum",
+        F.coalesce("parsed_id_sum", F.lit(0)).cast("long").alias("parsed_id_sum"))
+    passed = ((F.col("declared_rows") == F.col("parsed_rows")) & (F.col("declared_id_sum") == F.col("parsed_id_sum"))
+              & (F.col("rejected_lines") == 0))
+    return out.withColumn("passed", F.coalesce(passed, F.lit(False)))
+
+
+def batch_arrival_delay(batches: DataFrame, late_hours: float = 24.0) -> DataFrame:
+    """Per source: batches, mean and max hours from extraction to landing, batches landing late."""
+    delay = (F.unix_micros("landed_at") - F.unix_micros("extracted_at")) / F.lit(float(MICROS_PER_HOUR))
+    return batches.groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("batches"),
+        F.avg(delay).alias("avg_delay_hours"),
+        F.max(delay).alias("max_delay_hours"),
+        F.count_if(delay > F.lit(float(late_hours))).alias("late_landings"))
