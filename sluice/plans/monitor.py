@@ -74,6 +74,13 @@ def monitor(df: DataFrame, value_col: str = "value", category_col: str = "catego
     return MonitorResult(report, distribution)
 
 
+def quality_report(df: DataFrame, as_of=None, threshold: float = DEFAULT_ALERT_THRESHOLD) -> DataFrame:
+    """The report as stored by a run: time, counts, NULL counts per column and the score."""
+    report = monitor(df, as_of=as_of, threshold=threshold).report
+    return report.select(F.col("report_time").alias("timestamp"), "total_records", "distinct_records",
+                         "duplicate_count", "null_checks", "quality_score")
+
+
 HISTORY_COLS = ["report_time", "total_records", "distinct_records", "duplicate_count", "null_cells",
                 "quality_score", "alert"]
 

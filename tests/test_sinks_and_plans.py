@@ -155,3 +155,23 @@ def test_monitor_distribution_orders_ties_by_key(spark):
     rows = [(i, ts(2026, 3, 2), 1.0, c, 1, 1) for i, c in enumerate(["b", "a", "b", "a", None, "c"])]
     dist = monitor.monitor(readings_df(spark, rows), as_of="2026-06-01").distribution
     assert [tuple(r) for r in dist.orderBy("rank").collect()] == [("a", 2, 1), ("b", 2, 2), (None, 1, 3), ("c", 1, 4)]
+
+
+def test_generated_etl_end_to_end(spark):
+    run = new_run_dir(spark, "test-run-etl")
+    prefix = _ns()
+    summary = etl.run_etl(spark, run, prefix, "prod", seed=12345, as_of="2026-06-06T10:00:00")
+    rows = summary.collect()
+    assert sum(r.record_count for r in rows) == 1000
+    processed = spark.table(f"{prefix}_prod.processed_data")
+    assert processed.filter("is_weekend").count() == 1000
+    assert {str(r[0]) for r in processed.select("processing_date").distinct().collect()} == {"2026-06-06"}
+
+
+def test_quality_report_columns(spark):
+    twins = spark.createDataFrame([(1, 1.0), (1, 1.0)], "id bigint, value double")
+    report = monitor.quality_report(twins, as_of="2026-06-01")
+    (row,) = report.collect()
+    assert report.columns == ["timestamp", "total_records", "distinct_records", "duplicate_count", "null_checks",
+                              "quality_score"]
+    assert row.duplicate_count == 1 and row.quality_score == 50.0
