@@ -57,20 +57,32 @@ def apply_fixes(current: DataFrame, winners: DataFrame) -> DataFrame:
 CURRENT_SCHEMA = "id bigint, timestamp timestamp, value double, category string, source_id bigint, fix_id bigint"
 
 
-def initialize_current(current: DataFrame, root: str) -> str:
-    """Commit current readings (one row per id, no fix applied) as the first table version."""
-    from sluice.sources.versioned import commit_version
+def initialize_current(current: DataFrame, root: str) -> None:
+    """Store current readings (one row per id, no fix applied) as a table bucketed by id."""
+    from sluice.sources.bucketed import write_bucketed
 
-    return commit_version(current.select("id", *CONTENT_COLS, F.lit(None).cast("long").alias("fix_id")), root)
+    write_bucketed(current.select("id", *CONTENT_COLS, F.lit(None).cast("long").alias("fix_id")), root, "id")
+
+
+def read_current_readings(spark, root: str) -> DataFrame:
+    """The current-readings table."""
+    from sluice.sources.bucketed import read_bucketed
+
+    return read_bucketed(spark, root, CURRENT_SCHEMA)
+
+
+def merge_winners(winners: DataFrame, root: str) -> int:
+    """Merge winning fixes into the current-readings table, rewriting only the id buckets they touch.
+
+    Re-applying the same winners leaves the table unchanged, so a merge that
+    was interrupted can simply be run again.
+    """
+    from sluice.sources.bucketed import update_buckets
+
+    return update_buckets(winners, root, CURRENT_SCHEMA, apply_fixes)
 
 
 def merge_fixes(fixes: DataFrame, root: str) -> DataFrame:
-    """Merge fixes into the versioned current-readings table; the merged table becomes current."""
-    from sluice.sources.versioned import commit_version, read_current
-
-    spark = fixes.sparkSession
-    current = read_current(spark, root, CURRENT_SCHEMA)
-    if current is None:
-        raise LookupError(f"no current readings at {root}; initialise the table first")
-    commit_version(apply_fixes(current, effective_fixes(fixes)), root)
-    return read_current(spark, root, CURRENT_SCHEMA)
+    """Merge a set of fixes into the current-readings table; returns the table after the merge."""
+    merge_winners(effective_fixes(fixes), root)
+    return read_current_readings(fixes.sparkSession, root)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluice import jobs as batch_jobs
 from sluice.jobs import DEFAULT_AS_OF
-from sluice.operators.fixes import CURRENT_SCHEMA, initialize_current
+from sluice.operators.fixes import initialize_current, read_current_readings
 from sluice.operators.readings import latest_reading_per_id
 from sluice.schemas import ENRICHED, LANDING_LINES, READING_FIXES, READINGS
 from sluice.session import new_run_dir
@@ -87,7 +87,7 @@ def run_stream_apply_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
                                              tables.batches(spark, tables_dir)), root)
     q.run_available(q.start_apply_fixes(_stream(spark, tables_dir, "reading_fixes", READING_FIXES), root,
                                         f"{run}/checkpoint"))
-    return read_current(spark, root, CURRENT_SCHEMA)
+    return read_current_readings(spark, root)
 
 
 def run_stream_watermarked_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluice.functions.columns import band, utc_hour
 from sluice.operators.enrich import enrich
-from sluice.operators.fixes import CURRENT_SCHEMA, apply_fixes, normalized_op, FIX_OPS
+from sluice.operators.fixes import FIX_OPS, merge_winners, normalized_op
 from sluice.operators.readings import CONTENT_COLS, READING_COLS
 from sluice.schemas import ENRICHED, LANDING_LINES, READING_FIXES, READINGS
 from sluice.sources.landed_csv import PARSED_COLS, QUARANTINE_COLS, classify_lines
@@ -187,16 +187,15 @@ def start_apply_fixes(stream: DataFrame, table_root: str, checkpoint: str) -> St
     The winning fix per id is streaming aggregation state (a max over
     (fixed_at, fix_id, ...)), so a fix that arrives after a newer one never
     changes the winner. Each micro-batch merges the changed winners into the
-    table and commits a new version.
+    id buckets they touch; a replayed micro-batch re-applies the same
+    winners, which changes nothing.
     """
     winners = stream.withColumn("op", normalized_op()).filter(F.col("op").isin(*FIX_OPS)).groupBy("id").agg(
         F.max(F.struct("fixed_at", "fix_id", "op", *CONTENT_COLS)).alias("f")).select(
         "id", *[F.col(f"f.{c}").alias(c) for c in ["fix_id", "op", *CONTENT_COLS]])
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        current = read_current(spark, table_root, CURRENT_SCHEMA)
-        commit_version(apply_fixes(current, batch), table_root)
+        merge_winners(batch, table_root)
 
     return winners.writeStream.outputMode("update").foreachBatch(write) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

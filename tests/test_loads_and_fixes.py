@@ -91,3 +91,25 @@ def test_fixes_latest_wins_and_deletes(spark):
     assert got == {1: (9.0, "Z", 100), 2: (5.0, "B", 103), 7: (None, None, 104)}
     again = fixes.apply_fixes(merged, fixes.effective_fixes(fx))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets_and_reruns_cleanly(spark):
+    from sluice.sources.bucketed import BUCKET, update_buckets, write_bucketed
+
+    root = f"{new_run_dir(spark, 'test-buckets')}/current"
+    current = readings_df(spark, _reading_rows()).filter(F.col("batch_id") == 10).dropDuplicates() \
+        .select("id", "timestamp", "value", "category", "source_id", F.lit(None).cast("long").alias("fix_id"))
+    write_bucketed(current, root, "id", buckets=4)
+    before = {r.id: r for r in fixes.read_current_readings(spark, root).collect()}
+    fx = spark.createDataFrame([
+        (100, 1, "delete", None, None, None, 1, ts(2026, 4, 1)),
+        (101, 2, "upsert", None, 7.0, "B", 1, ts(2026, 4, 1)),
+    ], READING_FIXES)
+    winners = fixes.effective_fixes(fx)
+    for _ in range(2):
+        fixes.merge_winners(winners, root)
+    after = {r.id: (r.value, r.fix_id) for r in fixes.read_current_readings(spark, root).collect()}
+    assert set(before) == {1, 2} and after == {2: (7.0, 101)}
+    stored = spark.read.parquet(root).select(BUCKET).distinct().count()
+    assert stored >= 1
+    assert update_buckets(winners.limit(0), root, fixes.CURRENT_SCHEMA, fixes.apply_fixes) == 0

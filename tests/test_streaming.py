@@ -94,5 +94,5 @@ def test_fixes_stream_ignores_an_older_fix_arriving_late(spark):
     q.run_available(q.start_apply_fixes(_stream(spark, landing, READING_FIXES), root, ck))
     _land(spark, landing, "f2", older, READING_FIXES)
     q.run_available(q.start_apply_fixes(_stream(spark, landing, READING_FIXES), root, ck))
-    got = {r.id: (r.value, r.fix_id) for r in read_current(spark, root, fixes.CURRENT_SCHEMA).collect()}
+    got = {r.id: (r.value, r.fix_id) for r in fixes.read_current_readings(spark, root).collect()}
     assert got[1] == (11.0, 20) and 5 not in got and set(got) == {1, 2, 3, 4}
