@@ -278,8 +278,18 @@ def run_quality_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_stats(_readings(spark, tables_dir), {"batch_id": F.col("batch_id")})
 
 
+def run_source_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source names that differ only in case or surrounding blanks."""
+    return rd.source_name_collisions(tables.sources(spark, tables_dir))
+
+
+def run_fix_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrections per operation, with fixes for ids the readings never had."""
+    return rd.fix_audit(tables.reading_fixes(spark, tables_dir), _readings(spark, tables_dir))
+
+
 def run_apply_reading_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current readings with corrections merged in, written as the table's next version."""
+    """Current readings with corrections merged into the id-bucketed current-readings table."""
     root = f"{new_run_dir(spark, 'fixes')}/current_readings"
     current = rd.latest_reading_per_id(_readings(spark, tables_dir), tables.batches(spark, tables_dir))
     fixes.initialize_current(current, root)
@@ -838,6 +848,19 @@ FROM batches GROUP BY source_id
 """
 
 
+SOURCE_NAME_COLLISIONS_SQL = """
+SELECT lower(trim(source_name)) AS normalized_name, count(*) AS sources, count(DISTINCT source_name) AS spellings,
+       min(source_id) AS first_source_id
+FROM sources GROUP BY 1 HAVING count(*) > 1
+"""
+
+FIX_AUDIT_SQL = """
+SELECT lower(trim(op)) AS op, count(*) AS fixes, count(DISTINCT id) AS distinct_ids,
+       count(*) FILTER (WHERE id NOT IN (SELECT id FROM readings)) AS unknown_id_fixes
+FROM reading_fixes GROUP BY 1
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name to reference SQL, for every job whose result SQL can state exactly."""
     return {
@@ -898,4 +921,6 @@ def reference_sql() -> dict[str, str]:
         "csv_batch_control_totals": CSV_BATCH_CONTROL_TOTALS_SQL,
         "batch_arrival_delay": BATCH_ARRIVAL_DELAY_SQL,
         "quality_by_batch": QUALITY_BY_BATCH_SQL,
+        "source_name_collisions": SOURCE_NAME_COLLISIONS_SQL,
+        "fix_audit": FIX_AUDIT_SQL,
     }

@@ -193,3 +193,33 @@ def batch_arrival_delay(batches: DataFrame, late_hours: float = 24.0) -> DataFra
         F.avg(delay).alias("avg_delay_hours"),
         F.max(delay).alias("max_delay_hours"),
         F.count_if(delay > F.lit(float(late_hours))).alias("late_landings"))
+
+
+def source_name_collisions(sources: DataFrame) -> DataFrame:
+    """Source names that collide once case and surrounding blanks are ignored.
+
+    One row per normalised name held by more than one source, with the number
+    of sources and of distinct spellings.
+    """
+    key = F.lower(F.trim(F.col("source_name")))
+    return sources.groupBy(key.alias("normalized_name")).agg(
+        F.count(F.lit(1)).alias("sources"),
+        F.count_distinct("source_name").alias("spellings"),
+        F.min("source_id").alias("first_source_id"),
+    ).filter(F.col("sources") > 1)
+
+
+def fix_audit(fixes: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per normalised fix operation: fixes, distinct ids, and fixes for ids never seen in readings.
+
+    Readings are reduced to their distinct ids before the join, so the join
+    sees one row per id on both sides.
+    """
+    op = F.lower(F.trim(F.col("op")))
+    seen = readings.select("id").distinct().withColumn("_seen", F.lit(True))
+    tagged = fixes.select(op.alias("op"), "id", "fix_id").join(seen, "id", "left")
+    return tagged.groupBy("op").agg(
+        F.count(F.lit(1)).alias("fixes"),
+        F.count_distinct("id").alias("distinct_ids"),
+        F.count_if(F.col("_seen").isNull()).alias("unknown_id_fixes"),
+    )
