@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.columns import band, is_weekend_utc
+from sluice.session import checkpoint_root, materialize
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -80,13 +81,31 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def ranked(df: DataFrame, order: Sequence, name: str = "rank") -> DataFrame:
-    """Number the rows of a per-key result 1..n in the given order.
+# Up to this many rows are numbered in one ordered pass; beyond it the numbering is distributed.
+SINGLE_PASS_RANK_ROWS = 1_000_000
 
-    Meant for aggregated outputs (one row per key), whose size is the key
-    cardinality; the numbering needs one ordered pass over those rows.
+
+def ranked(df: DataFrame, order: Sequence, name: str = "rank",
+           single_pass_rows: int = SINGLE_PASS_RANK_ROWS) -> DataFrame:
+    """Number the rows 1..n in the given order (ties must be broken by ``order``).
+
+    Meant for per-key results. The input is checkpointed once; when it has at
+    most ``single_pass_rows`` rows they are numbered in one ordered pass.
+    Larger inputs are range-partitioned on the order, counted per partition,
+    and numbered within each partition from its offset (a small broadcast
+    table), so no single task holds more than one range.
     """
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    df = materialize(df)
+    if df.count() <= single_pass_rows:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    parts = materialize(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    sizes = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
+    numbered = parts.join(F.broadcast(offsets), "_part").withColumn(
+        name, F.col("_offset") + F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    return numbered.drop("_part", "_offset")
 
 
 def category_distribution(df: DataFrame, col: str = "category", top: int | None = None) -> DataFrame:

@@ -127,3 +127,15 @@ def test_quality_score_scans_the_table_once(spark, sf001):
 
     plan = quality.quality_stats(readings(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Scan parquet") == 1
+
+
+def test_distributed_ranking_matches_single_pass(spark):
+    from pyspark.sql import functions as F
+
+    from sluice.operators.aggregate import ranked
+
+    df = spark.range(5000).select((F.col("id") % 97).alias("k"), F.col("id").alias("tie"))
+    order = [F.col("k").desc(), F.col("tie").asc()]
+    single = {r.tie: r["rank"] for r in ranked(df, order).collect()}
+    spread = {r.tie: r["rank"] for r in ranked(df.repartition(7), order, single_pass_rows=10).collect()}
+    assert single == spread and sorted(single.values()) == list(range(1, 5001))
