@@ -1,6 +1,7 @@
 """Key-bucketed Parquet tables that can be updated a few buckets at a time.
 
-Rows are stored in folders ``bucket=<b>`` with ``b = pmod(xxhash64(key), n)``.
+Rows are stored in folders ``bucket=<b>`` with ``b = pmod(xxhash64(key), n)``;
+choose ``n`` so a bucket is a few hundred MB to a few GB.
 An update reads only the buckets its keys fall in (partition pruning),
 computes their new contents, checkpoints them (so the plan no longer reads
 the files it is about to replace) and overwrites exactly those buckets with
@@ -30,8 +31,9 @@ LAYOUT = "_layout"
 
 def write_bucketed(df: DataFrame, root: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Replace the whole table with ``df``, bucketed by ``key``; the bucket count is stored with it."""
-    df.withColumn(BUCKET, bucket_of(F.col(key), buckets)).write.mode("overwrite") \
-        .partitionBy(BUCKET).parquet(root)
+    rows = df.withColumn(BUCKET, bucket_of(F.col(key), buckets))
+    # One writer task per bucket: files per bucket stay few and large instead of tasks x buckets.
+    rows.repartition(buckets, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(root)
     df.sparkSession.createDataFrame([(key, buckets)], "key string, buckets int").coalesce(1) \
         .write.mode("overwrite").parquet(f"{root}/{LAYOUT}")
 
@@ -68,7 +70,8 @@ def update_buckets(changes: DataFrame, root: str, schema: str,
     current = spark.read.schema(f"{schema}, {BUCKET} int").parquet(root).filter(F.col(BUCKET).isin(touched))
     merged = merge(current.drop(BUCKET), changes.drop(BUCKET))
     new_rows = materialize(merged.withColumn(BUCKET, bucket_of(F.col(key), buckets)))
-    new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(root)
+    new_rows.repartition(len(touched), BUCKET).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(root)
     # A bucket whose rows were all deleted gets no new files; clear it with an empty overwrite.
     emptied = sorted(set(touched) - {r[0] for r in new_rows.select(BUCKET).distinct().collect()})
     for b in emptied:

@@ -15,7 +15,7 @@ from sluice.functions.columns import band, utc_hour
 from sluice.operators.enrich import enrich
 from sluice.operators.fixes import FIX_OPS, merge_winners, normalized_op
 from sluice.operators.readings import CONTENT_COLS, READING_COLS
-from sluice.schemas import ENRICHED, LANDING_LINES, READING_FIXES, READINGS
+from sluice.schemas import ENRICHED
 from sluice.sources.landed_csv import PARSED_COLS, QUARANTINE_COLS, classify_lines
 from sluice.sources.versioned import commit_version, read_current
 
@@ -219,4 +219,3 @@ def start_watermarked_windows(stream: DataFrame, output_dir: str, checkpoint: st
 
 
 ENRICHED_COLS = [f.name for f in ENRICHED.fields]
-SCHEMAS = {"readings": READINGS, "landing_lines": LANDING_LINES, "reading_fixes": READING_FIXES}
