@@ -103,13 +103,18 @@ DAILY_SCHEMA = T.StructType(READINGS.fields + [
 
 
 def publish_days(readings: DataFrame, table_root: str, days: Iterable[_dt.date | None]) -> int:
-    """Enrich the readings of the given UTC days and replace exactly those day partitions."""
+    """Enrich the readings of the given UTC days and replace exactly those day partitions.
+
+    Rows are range-partitioned on (reading_date, id) before the write, so each
+    task writes a contiguous run of days (few, large files per day) and a day
+    holding much of the data is split across several tasks.
+    """
     rows = readings.filter(day_filter(list(days))).select(
         *READING_COLS,
         round_half_up("value").alias("value_rounded"),
         band("value").alias("value_category"),
         is_weekend_utc("timestamp").alias("is_weekend"),
-        utc_date("timestamp").alias("reading_date"))
+        utc_date("timestamp").alias("reading_date")).repartitionByRange("reading_date", "id")
     return write_dataset(rows, table_root, partition_by=["reading_date"],
                          options={"partitionOverwriteMode": "dynamic"})
 
