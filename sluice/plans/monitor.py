@@ -21,7 +21,6 @@ from sluice.operators.quality import (
     COPIES,
     DEFAULT_ALERT_THRESHOLD,
     NULLS,
-    count_above,
     null_checks_map,
     quality_stats,
     row_groups,
@@ -41,33 +40,41 @@ class MonitorResult:
 
 def monitor(df: DataFrame, value_col: str = "value", category_col: str = "category", as_of=None,
             k: float = 3.0, threshold: float = DEFAULT_ALERT_THRESHOLD) -> MonitorResult:
-    """Quality report of a table: counts, NULLs, value statistics, outliers, score and alert."""
+    """Quality report of a table: counts, NULLs, value statistics, outliers, score and alert.
+
+    Two scans: the value statistics (one column, merged into one aggregate),
+    and the whole-row grouping, which also yields NULL counts and the outlier
+    count (each distinct row weighted by its copies).
+    """
     n_cols = len(df.columns)
     groups = row_groups(df)
+    has_value = value_col in df.columns
+    if has_value:
+        v = F.col(f"`{value_col}`")
+        stats = df.agg(F.min(v).alias("mn"), F.max(v).alias("mx"), F.avg(v).alias("avg"),
+                       F.stddev_samp(v).alias("sd"),
+                       (F.avg(v) + F.lit(float(k)) * F.stddev_samp(v)).alias("t"))
+        mn, mx, avg, sd, thr = (stats.select(c).scalar() for c in ("mn", "mx", "avg", "sd", "t"))
+        usable = thr.isNotNull() & ~F.isnan(thr)
+        # Counted on the grouped rows, weighted by copies: no extra scan of the table.
+        outliers = F.coalesce(F.sum(F.when(usable & v.isNotNull() & (v > thr), F.col(COPIES))), F.lit(0))
+    else:
+        mn = mx = avg = sd = thr = F.lit(None).cast("double")
+        outliers = F.lit(None).cast("long")
     counts = groups.agg(
         F.coalesce(F.sum(COPIES), F.lit(0)).cast("long").alias("total_records"),
         F.count(F.lit(1)).cast("long").alias("distinct_records"),
         F.coalesce(F.sum(F.col(COPIES) * F.col(NULLS)), F.lit(0)).cast("long").alias("null_cells"),
         null_checks_map(df, groups).alias("null_checks"),
+        outliers.cast("long").alias("outlier_count"),
     ).withColumn("duplicate_count", F.col("total_records") - F.col("distinct_records"))
 
-    if value_col in df.columns:
-        v = F.col(f"`{value_col}`")
-        stats = df.agg(F.min(v).alias("mn"), F.max(v).alias("mx"), F.avg(v).alias("avg"),
-                       F.stddev_samp(v).alias("sd"))
-        mn, mx, avg, sd = (stats.select(c).scalar() for c in ("mn", "mx", "avg", "sd"))
-        thr = df.agg((F.avg(v) + F.lit(float(k)) * F.stddev_samp(v)).alias("t")).scalar()
-        outliers = df.agg(count_above(v, thr)).scalar()
-    else:
-        mn = mx = avg = sd = thr = F.lit(None).cast("double")
-        outliers = F.lit(None).cast("long")
-
     score = score_column(F.col("total_records"), F.col("null_cells"), F.col("duplicate_count"), n_cols)
     report = counts.select(
         run_timestamp(as_of).alias("report_time"),
         "total_records", "distinct_records", "duplicate_count", "null_checks",
         mn.alias("min_value"), mx.alias("max_value"), avg.alias("avg_value"), sd.alias("stddev_value"),
-        thr.alias("outlier_threshold"), outliers.cast("long").alias("outlier_count"),
+        thr.alias("outlier_threshold"), "outlier_count",
         score.alias("quality_score"),
         (score < F.lit(float(threshold))).alias("alert"))
     distribution = category_distribution(df, category_col) if category_col in df.columns else None

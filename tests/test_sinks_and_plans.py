@@ -175,3 +175,24 @@ def test_quality_report_columns(spark):
     assert report.columns == ["timestamp", "total_records", "distinct_records", "duplicate_count", "null_checks",
                               "quality_score"]
     assert row.duplicate_count == 1 and row.quality_score == 50.0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_monitor_agrees_with_its_parts(spark, request, which):
+    from sluice.operators import aggregate, quality
+    from sluice.sources.tables import readings
+
+    full = readings(spark, request.getfixturevalue(which))
+    for df in (full, full.filter(~F.isnan("value") | F.col("value").isNull())):
+        (rep,) = monitor.monitor(df, as_of="2026-06-01").report.collect()
+        (stats,) = quality.quality_stats(df).collect()
+        (prof,) = aggregate.numeric_profile(df).collect()
+        (out,) = quality.outlier_count(df).collect()
+        assert (rep.total_records, rep.distinct_records, rep.duplicate_count) == (
+            stats.total_records, stats.distinct_records, stats.duplicate_count)
+        assert rep.quality_score == stats.quality_score and rep.alert == stats.alert
+        assert rep.outlier_count == out.outlier_count
+        assert str(rep.outlier_threshold) == str(out.threshold)
+        assert str((rep.min_value, rep.max_value)) == str((prof.min_value, prof.max_value))
+        assert sum(rep.null_checks.values()) == stats.null_cells
+    assert out.outlier_count > 0
