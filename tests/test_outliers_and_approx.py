@@ -138,3 +138,16 @@ def test_heavy_sources_bounds(spark, request, which):
             assert sid not in got
     for sid, est in got.items():
         assert abs(est - exact[sid]) <= 0.001 * n
+
+
+@pytest.mark.parametrize("tail_sigmas", [None, 2.0, 2.95])
+def test_every_clipping_path_matches_brute_force(spark, sf001, tail_sigmas):
+    df = readings(spark, sf001)
+    by_source = {}
+    for sid, v in df.filter(F.col("value").isNotNull() & ~F.isnan("value")).select("source_id", "value").collect():
+        by_source.setdefault(sid, []).append(v)
+    got = {r.source_id: r for r in outliers.sigma_clip(df, "value", 3.0, ["source_id"],
+                                                       tail_sigmas=tail_sigmas).collect()}
+    assert set(got) == set(by_source)
+    for sid, values in by_source.items():
+        _assert_clip(got[sid], clip_brute_force(values))
