@@ -1,18 +1,20 @@
-"""Key-bucketed Parquet tables that can be updated a few buckets at a time.
-
-Rows are stored in folders ``bucket=<b>`` with ``b = pmod(xxhash64(key), n)``;
-choose ``n`` so a bucket is a few hundred MB to a few GB.
-An update reads only the buckets its keys fall in (partition pruning),
-computes their new contents, checkpoints them (so the plan no longer reads
-the files it is about to replace) and overwrites exactly those buckets with
-dynamic partition overwrite. Updates must be idempotent: if a job dies while
-moving buckets into place, running the same update again completes it.
+"""Partitioned Parquet tables that are updated a few partitions at a time.
+
+A table is stored in folders ``<part>=<p>``, where ``p`` is computed from the
+row: a hash bucket of a key (``write_bucketed``) or any other expression,
+such as the UTC day of an hour. An update reads only the partitions its
+changes fall in (partition pruning), computes their new contents,
+checkpoints them (so the plan no longer reads the files it is about to
+replace) and overwrites exactly those partitions with dynamic partition
+overwrite. Updates must be idempotent: if a job dies while moving partitions
+into place, running the same update again completes it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,17 +22,18 @@ from sluice.session import checkpoint_root, materialize
 
 BUCKET = "bucket"
 DEFAULT_BUCKETS = 64
+LAYOUT = "_layout"
 
 
 def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-LAYOUT = "_layout"
-
-
 def write_bucketed(df: DataFrame, root: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Replace the whole table with ``df``, bucketed by ``key``; the bucket count is stored with it."""
+    """Replace the whole table with ``df``, bucketed by ``key``; the bucket count is stored with it.
+
+    Choose ``buckets`` so a bucket is a few hundred MB to a few GB.
+    """
     rows = df.withColumn(BUCKET, bucket_of(F.col(key), buckets))
     # One writer task per bucket: files per bucket stay few and large instead of tasks x buckets.
     rows.repartition(buckets, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(root)
@@ -39,41 +42,67 @@ def write_bucketed(df: DataFrame, root: str, key: str, buckets: int = DEFAULT_BU
 
 
 def layout(spark: SparkSession, root: str) -> tuple[str, int]:
-    """``(key, buckets)`` the table was written with."""
+    """``(key, buckets)`` a bucketed table was written with."""
     row = spark.read.parquet(f"{root}/{LAYOUT}").first()
     return row["key"], int(row["buckets"])
 
 
-def read_bucketed(spark: SparkSession, root: str, schema: str, buckets_filter: Column | None = None) -> DataFrame:
-    """The table's rows (without the bucket column), optionally only some buckets."""
-    df = spark.read.schema(f"{schema}, {BUCKET} int").parquet(root)
-    if buckets_filter is not None:
-        df = df.filter(buckets_filter)
-    return df.drop(BUCKET)
+def read_partitioned(spark: SparkSession, root: str, schema: str, part: str, part_type: str) -> DataFrame:
+    """The table's rows without the partition column; empty when nothing was written yet."""
+    try:
+        return spark.read.schema(f"{schema}, {part} {part_type}").parquet(root).drop(part)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
-def update_buckets(changes: DataFrame, root: str, schema: str,
-                   merge: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
-    """Rewrite only the buckets touched by ``changes``: ``merge(current_rows, changes)``.
+def read_bucketed(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The rows of a bucketed table."""
+    return read_partitioned(spark, root, schema, BUCKET, "int")
 
-    The table must have been created with ``write_bucketed``. Returns the
-    number of buckets rewritten. ``merge`` must return the full new contents
-    of the touched buckets and be idempotent.
+
+def _partition_folder(value) -> str:
+    return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+
+
+def update_partitions(changes: DataFrame, root: str, schema: str, part: str, part_type: str,
+                      part_of: Callable[[DataFrame], Column],
+                      merge: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
+    """Rewrite only the partitions touched by ``changes``: ``merge(current_rows, changes)``.
+
+    ``part_of(frame)`` gives a row's partition value. Returns the number of
+    partitions rewritten. ``merge`` must return the full new contents of the
+    touched partitions and be idempotent.
     """
     spark = changes.sparkSession
     checkpoint_root(spark)
-    key, buckets = layout(spark, root)
-    changes = materialize(changes.withColumn(BUCKET, bucket_of(F.col(key), buckets)))
-    touched = [r[0] for r in changes.select(BUCKET).distinct().collect()]
+    changes = materialize(changes.withColumn(part, part_of(changes)))
+    touched = [r[0] for r in changes.select(part).distinct().collect()]
     if not touched:
         return 0
-    current = spark.read.schema(f"{schema}, {BUCKET} int").parquet(root).filter(F.col(BUCKET).isin(touched))
-    merged = merge(current.drop(BUCKET), changes.drop(BUCKET))
-    new_rows = materialize(merged.withColumn(BUCKET, bucket_of(F.col(key), buckets)))
-    new_rows.repartition(len(touched), BUCKET).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(root)
-    # A bucket whose rows were all deleted gets no new files; clear it with an empty overwrite.
-    emptied = sorted(set(touched) - {r[0] for r in new_rows.select(BUCKET).distinct().collect()})
-    for b in emptied:
-        spark.createDataFrame([], f"{schema}").write.mode("overwrite").parquet(f"{root}/{BUCKET}={b}")
+    present = [t for t in touched if t is not None]
+    wanted = F.col(part).isin(present) if present else F.lit(False)
+    if None in touched:
+        wanted = wanted | F.col(part).isNull()
+    try:
+        current = spark.read.schema(f"{schema}, {part} {part_type}").parquet(root).filter(wanted).drop(part)
+    except AnalysisException:
+        current = spark.createDataFrame([], schema)
+    merged = merge(current, changes.drop(part))
+    new_rows = materialize(merged.withColumn(part, part_of(merged)))
+    new_rows.repartition(len(touched), part).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(root)
+    # A partition whose rows were all removed gets no new files; clear it with an empty overwrite.
+    kept = {r[0] for r in new_rows.select(part).distinct().collect()}
+    for value in touched:
+        if value not in kept:
+            spark.createDataFrame([], schema).write.mode("overwrite") \
+                .parquet(f"{root}/{part}={_partition_folder(value)}")
     return len(touched)
+
+
+def update_buckets(changes: DataFrame, root: str, schema: str,
+                   merge: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
+    """Rewrite only the buckets of a bucketed table touched by ``changes``."""
+    key, buckets = layout(changes.sparkSession, root)
+    return update_partitions(changes, root, schema, BUCKET, "int",
+                             lambda frame: bucket_of(frame[key], buckets), merge)

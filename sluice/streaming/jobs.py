@@ -47,7 +47,7 @@ def run_stream_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-hourly")
     q.run_available(q.start_hourly_counts(_stream(spark, tables_dir, "readings", READINGS),
                                           f"{run}/hourly", f"{run}/checkpoint"))
-    return read_current(spark, f"{run}/hourly", q.HOURLY_SCHEMA)
+    return q.read_hourly_counts(spark, f"{run}/hourly")
 
 
 def run_stream_dedup_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluice.functions.columns import band, utc_hour
+from sluice.functions.columns import band, utc_date, utc_hour
 from sluice.operators.enrich import enrich
 from sluice.operators.fixes import FIX_OPS, merge_winners, normalized_op
 from sluice.operators.readings import CONTENT_COLS, READING_COLS
 from sluice.schemas import ENRICHED
 from sluice.sources.landed_csv import PARSED_COLS, QUARANTINE_COLS, classify_lines
-from sluice.sources.versioned import commit_version, read_current
+from sluice.sources.bucketed import read_partitioned, update_partitions
+from sluice.sources.versioned import commit_version
 
 EPOCH = "epoch"
 
@@ -49,6 +50,11 @@ def _epoch_path(root: str, epoch_id: int) -> str:
     return f"{root}/{EPOCH}={epoch_id}"
 
 
+def read_hourly_counts(spark: SparkSession, table_root: str) -> DataFrame:
+    """The hourly counts table kept by ``start_hourly_counts``."""
+    return read_partitioned(spark, table_root, HOURLY_SCHEMA, "day", "date")
+
+
 def read_epochs(spark: SparkSession, root: str, columns: list[str], schema) -> DataFrame:
     """All micro-batch outputs written under ``root`` as one table."""
     from pyspark.errors import AnalysisException
@@ -97,10 +103,8 @@ HOURLY_COLS = ["source_id", "hour", "rows", "null_values", "nan_values"]
 HOURLY_SCHEMA = "source_id bigint, hour timestamp, rows bigint, null_values bigint, nan_values bigint"
 
 
-def merge_by_key(current: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
+def merge_by_key(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``current`` whose key is not updated, plus the updates (NULL keys match NULL)."""
-    if current is None:
-        return updates
     cond = None
     for k in keys:
         c = current[k].eqNullSafe(updates[k])
@@ -109,16 +113,20 @@ def merge_by_key(current: DataFrame | None, updates: DataFrame, keys: list[str])
 
 
 def start_hourly_counts(stream: DataFrame, table_root: str, checkpoint: str) -> StreamingQuery:
-    """Running per-source, per-UTC-hour counts; a late row updates its old hour."""
+    """Running per-source, per-UTC-hour counts; a late row updates its old hour.
+
+    The table is partitioned by UTC day, and each micro-batch rewrites only
+    the days its updated hours fall in.
+    """
     counts = stream.groupBy("source_id", utc_hour("timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("value").isNull()).alias("null_values"),
         F.count_if(F.isnan("value")).alias("nan_values"))
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        current = read_current(spark, table_root, HOURLY_SCHEMA)
-        commit_version(merge_by_key(current, batch.select(*HOURLY_COLS), ["source_id", "hour"]), table_root)
+        update_partitions(batch.select(*HOURLY_COLS), table_root, HOURLY_SCHEMA, "day", "date",
+                          lambda frame: utc_date(frame["hour"]),
+                          lambda current, updates: merge_by_key(current, updates, ["source_id", "hour"]))
 
     return counts.writeStream.outputMode("update").foreachBatch(write) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -71,7 +71,7 @@ def test_hourly_counts_update_old_hours(spark):
     _land(spark, landing, "b2", SECOND)
     q.run_available(q.start_hourly_counts(_stream(spark, landing), f"{run}/t", ck))
     got = {(r.source_id, r.hour): (r.rows, r.null_values, r.nan_values)
-           for r in read_current(spark, f"{run}/t", q.HOURLY_SCHEMA).collect()}
+           for r in q.read_hourly_counts(spark, f"{run}/t").collect()}
     hour10 = [k for k in got if k[0] == 1 and k[1] is not None and k[1].hour == 10][0]
     assert got[hour10] == (4, 0, 0)
     assert got[(2, None)] == (1, 0, 1)
