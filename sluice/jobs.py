@@ -291,8 +291,10 @@ def run_fix_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_apply_reading_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current readings with corrections merged into the id-bucketed current-readings table."""
     root = f"{new_run_dir(spark, 'fixes')}/current_readings"
-    current = rd.latest_reading_per_id(_readings(spark, tables_dir), tables.batches(spark, tables_dir))
-    fixes.initialize_current(current, root)
+    readings = _readings(spark, tables_dir)
+    current = rd.latest_reading_per_id(readings, tables.batches(spark, tables_dir))
+    # The readings row count bounds the number of ids; it is read from Parquet footers.
+    fixes.initialize_current(current, root, fixes.buckets_for(readings.count()))
     return fixes.merge_fixes(tables.reading_fixes(spark, tables_dir), root)
 
 

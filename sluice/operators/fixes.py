@@ -57,11 +57,32 @@ def apply_fixes(current: DataFrame, winners: DataFrame) -> DataFrame:
 CURRENT_SCHEMA = "id bigint, timestamp timestamp, value double, category string, source_id bigint, fix_id bigint"
 
 
-def initialize_current(current: DataFrame, root: str) -> None:
-    """Store current readings (one row per id, no fix applied) as a table bucketed by id."""
+# Rows per id bucket of the current-readings table when the bucket count is derived from its size.
+ROWS_PER_BUCKET = 4_000_000
+MAX_BUCKETS = 65_536
+
+
+def buckets_for(rows: int) -> int:
+    """Bucket count for a current-readings table of about ``rows`` rows."""
+    return min(MAX_BUCKETS, max(1, -(-rows // ROWS_PER_BUCKET)))
+
+
+def initialize_current(current: DataFrame, root: str, buckets: int | None = None) -> None:
+    """Store current readings (one row per id, no fix applied) as a table bucketed by id.
+
+    Without ``buckets`` the count follows the table's size (about
+    ``ROWS_PER_BUCKET`` rows each), so a merge rewrites small files at small
+    scale and bounded buckets at large scale.
+    """
+    from sluice.session import checkpoint_root, materialize
     from sluice.sources.bucketed import write_bucketed
 
-    write_bucketed(current.select("id", *CONTENT_COLS, F.lit(None).cast("long").alias("fix_id")), root, "id")
+    rows = current.select("id", *CONTENT_COLS, F.lit(None).cast("long").alias("fix_id"))
+    if buckets is None:
+        checkpoint_root(current.sparkSession)
+        rows = materialize(rows)
+        buckets = buckets_for(rows.count())
+    write_bucketed(rows, root, "id", buckets)
 
 
 def read_current_readings(spark, root: str) -> DataFrame:

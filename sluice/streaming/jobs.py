@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluice import jobs as batch_jobs
 from sluice.jobs import DEFAULT_AS_OF
-from sluice.operators.fixes import initialize_current, read_current_readings
+from sluice.operators.fixes import buckets_for, initialize_current, read_current_readings
 from sluice.operators.readings import latest_reading_per_id
 from sluice.schemas import ENRICHED, LANDING_LINES, READING_FIXES, READINGS
 from sluice.session import new_run_dir
@@ -83,8 +83,9 @@ def run_stream_apply_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current readings with streamed corrections merged in."""
     run = new_run_dir(spark, "stream-fixes")
     root = f"{run}/current_readings"
-    initialize_current(latest_reading_per_id(tables.readings(spark, tables_dir),
-                                             tables.batches(spark, tables_dir)), root)
+    readings = tables.readings(spark, tables_dir)
+    initialize_current(latest_reading_per_id(readings, tables.batches(spark, tables_dir)), root,
+                       buckets_for(readings.count()))
     q.run_available(q.start_apply_fixes(_stream(spark, tables_dir, "reading_fixes", READING_FIXES), root,
                                         f"{run}/checkpoint"))
     return read_current_readings(spark, root)
