@@ -196,3 +196,22 @@ def test_monitor_agrees_with_its_parts(spark, request, which):
         assert str((rep.min_value, rep.max_value)) == str((prof.min_value, prof.max_value))
         assert sum(rep.null_checks.values()) == stats.null_cells
     assert out.outlier_count > 0
+
+
+def test_bucketed_readings_need_no_shuffle_by_id(spark, sf001):
+    from sluice.operators import readings as rd
+    from sluice.sources.tables import batches, readings
+
+    run = new_run_dir(spark, "test-bucketed")
+    ns = _ns("bkt")
+    sinks.ensure_namespace(spark, ns, f"{run}/ns")
+    table = sinks.publish_bucketed_table(readings(spark, sf001), f"{ns}.readings", "id", 8)
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        for df in (rd.conflicting_resends(table), rd.latest_reading_per_id(table, batches(spark, sf001))):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert "Exchange hashpartitioning(id" not in plan, plan
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    assert table.count() == readings(spark, sf001).count()
