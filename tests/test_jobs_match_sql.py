@@ -23,3 +23,20 @@ def test_job_matches_reference_sql(spark, request, name, which):
     con = duck(tables_dir)
     expected = con.execute(REFERENCE_SQL[name]).fetchall()
     assert_same_rows(got, expected, df.columns)
+
+
+CALENDAR_JOBS = ["flag_weekend", "enrich_readings", "daily_quality_scores", "weekend_summary", "silent_sources",
+                 "late_readings_report", "daily_partitioned_publish", "ingest_landed_csv", "stream_hourly_counts",
+                 "stage_readings"]
+
+
+@pytest.mark.parametrize("name", CALENDAR_JOBS)
+def test_calendar_jobs_ignore_session_time_zone(spark, sf001, name):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        df = JOB_FUNCTIONS[name](spark, sf001)
+        got = [tuple(r) for r in df.collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert_same_rows(got, duck(sf001).execute(REFERENCE_SQL[name]).fetchall(), df.columns)
