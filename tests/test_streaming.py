@@ -96,3 +96,57 @@ def test_fixes_stream_ignores_an_older_fix_arriving_late(spark):
     q.run_available(q.start_apply_fixes(_stream(spark, landing, READING_FIXES), root, ck))
     got = {r.id: (r.value, r.fix_id) for r in fixes.read_current_readings(spark, root).collect()}
     assert got[1] == (11.0, 20) and 5 not in got and set(got) == {1, 2, 3, 4}
+
+
+def test_late_rows_are_diverted_and_the_rest_continue(spark):
+    from sluice.schemas import BATCHES
+
+    run = new_run_dir(spark, "test-stream-late")
+    landing, ck = f"{run}/landing", f"{run}/checkpoint"
+    batches = spark.createDataFrame(
+        [(1, 1, "dev", "parquet", "f1", ts(2026, 3, 3, 10), ts(2026, 3, 3, 11), None, None),
+         (2, 1, "dev", "parquet", "f2", ts(2026, 3, 4, 10, 30), ts(2026, 3, 4, 11), None, None)], BATCHES)
+    _land(spark, landing, "b1", FIRST)
+    q.run_available(q.start_late_rows(_stream(spark, landing), batches, f"{run}/late", f"{run}/main", ck))
+    _land(spark, landing, "b2", SECOND)
+    q.run_available(q.start_late_rows(_stream(spark, landing), batches, f"{run}/late", f"{run}/main", ck))
+    late_rows = q.read_epochs(spark, f"{run}/late", q.LATE_COLS, None).collect()
+    late = {(r.id, r.lag_hours) for r in late_rows}
+    main = q.read_epochs(spark, f"{run}/main", [f.name for f in READINGS.fields], READINGS).count()
+    # 2026-03-01 10:00 is 48 h before batch 1; 2026-03-01 10:30 is 72 h before batch 2;
+    # 2026-03-01 11:00 is 47 h before; 2026-03-03 00:00 is 34.5 h before batch 2.
+    assert late == {(1, 48.0), (2, 47.0), (4, 72.0), (5, 34.5)}
+    # Three copies of id 1 are late; only the row with a NULL timestamp continues.
+    assert len(late_rows) == 6 and main == 1
+
+
+def test_csv_stream_parses_and_quarantines(spark):
+    from sluice.schemas import LANDING_LINES
+    from sluice.sources.landed_csv import PARSED_COLS, QUARANTINE_COLS
+
+    run = new_run_dir(spark, "test-stream-csv")
+    landing, ck = f"{run}/landing", f"{run}/checkpoint"
+    # Made-up landed lines: a header, two good lines and a bad one, then one more good line.
+    _land(spark, landing, "l1", [(1, 7, 1, "id,timestamp,value,category"), (2, 7, 2, "1,2026-03-01 00:00:00,1.5,A"),
+                                 (3, 7, 3, "n/a"), (4, 7, 4, "2,,,")], LANDING_LINES)
+    q.run_available(q.start_ingest_csv(_stream(spark, landing, LANDING_LINES), f"{run}/p", f"{run}/q", ck))
+    _land(spark, landing, "l2", [(5, 8, 1, "3,2026-03-01 01:00:00,nan,B")], LANDING_LINES)
+    q.run_available(q.start_ingest_csv(_stream(spark, landing, LANDING_LINES), f"{run}/p", f"{run}/q", ck))
+    parsed = q.read_epochs(spark, f"{run}/p", PARSED_COLS, None)
+    rejected = q.read_epochs(spark, f"{run}/q", QUARANTINE_COLS, None)
+    assert sorted(r.line_id for r in parsed.collect()) == [2, 4, 5]
+    assert [r.line for r in rejected.collect()] == ["n/a"]
+
+
+def test_watermark_drops_rows_behind_it(spark):
+    run = new_run_dir(spark, "test-stream-windows")
+    landing, ck, out = f"{run}/landing", f"{run}/checkpoint", f"{run}/windows"
+    early = [(1, ts(2026, 3, 1, 10, 5), 1.0, "A", 1, 1), (2, ts(2026, 3, 1, 10, 20), 1.0, "A", 1, 1)]
+    later = [(3, ts(2026, 3, 1, 15, 0), 1.0, "A", 1, 2)]
+    too_late = [(4, ts(2026, 3, 1, 10, 30), 1.0, "A", 1, 3), (5, ts(2026, 3, 1, 20, 0), 1.0, "A", 1, 3)]
+    for name, rows in (("b1", early), ("b2", later), ("b3", too_late)):
+        _land(spark, landing, name, rows)
+        q.run_available(q.start_watermarked_windows(_stream(spark, landing), out, ck))
+    windows = {(r.window_start.hour, r.rows) for r in spark.read.parquet(out).collect()}
+    # The 10:00 window closed when the watermark passed 13:00; the row at 10:30 arrived after that.
+    assert (10, 2) in windows and (10, 3) not in windows
