@@ -23,9 +23,34 @@ RECOMMENDED_CONF = {
 }
 
 
+MB = 1024 * 1024
+
+
+def scale_conf(input_bytes: int, total_cores: int, shuffle_partition_bytes: int = 200 * MB,
+               scan_partition_bytes: int = 256 * MB) -> dict[str, str]:
+    """Partitioning settings for a given input volume and cluster size.
+
+    The shuffle partition count is an upper bound sized so each partition of
+    a full-width shuffle holds about ``shuffle_partition_bytes`` (and at
+    least three tasks per core); AQE coalesces small partitions down from it
+    and splits skewed ones. Scan splits stay at ``scan_partition_bytes`` so a
+    task's input fits comfortably in executor memory.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // shuffle_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(64 * MB),
+        "spark.sql.files.maxPartitionBytes": str(scan_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * shuffle_partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "sluice",
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or get a session with the library's recommended settings."""
+    """Create or get a session with the library's recommended settings.
+
+    For a cluster, merge ``scale_conf(input_bytes, total_cores)`` into ``conf``.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

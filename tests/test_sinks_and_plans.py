@@ -215,3 +215,12 @@ def test_bucketed_readings_need_no_shuffle_by_id(spark, sf001):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", previous)
     assert table.count() == readings(spark, sf001).count()
+
+
+def test_scale_conf_grows_with_input():
+    from sluice.session import scale_conf
+
+    small = scale_conf(10 * 1024 ** 2, 8)
+    large = scale_conf(100 * 1024 ** 4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert int(large["spark.sql.shuffle.partitions"]) == 524_288
