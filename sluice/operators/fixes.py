@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.operators.readings import CONTENT_COLS
+from sluice.session import checkpoint_root, materialize
+from sluice.sources.bucketed import read_bucketed, update_buckets, write_bucketed
 
 # Operations that count; anything else (e.g. noop) is ignored entirely.
 FIX_OPS = ("upsert", "delete")
@@ -74,9 +76,6 @@ def initialize_current(current: DataFrame, root: str, buckets: int | None = None
     ``ROWS_PER_BUCKET`` rows each), so a merge rewrites small files at small
     scale and bounded buckets at large scale.
     """
-    from sluice.session import checkpoint_root, materialize
-    from sluice.sources.bucketed import write_bucketed
-
     rows = current.select("id", *CONTENT_COLS, F.lit(None).cast("long").alias("fix_id"))
     if buckets is None:
         checkpoint_root(current.sparkSession)
@@ -87,8 +86,6 @@ def initialize_current(current: DataFrame, root: str, buckets: int | None = None
 
 def read_current_readings(spark, root: str) -> DataFrame:
     """The current-readings table."""
-    from sluice.sources.bucketed import read_bucketed
-
     return read_bucketed(spark, root, CURRENT_SCHEMA)
 
 
@@ -98,8 +95,6 @@ def merge_winners(winners: DataFrame, root: str) -> int:
     Re-applying the same winners leaves the table unchanged, so a merge that
     was interrupted can simply be run again.
     """
-    from sluice.sources.bucketed import update_buckets
-
     return update_buckets(winners, root, CURRENT_SCHEMA, apply_fixes)
 
 

@@ -46,7 +46,8 @@ def generate_readings(spark: SparkSession, n: int = 1000, scale: float = 100.0,
                       seed: int | None = None, as_of=None,
                       with_category: bool = True) -> DataFrame:
     """Synthetic readings: id, ingestion time, value in [0, scale), cyclic category."""
-    stamp = F.lit(as_of_utc) if (as_of_utc := as_utc(as_of)) is not None else F.current_timestamp()
+    moment = as_utc(as_of)
+    stamp = F.current_timestamp() if moment is None else F.lit(moment)
     df = spark.range(n).select(
         F.col("id"),
         stamp.cast("timestamp").alias("timestamp"),
