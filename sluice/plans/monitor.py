@@ -82,10 +82,20 @@ def monitor(df: DataFrame, value_col: str = "value", category_col: str = "catego
 
 
 def quality_report(df: DataFrame, as_of=None, threshold: float = DEFAULT_ALERT_THRESHOLD) -> DataFrame:
-    """The report as stored by a run: time, counts, NULL counts per column and the score."""
-    report = monitor(df, as_of=as_of, threshold=threshold).report
-    return report.select(F.col("report_time").alias("timestamp"), "total_records", "distinct_records",
-                         "duplicate_count", "null_checks", "quality_score")
+    """The report as stored by a run: time, counts, NULL counts per column and the score.
+
+    One scan: everything comes from the whole-row grouping.
+    """
+    groups = row_groups(df)
+    counts = groups.agg(
+        F.coalesce(F.sum(COPIES), F.lit(0)).cast("long").alias("total_records"),
+        F.count(F.lit(1)).cast("long").alias("distinct_records"),
+        F.coalesce(F.sum(F.col(COPIES) * F.col(NULLS)), F.lit(0)).cast("long").alias("null_cells"),
+        null_checks_map(df, groups).alias("null_checks"),
+    ).withColumn("duplicate_count", F.col("total_records") - F.col("distinct_records"))
+    score = score_column(F.col("total_records"), F.col("null_cells"), F.col("duplicate_count"), len(df.columns))
+    return counts.select(run_timestamp(as_of).alias("timestamp"), "total_records", "distinct_records",
+                         "duplicate_count", "null_checks", score.alias("quality_score"))
 
 
 HISTORY_COLS = ["report_time", "total_records", "distinct_records", "duplicate_count", "null_cells",

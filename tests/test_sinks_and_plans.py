@@ -224,3 +224,34 @@ def test_scale_conf_grows_with_input():
     large = scale_conf(100 * 1024 ** 4, 8000)
     assert small["spark.sql.shuffle.partitions"] == "24"
     assert int(large["spark.sql.shuffle.partitions"]) == 524_288
+
+
+def test_stored_report_and_null_profile_scan_once(spark, sf001):
+    from sluice.operators import quality
+    from sluice.sources.tables import readings
+
+    df = readings(spark, sf001)
+    for frame in (monitor.quality_report(df, as_of="2026-06-01"), quality.null_profile(df)):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Scan parquet") == 1, plan
+
+
+def test_failed_gate_keeps_earlier_output(spark):
+    run = new_run_dir(spark, "test-gate-keep")
+    prefix = _ns()
+    good = [(i, ts(2026, 3, 2), float(i), "A", 1, 1) for i in range(5)]
+    etl.readings_etl(spark, readings_df(spark, good), run, prefix, "dev", "2026-06-01")
+    bad = good + [(9, ts(2026, 3, 2), None, "A", 1, 1)]
+    with pytest.raises(NullGateError):
+        etl.readings_etl(spark, readings_df(spark, bad), run, prefix, "dev", "2026-06-02")
+    processed = spark.read.parquet(f"{run}/processed")
+    assert processed.count() == 5
+    assert {str(r[0]) for r in processed.select("processing_date").distinct().collect()} == {"2026-06-01"}
+    assert spark.table(f"{prefix}_dev.processed_data").count() == 5
+
+
+def test_publishing_keeps_the_current_database(spark):
+    before = spark.catalog.currentDatabase()
+    run = new_run_dir(spark, "test-current-db")
+    sinks.publish_table(values_df(spark, [1.0]), "t", _ns(), "dev", namespace_location=f"{run}/ns")
+    assert spark.catalog.currentDatabase() == before
