@@ -1,8 +1,9 @@
 """Streaming queries over landed readings, CSV lines and corrections.
 
 Each ``start_*`` function builds and starts one query and returns the
-``StreamingQuery``; ``run_available`` drives a query over everything that has
-landed and stops. Readers of the outputs are plain batch reads.
+``StreamingQuery``: by default over everything that has landed (then it
+stops; ``run_available`` waits for it), or with ``every`` as a continuing
+stream with that trigger interval. Readers of the outputs are plain batch reads.
 """
 
 from __future__ import annotations
@@ -38,6 +39,14 @@ def read_stream(spark: SparkSession, landing_dir: str, schema, file_glob: str =
     return reader.parquet(landing_dir)
 
 
+def start(writer, every: str | None = None) -> StreamingQuery:
+    """Start a query: with ``every`` (e.g. "1 minute") as a continuing micro-batch stream,
+    otherwise over everything available now, then stop."""
+    if every:
+        return writer.trigger(processingTime=every).start()
+    return writer.trigger(availableNow=True).start()
+
+
 def run_available(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query started with an available-now trigger and surface its error."""
     query.awaitTermination()
@@ -68,7 +77,7 @@ def read_epochs(spark: SparkSession, root: str, columns: list[str], schema) -> D
 # --- enrichment with quarantine -------------------------------------------------------------
 
 def start_enrich(stream: DataFrame, processed_root: str, quarantine_root: str, checkpoint: str,
-                 as_of=None, trigger_available_now: bool = True) -> StreamingQuery:
+                 as_of=None, every: str | None = None) -> StreamingQuery:
     """Append enriched non-NULL rows to the processed table and NULL-value rows to quarantine."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
@@ -78,13 +87,13 @@ def start_enrich(stream: DataFrame, processed_root: str, quarantine_root: str, c
             .parquet(_epoch_path(processed_root, epoch_id))
         batch.unpersist()
 
-    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return writer.trigger(availableNow=True).start() if trigger_available_now else writer.start()
+    return start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), every)
 
 
 # --- running summary --------------------------------------------------------------------------
 
-def start_category_summary(stream: DataFrame, summary_root: str, checkpoint: str) -> StreamingQuery:
+def start_category_summary(stream: DataFrame, summary_root: str, checkpoint: str,
+                           every: str | None = None) -> StreamingQuery:
     """Keep the category-by-band summary up to date; each micro-batch commits the new summary."""
     summary = stream.withColumn("value_category", band("value")).groupBy("category", "value_category").agg(
         F.count(F.lit(1)).alias("record_count"), F.avg("value").alias("avg_value"),
@@ -93,8 +102,8 @@ def start_category_summary(stream: DataFrame, summary_root: str, checkpoint: str
     def write(batch: DataFrame, epoch_id: int) -> None:
         commit_version(batch.coalesce(1), summary_root)
 
-    return summary.writeStream.outputMode("complete").foreachBatch(write) \
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    writer = summary.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return start(writer, every)
 
 
 # --- hourly counts with late updates ------------------------------------------------------------
@@ -112,7 +121,8 @@ def merge_by_key(current: DataFrame, updates: DataFrame, keys: list[str]) -> Dat
     return current.join(updates.select(*keys), cond, "left_anti").unionByName(updates)
 
 
-def start_hourly_counts(stream: DataFrame, table_root: str, checkpoint: str) -> StreamingQuery:
+def start_hourly_counts(stream: DataFrame, table_root: str, checkpoint: str,
+                        every: str | None = None) -> StreamingQuery:
     """Running per-source, per-UTC-hour counts; a late row updates its old hour.
 
     The table is partitioned by UTC day, and each micro-batch rewrites only
@@ -128,22 +138,23 @@ def start_hourly_counts(stream: DataFrame, table_root: str, checkpoint: str) ->
                           lambda frame: utc_date(frame["hour"]),
                           lambda current, updates: merge_by_key(current, updates, ["source_id", "hour"]))
 
-    return counts.writeStream.outputMode("update").foreachBatch(write) \
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return start(writer, every)
 
 
 # --- deduplication ------------------------------------------------------------------------------
 
-def start_dedup(stream: DataFrame, output_dir: str, checkpoint: str) -> StreamingQuery:
+def start_dedup(stream: DataFrame, output_dir: str, checkpoint: str,
+                every: str | None = None) -> StreamingQuery:
     """Drop re-delivered copies (same id and batch_id); the kept rows go to a file sink.
 
     The seen keys live in the state store and survive restarts. Without a
     watermark the state holds every key; a deployment with a bounded
     redelivery delay should use ``dropDuplicatesWithinWatermark``.
     """
-    return stream.dropDuplicates(["id", "batch_id"]).writeStream.format("parquet") \
-        .option("path", output_dir).option("checkpointLocation", checkpoint).outputMode("append") \
-        .trigger(availableNow=True).start()
+    writer = stream.dropDuplicates(["id", "batch_id"]).writeStream.format("parquet") \
+        .option("path", output_dir).option("checkpointLocation", checkpoint).outputMode("append")
+    return start(writer, every)
 
 
 # --- late rows ------------------------------------------------------------------------------------
@@ -152,7 +163,7 @@ LATE_COLS = READING_COLS + ["lag_hours"]
 
 
 def start_late_rows(stream: DataFrame, batches: DataFrame, late_root: str, main_root: str, checkpoint: str,
-                    lag_hours: float = 24.0) -> StreamingQuery:
+                    lag_hours: float = 24.0, every: str | None = None) -> StreamingQuery:
     """Divert rows taken more than ``lag_hours`` before their batch's extraction; others continue."""
     dim = batches.select("batch_id", "extracted_at")
     tagged = stream.join(dim, "batch_id", "left").withColumn(
@@ -165,13 +176,13 @@ def start_late_rows(stream: DataFrame, batches: DataFrame, late_root: str, main_
         batch.filter(~late).select(*READING_COLS).write.mode("overwrite").parquet(_epoch_path(main_root, epoch_id))
         batch.unpersist()
 
-    return tagged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint) \
-        .trigger(availableNow=True).start()
+    return start(tagged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), every)
 
 
 # --- CSV lines --------------------------------------------------------------------------------------
 
-def start_ingest_csv(stream: DataFrame, parsed_root: str, quarantine_root: str, checkpoint: str) -> StreamingQuery:
+def start_ingest_csv(stream: DataFrame, parsed_root: str, quarantine_root: str, checkpoint: str,
+                     every: str | None = None) -> StreamingQuery:
     """Parse landed CSV lines continuously; rejected lines go to quarantine whole."""
     classified = classify_lines(stream)
 
@@ -183,13 +194,13 @@ def start_ingest_csv(stream: DataFrame, parsed_root: str, quarantine_root: str,
             .parquet(_epoch_path(quarantine_root, epoch_id))
         batch.unpersist()
 
-    return classified.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint) \
-        .trigger(availableNow=True).start()
+    return start(classified.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), every)
 
 
 # --- corrections ------------------------------------------------------------------------------------
 
-def start_apply_fixes(stream: DataFrame, table_root: str, checkpoint: str) -> StreamingQuery:
+def start_apply_fixes(stream: DataFrame, table_root: str, checkpoint: str,
+                      every: str | None = None) -> StreamingQuery:
     """Merge streaming fixes into the current-readings table; the latest fix per id wins.
 
     The winning fix per id is streaming aggregation state (a max over
@@ -205,14 +216,15 @@ def start_apply_fixes(stream: DataFrame, table_root: str, checkpoint: str) -> St
     def write(batch: DataFrame, epoch_id: int) -> None:
         merge_winners(batch, table_root)
 
-    return winners.writeStream.outputMode("update").foreachBatch(write) \
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    writer = winners.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return start(writer, every)
 
 
 # --- watermarked windows --------------------------------------------------------------------------
 
 def start_watermarked_windows(stream: DataFrame, output_dir: str, checkpoint: str,
-                              delay: str = "2 hours", width: str = "1 hour") -> StreamingQuery:
+                              delay: str = "2 hours", width: str = "1 hour",
+                              every: str | None = None) -> StreamingQuery:
     """Per-source counts in event-time windows; rows later than the watermark are dropped.
 
     Windows are emitted once the watermark passes their end (append mode), so
@@ -222,8 +234,9 @@ def start_watermarked_windows(stream: DataFrame, output_dir: str, checkpoint: st
         .groupBy(F.window("timestamp", width), "source_id").agg(F.count(F.lit(1)).alias("rows")) \
         .select("source_id", F.col("window.start").alias("window_start"),
                 F.col("window.end").alias("window_end"), "rows")
-    return counts.writeStream.format("parquet").option("path", output_dir) \
-        .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start()
+    writer = counts.writeStream.format("parquet").option("path", output_dir) \
+        .option("checkpointLocation", checkpoint).outputMode("append")
+    return start(writer, every)
 
 
 ENRICHED_COLS = [f.name for f in ENRICHED.fields]
