@@ -150,3 +150,17 @@ def test_watermark_drops_rows_behind_it(spark):
     windows = {(r.window_start.hour, r.rows) for r in spark.read.parquet(out).collect()}
     # The 10:00 window closed when the watermark passed 13:00; the row at 10:30 arrived after that.
     assert (10, 2) in windows and (10, 3) not in windows
+
+
+def test_continuing_stream_picks_up_new_files(spark):
+    run = new_run_dir(spark, "test-stream-every")
+    landing, ck = f"{run}/landing", f"{run}/checkpoint"
+    _land(spark, landing, "b1", FIRST)
+    query = q.start_dedup(_stream(spark, landing), f"{run}/out", ck, every="1 second")
+    try:
+        query.processAllAvailable()
+        _land(spark, landing, "b2", SECOND)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.schema(READINGS).parquet(f"{run}/out").count() == 5
