@@ -10,6 +10,7 @@ from sluice.functions.columns import (
     utc_date,
     utc_day_number,
     utc_hour,
+    utc_week_start,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "utc_date",
     "utc_day_number",
     "utc_hour",
+    "utc_week_start",
 ]

@@ -84,6 +84,12 @@ def utc_hour(ts: str | Column) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
 
 
+def utc_week_start(ts: str | Column) -> Column:
+    """The Monday that starts the timestamp's UTC week."""
+    day = utc_day_number(ts)
+    return F.date_from_unix_date((day - F.pmod(day + F.lit(3), F.lit(7))).cast("int"))
+
+
 def is_weekend_utc(ts: str | Column) -> Column:
     """True when the UTC day is Saturday or Sunday; false otherwise and for NULL.
 

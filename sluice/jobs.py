@@ -331,6 +331,11 @@ def run_learned_value_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame
                                  train_until=_dt.datetime(2026, 5, 1, tzinfo=_dt.timezone.utc))
 
 
+def run_weekly_value_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and week: value statistics and the shift from the previous week."""
+    return learned.weekly_value_drift(_readings(spark, tables_dir))
+
+
 # --- ETL, publishing and checks -------------------------------------------------------------
 
 def run_stage_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -863,6 +868,20 @@ FROM reading_fixes GROUP BY 1
 """
 
 
+WEEKLY_VALUE_DRIFT_SQL = f"""
+WITH w AS (
+  SELECT source_id, CAST(date_trunc('week', timezone('UTC', "timestamp")) AS DATE) AS week_start, count(*) AS rows,
+         avg(value) AS mean_value, stddev_samp(value) AS stddev_value
+  FROM readings WHERE {_VALID} AND "timestamp" IS NOT NULL GROUP BY ALL),
+s AS (
+  SELECT *, CASE WHEN lag(stddev_value) OVER (PARTITION BY source_id ORDER BY week_start) > 0
+                 THEN (mean_value - lag(mean_value) OVER (PARTITION BY source_id ORDER BY week_start))
+                      / lag(stddev_value) OVER (PARTITION BY source_id ORDER BY week_start) END AS shift
+  FROM w)
+SELECT source_id, week_start, rows, mean_value, stddev_value, shift, coalesce(abs(shift) > 3, false) AS drifted FROM s
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name to reference SQL, for every job whose result SQL can state exactly."""
     return {
@@ -925,4 +944,5 @@ def reference_sql() -> dict[str, str]:
         "quality_by_batch": QUALITY_BY_BATCH_SQL,
         "source_name_collisions": SOURCE_NAME_COLLISIONS_SQL,
         "fix_audit": FIX_AUDIT_SQL,
+        "weekly_value_drift": WEEKLY_VALUE_DRIFT_SQL,
     }

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.functions.columns import utc_date
+from sluice.functions.columns import utc_date, utc_week_start
 from sluice.operators.common import broadcast_if_small
 from sluice.operators.outliers import valid_value
 from sluice.session import as_utc
@@ -105,3 +105,22 @@ def value_anomaly(readings: DataFrame, sources: DataFrame | None = None, train_u
     return scored.select("id", "batch_id", "source_id", "timestamp", "value",
                          F.col("median").alias("baseline"), F.col("scale"),
                          score.alias("anomaly_score"), anomalous.alias("is_anomaly"))
+
+
+def weekly_value_drift(readings: DataFrame, k: float = 3.0) -> DataFrame:
+    """Per source and UTC week: value statistics and the shift of the mean from the week before.
+
+    ``shift`` is (mean - previous mean) / previous sample deviation; a week is
+    flagged when its absolute shift exceeds ``k``. Weeks are aggregated
+    first, so the window runs over one row per source-week.
+    """
+    weekly = readings.filter(valid_value("value") & F.col("timestamp").isNotNull()).groupBy(
+        "source_id", utc_week_start("timestamp").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("value").alias("mean_value"),
+        F.stddev_samp("value").alias("stddev_value"))
+    w = Window.partitionBy("source_id").orderBy("week_start")
+    prev_mean, prev_sd = F.lag("mean_value").over(w), F.lag("stddev_value").over(w)
+    shift = F.when(prev_sd > 0, (F.col("mean_value") - prev_mean) / prev_sd)
+    return weekly.select("source_id", "week_start", "rows", "mean_value", "stddev_value",
+                         shift.alias("shift")).withColumn(
+        "drifted", F.coalesce(F.abs(F.col("shift")) > F.lit(float(k)), F.lit(False)))
