@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,7 +26,6 @@ from sluice.operators.common import DEFAULT_BROADCAST_ROWS
 from sluice.operators.enrich import run_timestamp
 from sluice.schemas import READINGS
 from sluice.session import as_utc, materialize
-from sluice.sources.sinks import write_dataset
 
 READING_COLS = [f.name for f in READINGS.fields]
 LEDGER_SCHEMA = "batch_id bigint, run_id string, loaded_at timestamp"
@@ -107,16 +106,33 @@ def publish_days(readings: DataFrame, table_root: str, days: Iterable[_dt.date |
 
     Rows are range-partitioned on (reading_date, id) before the write, so each
     task writes a contiguous run of days (few, large files per day) and a day
-    holding much of the data is split across several tasks.
+    holding much of the data is split across several tasks. A requested day
+    that no longer has rows is emptied. Returns the number of rows written.
     """
-    rows = readings.filter(day_filter(list(days))).select(
+    days = list(days)
+    rows = readings.filter(day_filter(days)).select(
         *READING_COLS,
         round_half_up("value").alias("value_rounded"),
         band("value").alias("value_category"),
         is_weekend_utc("timestamp").alias("is_weekend"),
         utc_date("timestamp").alias("reading_date")).repartitionByRange("reading_date", "id")
-    return write_dataset(rows, table_root, partition_by=["reading_date"],
-                         options={"partitionOverwriteMode": "dynamic"})
+    # The days written are observed on the write itself: at most one entry per calendar day.
+    obs = Observation(f"days_{uuid.uuid4().hex[:8]}")
+    rows.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set("reading_date").alias("days"),
+                 F.count_if(F.col("reading_date").isNull()).alias("null_days")) \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("reading_date").parquet(table_root)
+    seen = obs.get
+    written = set(seen.get("days") or [])
+    if seen.get("null_days", 0):
+        written.add(None)
+    spark = readings.sparkSession
+    for day in days:
+        if day not in written:
+            folder = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+            spark.createDataFrame([], DAILY_SCHEMA).drop("reading_date").write.mode("overwrite") \
+                .parquet(f"{table_root}/reading_date={folder}")
+    return int(seen.get("rows", 0))
 
 
 def read_days(spark: SparkSession, table_root: str) -> DataFrame:

@@ -113,3 +113,13 @@ def test_bucketed_merge_rewrites_only_touched_buckets_and_reruns_cleanly(spark):
     stored = spark.read.parquet(root).select(BUCKET).distinct().count()
     assert stored >= 1
     assert update_buckets(winners.limit(0), root, fixes.CURRENT_SCHEMA, fixes.apply_fixes) == 0
+
+
+def test_daily_publish_empties_a_day_without_rows(spark):
+    root = f"{new_run_dir(spark, 'test-days-empty')}/t"
+    df = readings_df(spark, _reading_rows())
+    loads.publish_days(df, root, [dt.date(2026, 3, 1), dt.date(2026, 3, 2), None])
+    assert loads.publish_days(df.filter(F.col("id") != 2), root, [dt.date(2026, 3, 2)]) == 0
+    back = loads.read_days(spark, root)
+    assert back.filter(F.col("reading_date") == dt.date(2026, 3, 2)).count() == 0
+    assert back.count() == 4
