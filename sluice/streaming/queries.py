@@ -164,19 +164,23 @@ LATE_COLS = READING_COLS + ["lag_hours"]
 
 def start_late_rows(stream: DataFrame, batches: DataFrame, late_root: str, main_root: str, checkpoint: str,
                     lag_hours: float = 24.0, every: str | None = None) -> StreamingQuery:
-    """Divert rows taken more than ``lag_hours`` before their batch's extraction; others continue."""
+    """Divert rows taken more than ``lag_hours`` before their batch's extraction; others continue.
+
+    The join with ``batches`` runs inside each micro-batch, where it is an
+    ordinary batch query: AQE sizes it at run time (broadcasting a small
+    dimension, splitting a hot batch).
+    """
     dim = batches.select("batch_id", "extracted_at")
-    tagged = stream.join(dim, "batch_id", "left").withColumn(
-        "lag_hours", (F.unix_micros("extracted_at") - F.unix_micros("timestamp")) / F.lit(3_600_000_000.0))
+    lag = (F.unix_micros("extracted_at") - F.unix_micros("timestamp")) / F.lit(3_600_000_000.0)
     late = F.coalesce(F.col("lag_hours") > F.lit(float(lag_hours)), F.lit(False))
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        batch.filter(late).select(*LATE_COLS).write.mode("overwrite").parquet(_epoch_path(late_root, epoch_id))
-        batch.filter(~late).select(*READING_COLS).write.mode("overwrite").parquet(_epoch_path(main_root, epoch_id))
-        batch.unpersist()
+        tagged = batch.join(dim, "batch_id", "left").withColumn("lag_hours", lag).persist()
+        tagged.filter(late).select(*LATE_COLS).write.mode("overwrite").parquet(_epoch_path(late_root, epoch_id))
+        tagged.filter(~late).select(*READING_COLS).write.mode("overwrite").parquet(_epoch_path(main_root, epoch_id))
+        tagged.unpersist()
 
-    return start(tagged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), every)
+    return start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), every)
 
 
 # --- CSV lines --------------------------------------------------------------------------------------
