@@ -67,8 +67,13 @@ def volume_forecast(readings: DataFrame, sources: DataFrame | None = None, histo
     return out
 
 
-def value_model(readings: DataFrame, train_until=None, accuracy: int = 10_000) -> DataFrame:
-    """Per source: robust centre (median) and scale (MAD) of its historical values."""
+def value_model(readings: DataFrame, train_until=None, accuracy: int = 1_000) -> DataFrame:
+    """Per source: robust centre (median) and scale (MAD) of its historical values.
+
+    The medians come from quantile sketches with a rank error of 1/accuracy
+    (0.1% by default), which keeps each source's buffer small when there are
+    many sources per task.
+    """
     train = readings.filter(valid_value("value"))
     if train_until is not None:
         train = train.filter(F.col("timestamp") < F.lit(as_utc(train_until)))
