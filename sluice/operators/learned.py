@@ -24,12 +24,15 @@ MAD_TO_SIGMA = 1.4826
 def daily_volume(readings: DataFrame) -> DataFrame:
     """Rows per source and UTC day, with days without rows filled in as 0.
 
-    Each source's calendar runs from its first to its last day with data,
-    generated per source with ``sequence`` (no cross join).
+    Each source's calendar runs from its first day with data to the last day
+    seen in any reading, so a source that goes quiet shows zero-volume days.
+    It is generated per source with ``sequence`` (no cross join); the last
+    day is a scalar subquery.
     """
     daily = readings.filter(F.col("timestamp").isNotNull()).groupBy(
         "source_id", utc_date("timestamp").alias("reading_date")).agg(F.count(F.lit(1)).alias("rows"))
-    spans = daily.groupBy("source_id").agg(F.min("reading_date").alias("d0"), F.max("reading_date").alias("d1"))
+    last_day = daily.agg(F.max("reading_date")).scalar()
+    spans = daily.groupBy("source_id").agg(F.min("reading_date").alias("d0")).withColumn("d1", last_day)
     calendar = spans.select("source_id", F.explode(F.sequence("d0", "d1")).alias("reading_date"))
     return calendar.join(daily, ["source_id", "reading_date"], "left").withColumn(
         "rows", F.coalesce(F.col("rows"), F.lit(0)).cast("long"))

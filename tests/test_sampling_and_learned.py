@@ -65,3 +65,18 @@ def test_value_anomaly_scores_an_extreme_value(spark):
     anomalies = [r.value for r in scored.filter("is_anomaly").collect()]
     assert anomalies == [500.0]
     assert scored.count() == 501
+
+
+def test_a_source_going_quiet_is_flagged(spark):
+    rows, i = [], 0
+    for day in range(30):
+        for k in range(10):
+            rows.append((i, ts(2026, 3, 1) + dt.timedelta(days=day, hours=k), 50.0, "A", 1, day))
+            i += 1
+        if day < 20:
+            for k in range(10):
+                rows.append((i, ts(2026, 3, 1) + dt.timedelta(days=day, hours=k), 50.0, "A", 2, 100 + day))
+                i += 1
+    out = learned.volume_forecast(readings_df(spark, rows)).filter("source_id = 2").orderBy("reading_date").collect()
+    assert out[-1].reading_date == dt.date(2026, 3, 30) and out[-1].rows == 0
+    assert out[20].flagged and out[20].rows == 0
