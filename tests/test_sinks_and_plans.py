@@ -255,3 +255,11 @@ def test_publishing_keeps_the_current_database(spark):
     run = new_run_dir(spark, "test-current-db")
     sinks.publish_table(values_df(spark, [1.0]), "t", _ns(), "dev", namespace_location=f"{run}/ns")
     assert spark.catalog.currentDatabase() == before
+
+
+def test_sample_fallback_is_logged(spark, caplog):
+    import logging
+
+    with caplog.at_level(logging.WARNING, logger="sluice.sources.generate"):
+        generate.read_table_or_sample(spark, "no_such_ns.missing_table", fallback=True)
+    assert any("missing" in rec.getMessage() for rec in caplog.records)
