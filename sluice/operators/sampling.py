@@ -33,9 +33,22 @@ def hash_sample(df: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
 
 def sampled_quality(df: DataFrame, fraction: float = 0.1, seed: int = 0,
                     threshold: float = DEFAULT_ALERT_THRESHOLD) -> DataFrame:
-    """One row: sample size, estimated totals, estimated score and alert."""
+    """One row: sample size, estimated totals, estimated score, its margin and the alert.
+
+    ``score_margin`` is an approximate 95% half-width of the score estimate,
+    treating the duplicate share and the NULL-cell share as binomial
+    proportions over the sampled rows and cells (zero for a full sample).
+    """
     stats = quality_stats(hash_sample(df, fraction, seed), threshold=threshold)
     f = F.lit(float(fraction))
+    n = F.col("total_records").cast("double")
+    cells = n * F.lit(float(len(df.columns)))
+    p_dup = F.try_divide(F.col("duplicate_count").cast("double"), n)
+    p_null = F.try_divide(F.col("null_cells").cast("double"), cells)
+    variance = (F.coalesce(F.try_divide(p_dup * (1 - p_dup), n), F.lit(0.0))
+                + F.coalesce(F.try_divide(p_null * (1 - p_null), cells), F.lit(0.0)))
+    finite = F.lit(1.0 - float(fraction))
+    margin = F.lit(1.96 * 100.0) * F.sqrt(variance * finite)
     return stats.select(
         f.alias("sample_fraction"),
         F.col("total_records").alias("sampled_records"),
@@ -43,4 +56,5 @@ def sampled_quality(df: DataFrame, fraction: float = 0.1, seed: int = 0,
         F.round(F.col("duplicate_count") / f).cast("long").alias("est_duplicate_count"),
         F.round(F.col("null_cells") / f).cast("long").alias("est_null_cells"),
         F.col("quality_score").alias("est_quality_score"),
+        margin.alias("score_margin"),
         "alert")

@@ -80,3 +80,14 @@ def test_a_source_going_quiet_is_flagged(spark):
     out = learned.volume_forecast(readings_df(spark, rows)).filter("source_id = 2").orderBy("reading_date").collect()
     assert out[-1].reading_date == dt.date(2026, 3, 30) and out[-1].rows == 0
     assert out[20].flagged and out[20].rows == 0
+
+
+def test_score_margin_covers_the_exact_score(spark, sf001):
+    df = readings(spark, sf001)
+    (exact,) = quality.quality_stats(df).collect()
+    for seed in range(3):
+        (est,) = sampled_quality(df, fraction=0.2, seed=seed).collect()
+        assert est.score_margin > 0
+        assert abs(est.est_quality_score - exact.quality_score) <= 2 * est.score_margin
+    (full,) = sampled_quality(df, fraction=1.0).collect()
+    assert full.score_margin == 0.0
