@@ -151,3 +151,9 @@ def test_every_clipping_path_matches_brute_force(spark, sf001, tail_sigmas):
     assert set(got) == set(by_source)
     for sid, values in by_source.items():
         _assert_clip(got[sid], clip_brute_force(values))
+
+
+def test_column_cardinality_of_an_empty_table(spark):
+    df = values_df(spark, []).limit(0)
+    rows = {r.column_name: (r.approx_distinct, r.null_count) for r in approx.approx_column_cardinality(df).collect()}
+    assert rows == {c: (0, 0) for c in df.columns}
