@@ -80,16 +80,20 @@ def staged_readings(spark: SparkSession, root: str) -> DataFrame:
 def day_filter(days: Iterable[_dt.date | None]):
     """Rows whose UTC day is one of ``days`` (None selects NULL timestamps).
 
-    Expressed as timestamp ranges so the Parquet scan can skip row groups.
+    A bounding timestamp range (pushed into the Parquet scan, so row groups
+    outside it are skipped) plus an exact set-membership test on the UTC date.
     """
+    days = list(days)
+    dates = sorted(d for d in days if d is not None)
     ts = F.col("timestamp")
     cond = F.lit(False)
-    for day in days:
-        if day is None:
-            cond = cond | ts.isNull()
-            continue
-        start = _dt.datetime(day.year, day.month, day.day, tzinfo=_dt.timezone.utc)
-        cond = cond | ((ts >= F.lit(start)) & (ts < F.lit(start + _dt.timedelta(days=1))))
+    if dates:
+        lo = _dt.datetime(dates[0].year, dates[0].month, dates[0].day, tzinfo=_dt.timezone.utc)
+        hi = _dt.datetime(dates[-1].year, dates[-1].month, dates[-1].day, tzinfo=_dt.timezone.utc) \
+            + _dt.timedelta(days=1)
+        cond = (ts >= F.lit(lo)) & (ts < F.lit(hi)) & utc_date(ts).isin(dates)
+    if any(d is None for d in days):
+        cond = cond | ts.isNull()
     return cond
 
 
