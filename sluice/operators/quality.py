@@ -133,22 +133,20 @@ def quality_stats(df: DataFrame, group_by: dict[str, Column] | None = None,
     rows, then a small second aggregate that Spark combines map-side.
     """
     n_cols = len(df.columns)
-    groups = row_groups(df, group_by)
-    keys = list(group_by or {})
+    names = list(group_by or {})
+    internal = {f"_sluice_group{i}": expr for i, expr in enumerate((group_by or {}).values())}
+    groups = row_groups(df, internal)
+    keys = list(internal)
     agg = (groups.groupBy(*keys) if keys else groups).agg(
         F.coalesce(F.sum(COPIES), F.lit(0)).cast("long").alias("total_records"),
         F.count(F.lit(1)).cast("long").alias("distinct_records"),
         F.coalesce(F.sum(F.col(COPIES) * F.col(NULLS)), F.lit(0)).cast("long").alias("null_cells"),
     )
-    if not keys:
-        # A global aggregate over no rows still yields its one row; distinct is then 0.
-        agg = agg.withColumn("distinct_records",
-                             F.when(F.col("total_records") == 0, F.lit(0).cast("long"))
-                             .otherwise(F.col("distinct_records")))
     agg = agg.withColumn("duplicate_count", F.col("total_records") - F.col("distinct_records"))
     agg = agg.withColumn("quality_score", score_column(
         F.col("total_records"), F.col("null_cells"), F.col("duplicate_count"), n_cols))
-    return agg.select(*keys, "total_records", "distinct_records", "duplicate_count", "null_cells",
+    return agg.select(*[F.col(k).alias(name) for k, name in zip(keys, names)],
+                      "total_records", "distinct_records", "duplicate_count", "null_cells",
                       "quality_score", (F.col("quality_score") < F.lit(float(threshold))).alias("alert"))
 
 
@@ -167,8 +165,8 @@ def quality_alert(df: DataFrame, threshold: float = DEFAULT_ALERT_THRESHOLD) ->
     return quality_stats(df, threshold=threshold).select("quality_score", "alert")
 
 
-def null_checks_map(df: DataFrame, groups: DataFrame) -> Column:
-    """Map of column name to NULL count, computed over grouped rows."""
+def null_checks_map(df: DataFrame) -> Column:
+    """Map of column name to NULL count, as an aggregate over ``row_groups(df)``."""
     pairs = []
     for c in df.columns:
         pairs += [F.lit(c), F.coalesce(F.sum(F.when(F.col(f"`{c}`").isNull(), F.col(COPIES))),

@@ -65,7 +65,7 @@ def monitor(df: DataFrame, value_col: str = "value", category_col: str = "catego
         F.coalesce(F.sum(COPIES), F.lit(0)).cast("long").alias("total_records"),
         F.count(F.lit(1)).cast("long").alias("distinct_records"),
         F.coalesce(F.sum(F.col(COPIES) * F.col(NULLS)), F.lit(0)).cast("long").alias("null_cells"),
-        null_checks_map(df, groups).alias("null_checks"),
+        null_checks_map(df).alias("null_checks"),
         outliers.cast("long").alias("outlier_count"),
     ).withColumn("duplicate_count", F.col("total_records") - F.col("distinct_records"))
 
@@ -91,7 +91,7 @@ def quality_report(df: DataFrame, as_of=None, threshold: float = DEFAULT_ALERT_T
         F.coalesce(F.sum(COPIES), F.lit(0)).cast("long").alias("total_records"),
         F.count(F.lit(1)).cast("long").alias("distinct_records"),
         F.coalesce(F.sum(F.col(COPIES) * F.col(NULLS)), F.lit(0)).cast("long").alias("null_cells"),
-        null_checks_map(df, groups).alias("null_checks"),
+        null_checks_map(df).alias("null_checks"),
     ).withColumn("duplicate_count", F.col("total_records") - F.col("distinct_records"))
     score = score_column(F.col("total_records"), F.col("null_cells"), F.col("duplicate_count"), len(df.columns))
     return counts.select(run_timestamp(as_of).alias("timestamp"), "total_records", "distinct_records",

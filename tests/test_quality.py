@@ -139,3 +139,13 @@ def test_distributed_ranking_matches_single_pass(spark):
     single = {r.tie: r["rank"] for r in ranked(df, order).collect()}
     spread = {r.tie: r["rank"] for r in ranked(df.repartition(7), order, single_pass_rows=10).collect()}
     assert single == spread and sorted(single.values()) == list(range(1, 5001))
+
+
+def test_group_expression_named_like_a_column_does_not_replace_it(spark):
+    from pyspark.sql import functions as F
+
+    rows = [(1, None, 1.0, "A", 7, 1), (2, None, 1.0, "A", 8, 1), (2, None, 1.0, "A", 8, 1)]
+    df = readings_df(spark, rows)
+    got = {r.source_id: (r.total_records, r.duplicate_count)
+           for r in quality.quality_stats(df, {"source_id": F.col("source_id") % 2}).collect()}
+    assert got == {1: (1, 0), 0: (2, 1)}
