@@ -2,6 +2,7 @@
 
     python -m sluice <job> <tables_dir> [--output PATH] [--show N]
     spark-submit --py-files sluice.zip sluice/__main__.py <job> <tables_dir> --output PATH
+    python -m sluice <job> <tables_dir> --explain
     python -m sluice --list
 
 The job's result is written as Parquet to ``--output`` (replacing it), or
@@ -31,6 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when no output is given")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan instead of running")
     args = parser.parse_args(argv)
     table = job_table()
     if args.list or not args.job:
@@ -44,6 +46,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session()
     result = table[args.job](spark, args.tables_dir)
+    if args.explain:
+        result.explain("formatted")
+        return 0
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:
