@@ -5,5 +5,6 @@ Every query keeps its progress (and any aggregation or deduplication state)
 in a checkpoint folder, so a restart neither loses nor repeats input. Sinks
 are exactly-once: either Spark's file sink, or ``foreachBatch`` writes that
 are idempotent per micro-batch id (a replayed batch overwrites its own
-output folder, or commits an identical table version).
+output folder, commits an identical table version, or re-applies the same
+partition update).
 """
