@@ -145,15 +145,22 @@ def start_hourly_counts(stream: DataFrame, table_root: str, checkpoint: str,
 # --- deduplication ------------------------------------------------------------------------------
 
 def start_dedup(stream: DataFrame, output_dir: str, checkpoint: str,
-                every: str | None = None) -> StreamingQuery:
+                every: str | None = None, within: str | None = None) -> StreamingQuery:
     """Drop re-delivered copies (same id and batch_id); the kept rows go to a file sink.
 
-    The seen keys live in the state store and survive restarts. Without a
-    watermark the state holds every key; a deployment with a bounded
-    redelivery delay should use ``dropDuplicatesWithinWatermark``.
+    The seen keys live in the state store and survive restarts. By default
+    every key is kept, so deduplication is exact whenever a copy arrives.
+    With ``within`` (e.g. "2 days"), a key is kept only until the event-time
+    watermark passes it by that delay, which bounds the state; copies that
+    arrive later than that are no longer recognised.
     """
-    writer = stream.dropDuplicates(["id", "batch_id"]).writeStream.format("parquet") \
-        .option("path", output_dir).option("checkpointLocation", checkpoint).outputMode("append")
+    keys = ["id", "batch_id"]
+    if within:
+        deduped = stream.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(keys)
+    else:
+        deduped = stream.dropDuplicates(keys)
+    writer = deduped.writeStream.format("parquet").option("path", output_dir) \
+        .option("checkpointLocation", checkpoint).outputMode("append")
     return start(writer, every)
 
 

@@ -164,3 +164,17 @@ def test_continuing_stream_picks_up_new_files(spark):
     finally:
         query.stop()
     assert spark.read.schema(READINGS).parquet(f"{run}/out").count() == 5
+
+
+def test_bounded_dedup_keeps_recent_keys_only(spark):
+    run = new_run_dir(spark, "test-stream-dedup-bounded")
+    landing, ck, out = f"{run}/landing", f"{run}/checkpoint", f"{run}/out"
+    first = [(1, ts(2026, 3, 1, 10), 1.0, "A", 1, 1), (1, ts(2026, 3, 1, 10), 1.0, "A", 1, 1)]
+    later = [(2, ts(2026, 3, 5), 1.0, "A", 1, 2)]
+    copy_late = [(1, ts(2026, 3, 1, 10), 1.0, "A", 1, 1), (2, ts(2026, 3, 5), 1.0, "A", 1, 2)]
+    for name, rows in (("b1", first), ("b2", later), ("b3", copy_late)):
+        _land(spark, landing, name, rows)
+        q.run_available(q.start_dedup(_stream(spark, landing), out, ck, within="1 day"))
+    ids = sorted(r.id for r in spark.read.schema(READINGS).parquet(out).collect())
+    # The copy of id 1 is behind the watermark and is dropped as late; id 2 is still deduplicated.
+    assert ids == [1, 2]
