@@ -25,6 +25,14 @@ RECOMMENDED_CONF = {
 
 MB = 1024 * 1024
 
+# State store for streaming queries with large state (deduplication keys, per-id fix winners):
+# RocksDB keeps state off the JVM heap and checkpoints only the changes.
+STREAMING_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def scale_conf(input_bytes: int, total_cores: int, shuffle_partition_bytes: int = 200 * MB,
                scan_partition_bytes: int = 256 * MB) -> dict[str, str]:

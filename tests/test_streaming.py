@@ -178,3 +178,26 @@ def test_bounded_dedup_keeps_recent_keys_only(spark):
     ids = sorted(r.id for r in spark.read.schema(READINGS).parquet(out).collect())
     # The copy of id 1 is behind the watermark and is dropped as late; id 2 is still deduplicated.
     assert ids == [1, 2]
+
+
+def test_summary_stream_on_rocksdb_state(spark):
+    from sluice.session import STREAMING_STATE_CONF
+
+    run = new_run_dir(spark, "test-stream-rocksdb")
+    landing, ck = f"{run}/landing", f"{run}/checkpoint"
+    previous = {k: spark.conf.get(k, None) for k in STREAMING_STATE_CONF}
+    try:
+        for k, v in STREAMING_STATE_CONF.items():
+            spark.conf.set(k, v)
+        _land(spark, landing, "b1", FIRST)
+        q.run_available(q.start_category_summary(_stream(spark, landing), f"{run}/summary", ck))
+        _land(spark, landing, "b2", SECOND)
+        q.run_available(q.start_category_summary(_stream(spark, landing), f"{run}/summary", ck))
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    got = read_current(spark, f"{run}/summary")
+    assert sum(r.record_count for r in got.collect()) == len(FIRST) + len(SECOND)
