@@ -288,6 +288,11 @@ def run_fix_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rd.fix_audit(tables.reading_fixes(spark, tables_dir), _readings(spark, tables_dir))
 
 
+def run_reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source: longest gap between consecutive readings and gaps over a day."""
+    return rd.reading_gaps(_readings(spark, tables_dir))
+
+
 def run_apply_reading_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current readings with corrections merged into the id-bucketed current-readings table."""
     root = f"{new_run_dir(spark, 'fixes')}/current_readings"
@@ -882,6 +887,17 @@ SELECT source_id, week_start, rows, mean_value, stddev_value, shift, coalesce(ab
 """
 
 
+READING_GAPS_SQL = """
+WITH g AS (
+  SELECT source_id,
+         (epoch_us("timestamp") - epoch_us(lag("timestamp") OVER (PARTITION BY source_id ORDER BY "timestamp")))
+         / 3600000000.0 AS gap
+  FROM readings WHERE "timestamp" IS NOT NULL)
+SELECT source_id, count(*) AS readings, max(gap) AS max_gap_hours, count(*) FILTER (WHERE gap > 24) AS long_gaps
+FROM g GROUP BY source_id
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name to reference SQL, for every job whose result SQL can state exactly."""
     return {
@@ -945,4 +961,5 @@ def reference_sql() -> dict[str, str]:
         "source_name_collisions": SOURCE_NAME_COLLISIONS_SQL,
         "fix_audit": FIX_AUDIT_SQL,
         "weekly_value_drift": WEEKLY_VALUE_DRIFT_SQL,
+        "reading_gaps": READING_GAPS_SQL,
     }

@@ -13,12 +13,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.columns import MICROS_PER_HOUR
 from sluice.operators.aggregate import ranked
-from sluice.session import as_utc
+from sluice.session import as_utc, checkpoint_root, materialize
 from sluice.sources.landed_csv import classify_lines
 
 READING_COLS = ["id", "timestamp", "value", "category", "source_id", "batch_id"]
@@ -222,3 +222,32 @@ def fix_audit(fixes: DataFrame, readings: DataFrame) -> DataFrame:
         F.count_distinct("id").alias("distinct_ids"),
         F.count_if(F.col("_seen").isNull()).alias("unknown_id_fixes"),
     )
+
+
+def reading_gaps(readings: DataFrame, long_gap_hours: float = 24.0) -> DataFrame:
+    """Per source: readings with a timestamp, the longest gap between consecutive ones, and long gaps.
+
+    A window partitioned by source would put a hot source in one task, so the
+    rows are range-partitioned on (source_id, timestamp) instead: a source's
+    rows may span several ranges, each range is ordered within itself, and
+    the gap across a range boundary is stitched from a small table of each
+    range's first and last timestamp per source.
+    """
+    checkpoint_root(readings.sparkSession)
+    rows = readings.filter(F.col("timestamp").isNotNull()).select("source_id", "timestamp")
+    ranged = materialize(rows.repartitionByRange("source_id", "timestamp")
+                         .withColumn("_range", F.spark_partition_id()))
+    inner = Window.partitionBy("_range", "source_id").orderBy("timestamp")
+    within = ranged.select("source_id", (F.unix_micros("timestamp")
+                                         - F.unix_micros(F.lag("timestamp").over(inner))).alias("gap"))
+    ends = ranged.groupBy("_range", "source_id").agg(
+        F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
+    across = ends.select("source_id", (F.unix_micros("first_ts") - F.unix_micros(
+        F.lag("last_ts").over(Window.partitionBy("source_id").orderBy("_range")))).alias("gap"))
+    hours = F.col("gap") / F.lit(float(MICROS_PER_HOUR))
+    gaps = within.unionByName(across).filter(F.col("gap").isNotNull()).groupBy("source_id").agg(
+        F.max(hours).alias("max_gap_hours"),
+        F.count_if(hours > F.lit(float(long_gap_hours))).alias("long_gaps"))
+    counts = rows.groupBy("source_id").agg(F.count(F.lit(1)).alias("readings"))
+    return counts.join(gaps, "source_id", "left").select(
+        "source_id", "readings", "max_gap_hours", F.coalesce("long_gaps", F.lit(0)).cast("long").alias("long_gaps"))

@@ -123,3 +123,18 @@ def test_daily_publish_empties_a_day_without_rows(spark):
     back = loads.read_days(spark, root)
     assert back.filter(F.col("reading_date") == dt.date(2026, 3, 2)).count() == 0
     assert back.count() == 4
+
+
+def test_reading_gaps_stitch_across_ranges(spark):
+    import random
+
+    rnd = random.Random(5)
+    stamps = sorted(ts(2026, 3, 1) + dt.timedelta(minutes=rnd.randint(0, 60 * 24 * 40)) for _ in range(3000))
+    rows = [(i, t, 1.0, "A", 1, 1) for i, t in enumerate(stamps)]
+    rows += [(10_000, ts(2026, 3, 2), 1.0, "A", 2, 1), (10_001, ts(2026, 3, 5), 1.0, "A", 2, 1)]
+    df = readings_df(spark, rows).repartition(5)
+    got = {r.source_id: r for r in rd.reading_gaps(df).collect()}
+    gaps = [(b - a).total_seconds() / 3600 for a, b in zip(stamps, stamps[1:])]
+    assert got[1].readings == 3000 and abs(got[1].max_gap_hours - max(gaps)) < 1e-9
+    assert got[1].long_gaps == sum(g > 24 for g in gaps)
+    assert (got[2].readings, got[2].max_gap_hours, got[2].long_gaps) == (2, 72.0, 1)
