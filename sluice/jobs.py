@@ -293,6 +293,11 @@ def run_reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rd.reading_gaps(_readings(spark, tables_dir))
 
 
+def run_out_of_order_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source: batches that landed before an earlier-extracted batch of the same source."""
+    return rd.out_of_order_landings(tables.batches(spark, tables_dir))
+
+
 def run_apply_reading_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current readings with corrections merged into the id-bucketed current-readings table."""
     root = f"{new_run_dir(spark, 'fixes')}/current_readings"
@@ -898,6 +903,19 @@ FROM g GROUP BY source_id
 """
 
 
+OUT_OF_ORDER_LANDINGS_SQL = """
+WITH o AS (
+  SELECT source_id, landed_at,
+         max(landed_at) OVER (PARTITION BY source_id ORDER BY extracted_at, batch_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM batches)
+SELECT source_id, count(*) AS batches, count(*) FILTER (WHERE landed_at < prev) AS out_of_order_batches,
+       max((epoch_us(prev) - epoch_us(landed_at)) / 3600000000.0) FILTER (WHERE landed_at < prev)
+         AS max_overtake_hours
+FROM o GROUP BY source_id
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name to reference SQL, for every job whose result SQL can state exactly."""
     return {
@@ -962,4 +980,5 @@ def reference_sql() -> dict[str, str]:
         "fix_audit": FIX_AUDIT_SQL,
         "weekly_value_drift": WEEKLY_VALUE_DRIFT_SQL,
         "reading_gaps": READING_GAPS_SQL,
+        "out_of_order_landings": OUT_OF_ORDER_LANDINGS_SQL,
     }

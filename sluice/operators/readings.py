@@ -251,3 +251,32 @@ def reading_gaps(readings: DataFrame, long_gap_hours: float = 24.0) -> DataFrame
     counts = rows.groupBy("source_id").agg(F.count(F.lit(1)).alias("readings"))
     return counts.join(gaps, "source_id", "left").select(
         "source_id", "readings", "max_gap_hours", F.coalesce("long_gaps", F.lit(0)).cast("long").alias("long_gaps"))
+
+
+def out_of_order_landings(batches: DataFrame) -> DataFrame:
+    """Per source: batches, batches that landed before an earlier-extracted batch, and the worst overtake.
+
+    A batch is out of order when some batch of the same source with an
+    earlier (extracted_at, batch_id) landed after it. The running maximum of
+    landing times is computed on range partitions of (source_id, extracted_at,
+    batch_id): within each range by a window, and across ranges by carrying
+    the maximum of earlier ranges from a small per-range table, so a source
+    with most of the batches is still spread over many tasks.
+    """
+    checkpoint_root(batches.sparkSession)
+    order = ["extracted_at", "batch_id"]
+    ranged = materialize(batches.select("source_id", "batch_id", "extracted_at", "landed_at")
+                         .repartitionByRange("source_id", *order).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy("_range", "source_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    range_max = ranged.groupBy("_range", "source_id").agg(F.max("landed_at").alias("_m"))
+    carried = range_max.select("_range", "source_id", F.max("_m").over(
+        Window.partitionBy("source_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    tagged = ranged.withColumn("_prev", F.max("landed_at").over(earlier)).join(
+        carried, ["_range", "source_id"], "left")
+    prev = F.greatest("_prev", "_carry")
+    late = F.col("landed_at") < prev
+    overtake = (F.unix_micros(prev) - F.unix_micros("landed_at")) / F.lit(float(MICROS_PER_HOUR))
+    return tagged.groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("batches"),
+        F.count_if(late).alias("out_of_order_batches"),
+        F.max(F.when(late, overtake)).alias("max_overtake_hours"))

@@ -138,3 +138,28 @@ def test_reading_gaps_stitch_across_ranges(spark):
     assert got[1].readings == 3000 and abs(got[1].max_gap_hours - max(gaps)) < 1e-9
     assert got[1].long_gaps == sum(g > 24 for g in gaps)
     assert (got[2].readings, got[2].max_gap_hours, got[2].long_gaps) == (2, 72.0, 1)
+
+
+def test_out_of_order_landings_across_ranges(spark):
+    import random
+
+    rnd = random.Random(9)
+    rows = []
+    for b in range(2000):
+        extracted = ts(2026, 3, 1) + dt.timedelta(hours=b)
+        delay = dt.timedelta(hours=rnd.choice([1, 1, 1, 2, 30]))
+        rows.append((b, 1, extracted, extracted + delay))
+    df = spark.createDataFrame([(b, s, "dev", "parquet", "f", e, land, None, None) for b, s, e, land in rows],
+                               "batch_id bigint, source_id bigint, env string, file_format string, file_path string, "
+                               "extracted_at timestamp, landed_at timestamp, declared_rows bigint, "
+                               "declared_id_sum bigint").repartition(4)
+    (got,) = rd.out_of_order_landings(df).collect()
+    running, late, worst = None, 0, None
+    for _b, _s, _e, land in rows:
+        if running is not None and land < running:
+            late += 1
+            over = (running - land).total_seconds() / 3600
+            worst = over if worst is None else max(worst, over)
+        running = land if running is None else max(running, land)
+    assert (got.batches, got.out_of_order_batches) == (2000, late) and late > 0
+    assert abs(got.max_overtake_hours - worst) < 1e-9
