@@ -22,3 +22,30 @@ def test_no_python_in_plan(spark, tiny, name):
         pytest.skip("fails by design on NULL values")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in PYTHON_NODES), plan
+
+
+def _executed(df):
+    """The final adaptive plan after running the query."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_group_statistics_are_broadcast_not_shuffled(spark, sf001):
+    from sluice.operators.outliers import category_outliers
+    from sluice.sources.tables import readings
+
+    plan = _executed(category_outliers(readings(spark, sf001)))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    # The only exchange by category is the small one after map-side partial aggregation.
+    assert plan.count("Exchange hashpartitioning(category") == 1
+
+
+def test_day_filter_reaches_the_scan(spark, sf001):
+    import datetime as dt
+
+    from sluice.plans.loads import day_filter
+    from sluice.sources.tables import readings
+
+    df = readings(spark, sf001).filter(day_filter([dt.date(2026, 3, 2), dt.date(2026, 3, 3)]))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in plan
