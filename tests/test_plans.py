@@ -49,3 +49,26 @@ def test_day_filter_reaches_the_scan(spark, sf001):
     df = readings(spark, sf001).filter(day_filter([dt.date(2026, 3, 2), dt.date(2026, 3, 3)]))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in plan
+
+
+@pytest.mark.parametrize("name", ["latest_reading_per_id", "conflicting_resends", "quality_by_source",
+                                  "nan_value_report", "weekend_summary", "late_readings_report",
+                                  "approx_value_quantiles", "daily_quality_scores", "source_range_check"])
+def test_grouped_jobs_combine_map_side_under_a_hot_source(spark, sf001, tmp_path, name):
+    from pyspark.sql import functions as F
+
+    from sluice.sources.tables import readings
+
+    # A copy of the tables where one source holds a third of all readings.
+    base = readings(spark, sf001)
+    hot = base.withColumn("source_id", F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("source_id")))
+    folder = str(tmp_path)
+    hot.write.parquet(f"{folder}/readings.parquet")
+    for other in ("batches", "sources"):
+        spark.read.parquet(f"{sf001}/{other}.parquet").write.parquet(f"{folder}/{other}.parquet")
+    plan = _executed(JOBS[name](spark, folder))
+    below_exchanges = plan.split("Exchange hashpartitioning")[1:]
+    assert below_exchanges, plan
+    for below in below_exchanges:
+        # What feeds each hash exchange, up to the next exchange, must be a partial aggregate.
+        assert "partial_" in below.split("Exchange")[0], plan
