@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import bpe, simhash
+from sluice.llm import bpe, language, simhash, tiling
 from sluice.sources.tables import read_dataset
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,3 +36,20 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near duplicates it belongs to."""
     groups = simhash.near_duplicate_groups(documents(spark, tables_dir), shingle=3, max_bits=3)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def language_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's predicted language; one fold in five is held out of training."""
+    docs = documents(spark, tables_dir).select("doc_id", "text", "lang")
+    pieces = vocabulary_path(MULTILINGUAL_VOCABULARY)
+    models = language.train(docs.where(~language.held_out("doc_id", 5)), pieces)
+    predicted = language.predict(docs.select("doc_id", "text"), models, pieces)
+    return predicted.select("doc_id", language.held_out("doc_id", 5).alias("held_out"), "lang_pred",
+                            F.col("lang_score").alias("score"))
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that hold benchmark items, one row for each document and item."""
+    benchmark = read_dataset(spark, f"{tables_dir}/benchmark.parquet")
+    found = tiling.with_leaks(documents(spark, tables_dir).select("doc_id", "text"), benchmark)
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
