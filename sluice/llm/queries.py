@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import bpe, language, simhash, tiling
+from sluice.llm import bpe, language, secrets, simhash, tiling
 from sluice.sources.tables import read_dataset
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+ROWS_PER_BATCH = 1000
 MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents table. Texts are long, so the session's Arrow batches are kept to ROWS_PER_BATCH rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
     return read_dataset(spark, f"{tables_dir}/documents.parquet")
 
 
@@ -53,3 +56,21 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     benchmark = read_dataset(spark, f"{tables_dir}/benchmark.parquet")
     found = tiling.with_leaks(documents(spark, tables_dir).select("doc_id", "text"), benchmark)
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's credentials: counts by known kind, and all spans as ``kind:start:end``."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.learn_formats(docs)).select("doc_id", "secrets")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(
+            ":", span.kind, span.start.cast("string"), span.end.cast("string"))), ",")
+
+    known = F.filter("secrets", lambda span: span.kind != secrets.INFERRED)
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
+                        count("hex").alias("n_hex"), F.sha2(listed(known), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
