@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import bpe, language, secrets, simhash, tiling
+from sluice.llm import bpe, hosts, language, secrets, simhash, tiling
 from sluice.sources.tables import read_dataset
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 ROWS_PER_BATCH = 1000
+PAGE_RULES = {"org/": hosts.ALLOW, "example.org/es/": hosts.BLOCK, "example.org/en/1": hosts.BLOCK,
+              "com/fr/": hosts.ALLOW, "com/de/": hosts.BLOCK}
 MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -74,3 +76,9 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
                         count("hex").alias("n_hex"), F.sha2(listed(known), 256).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"))
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's host, path, the URL rule that fits, and whether to use the page."""
+    judged = hosts.judge_pages(read_dataset(spark, f"{tables_dir}/pages.parquet"), PAGE_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")

@@ -23,7 +23,7 @@ def reference():
 
 @pytest.fixture(scope="module")
 def encoder():
-    return bpe.Encoder(bpe.tokenizer_json(RANKS))
+    return bpe.Encoder(bpe.vocabulary(RANKS))
 
 
 @settings(max_examples=400, deadline=None)
