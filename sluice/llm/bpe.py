@@ -3,7 +3,7 @@
 The ranks of a public vocabulary are turned into a ``tokenizers`` model once on
 the driver; tasks apply it to Arrow batches. A text is cut before each word's
 leading space, where the split pattern always starts a new match, so a piece
-that recurs is encoded once per worker.
+that recurs in a stretch of texts is merged only once.
 """
 
 from __future__ import annotations
@@ -19,12 +19,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex, Tokenizer, decoders, models, pre_tokenizers
+from tokenizers import Regex, Tokenizer, models, pre_tokenizers
+
+from sluice.llm.arrow import steps, stretches
 
 # How a text is divided before merging; merges never cross these matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE_START = re.compile(r"(?= \S)")
-MAX_REMEMBERED = 200_000  # pieces a worker remembers between batches; only speed depends on it
+STRETCH = 1_500_000  # characters encoded together
+REMEMBERED = 120_000  # pieces kept from one stretch to the next; only speed depends on it
+RUN = 256  # pieces that one call encodes as one text
 
 
 def byte_characters() -> list[str]:
@@ -49,8 +53,8 @@ def last_merge(token: bytes, ranks: dict[bytes, int]) -> tuple[bytes, bytes]:
 
 
 @lru_cache(maxsize=4)
-def tokenizer_json(ranks_path: str) -> str:
-    """The vocabulary as a serialised ``tokenizers`` model with the same ids."""
+def vocabulary(ranks_path: str) -> str:
+    """The ranks as the vocabulary and merges of a ``tokenizers`` model with the same ids, in JSON."""
     ranks = read_ranks(ranks_path)
     chars = byte_characters()
 
@@ -59,43 +63,83 @@ def tokenizer_json(ranks_path: str) -> str:
 
     merges = [tuple(map(spell, last_merge(token, ranks)))
               for token in sorted(ranks, key=ranks.get) if len(token) > 1]
-    tokenizer = Tokenizer(models.BPE(vocab={spell(t): r for t, r in ranks.items()}, merges=merges))
+    return json.dumps({"vocab": {spell(token): rank for token, rank in ranks.items()}, "merges": merges})
+
+
+def build_tokenizer(model: str) -> Tokenizer:
+    """A tokenizer over a vocabulary in JSON. Pieces recur rarely here, so the library's own cache only costs."""
+    known = json.loads(model)
+    tokenizer = Tokenizer(models.BPE(vocab=known["vocab"], merges=[tuple(pair) for pair in known["merges"]],
+                                     cache_capacity=0))
     tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
         pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated"),
         pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-    tokenizer.decoder = decoders.ByteLevel()
-    return tokenizer.to_str()
+    return tokenizer
 
 
 class Encoder:
-    """Encodes texts in one worker, remembering pieces it has seen."""
+    """Encodes texts in one worker, merging a piece only where it is new since the last reset."""
 
     def __init__(self, model: str):
-        self.tokenizer = Tokenizer.from_str(model)
-        self.known: dict[str, tuple[bytes, bytes]] = {}
-
-    def learn(self, pieces: set[str]) -> None:
-        new = [p for p in pieces if p not in self.known]
-        for piece, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            starts = [start for start, _ in found.offsets]
-            self.known[piece] = np.array(found.ids, "<u4").tobytes(), np.array(starts, "<u4").tobytes()
-
-    def encode(self, texts: list[str | None]) -> tuple[list[bytes], list[bytes]]:
+        self.tokenizer = build_tokenizer(model)
+        self.length = np.array([len(token) for token in _token_bytes(model)])
+        self.forget()
+
+    def forget(self) -> None:
+        self.codes: dict[str, int] = {}
+        self.ids, self.starts, self.counts, self.width = (np.zeros(0, np.int32) for _ in range(4))
+
+    def learn(self, first: int) -> None:
+        """Encode the pieces that got codes from ``first`` on."""
+        new = list(self.codes)[first:]
+        if new:
+            found = *self.encode_pieces(new), [len(piece) for piece in new]
+            self.ids, self.starts, self.counts, self.width = (
+                np.concatenate([old, more]).astype(np.int32) for old, more in
+                zip((self.ids, self.starts, self.counts, self.width), found))
+
+    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All pieces' ids, each token's first code point within its piece, and each piece's token count."""
+        spaced = [i for i, piece in enumerate(pieces) if piece[:1] == " "]
+        order = spaced + [i for i, piece in enumerate(pieces) if piece[:1] != " "]
+        pieces = [pieces[i] for i in order]
+        runs = ["".join(pieces[i:min(i + RUN, len(spaced))]) for i in range(0, len(spaced), RUN)]
+        encoded = self.tokenizer.encode_batch_fast(runs + pieces[len(spaced):], add_special_tokens=False)
+        ids = np.concatenate([np.array(found.ids, np.int64) for found in encoded])
+        raw = np.frombuffer("".join(pieces).encode(), np.uint8)
+        character = np.cumsum((raw & 0xC0) != 0x80) - 1  # of each byte
+        token_end = np.cumsum(self.length[ids])
+        first = np.cumsum([0, *map(len, pieces)])[:-1]
+        piece_end = np.cumsum([len(piece.encode()) for piece in pieces])
+        counts = np.diff(np.searchsorted(token_end, piece_end, "right"), prepend=0)
+        starts = character[token_end - self.length[ids]] - np.repeat(first, counts)
+        back = np.argsort(order)
+        taken = _spans(np.cumsum(counts)[back] - counts[back], counts[back])
+        return ids[taken], starts[taken], counts[back]
+
+    def encode(self, texts: list[str | None]) -> list[tuple[bytes, bytes]]:
         """Ids and character starts of each text, packed as little-endian 32-bit integers."""
-        if len(self.known) > MAX_REMEMBERED:
-            self.known.clear()
-        ids, starts = [], []
-        for first in range(0, len(texts), 500):
-            split = [PIECE_START.split(text or "") for text in texts[first:first + 500]]
-            self.learn({piece for pieces in split for piece in pieces})
-            for pieces in split:
-                found = [self.known[piece] for piece in pieces]
-                ids.append(b"".join([i for i, _ in found]))
-                within = np.frombuffer(b"".join([s for _, s in found]), "<u4")
-                before = np.cumsum([0, *map(len, pieces)])[:-1]
-                counts = [len(i) // 4 for i, _ in found]
-                starts.append((within + np.repeat(before, counts)).astype("<u4").tobytes())
-        return ids, starts
+        if len(self.codes) > REMEMBERED:
+            self.forget()
+        codes, known = self.codes, len(self.codes)
+        split = [PIECE_START.split(text or "") for text in texts]
+        which = np.array([codes.setdefault(piece, len(codes)) for pieces in split for piece in pieces])
+        self.learn(known)
+        ids, starts, counts, width = self.ids, self.starts, self.counts, self.width[which]
+        in_text = np.array([len(pieces) for pieces in split])
+        before = np.cumsum(width) - width
+        before -= np.repeat(before[np.cumsum(in_text) - in_text], in_text)
+        taken = _spans((np.cumsum(counts) - counts)[which], counts[which])
+        packed_ids = ids[taken].astype("<u4")
+        packed_starts = (starts[taken] + np.repeat(before, counts[which])).astype("<u4")
+        ends = np.cumsum(counts[which])[np.cumsum(in_text) - 1].tolist()
+        return [(packed_ids[begin:end].tobytes(), packed_starts[begin:end].tobytes())
+                for begin, end in zip([0, *ends], ends)]
+
+
+def _spans(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Indexes ``first[i] .. first[i] + counts[i] - 1`` for every i, one after another."""
+    return np.arange(counts.sum()) + np.repeat(first - (np.cumsum(counts) - counts), counts)
 
 
 @lru_cache(maxsize=2)
@@ -107,7 +151,7 @@ def _encoder(model: str) -> Encoder:
 def _token_bytes(model: str) -> list[bytes]:
     """Each id's bytes: the byte table reversed over the model's vocabulary."""
     byte_of = {char: b for b, char in enumerate(byte_characters())}
-    vocab = json.loads(model)["model"]["vocab"]
+    vocab = json.loads(model)["vocab"]
     table = [b""] * (max(vocab.values()) + 1)
     for token, i in vocab.items():
         table[i] = bytes(byte_of[char] for char in token)
@@ -122,15 +166,16 @@ def encode_text(df: DataFrame, ranks_path: str, text: str = "text") -> DataFrame
     the token's first byte lies, so tokens that split a character share it.
     NULL and empty texts have no tokens. Special tokens are ordinary text.
     """
-    model = tokenizer_json(ranks_path)
+    model = vocabulary(ranks_path)
 
     @F.arrow_udf("struct<ids: binary, starts: binary>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(model)
         for batch in batches:
-            ids, starts = encoder.encode(batch.to_pylist())
-            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(starts, pa.binary())],
-                                             ["ids", "starts"])
+            for texts in stretches(batch, STRETCH):
+                ids, starts = zip(*encoder.encode(texts))
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(starts, pa.binary())],
+                                                 ["ids", "starts"])
 
     encoded = df.withColumn("token_ids", encode.asNondeterministic()(F.col(text)))
     return encoded.withColumns({"token_starts": F.col("token_ids.starts"), "token_ids": F.col("token_ids.ids")})
@@ -143,14 +188,15 @@ def decode_tokens(df: DataFrame, ranks_path: str, ids: str = "token_ids") -> Dat
     character, ``decoded`` holds that character's remaining bytes;
     ``decoded_text`` turns such bytes into U+FFFD.
     """
-    model = tokenizer_json(ranks_path)
+    model = vocabulary(ranks_path)
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = _token_bytes(model)
         for batch in batches:
-            yield pa.array([b"".join([table[i] for i in np.frombuffer(packed or b"", "<u4").tolist()])
-                            for packed in batch.to_pylist()], pa.binary())
+            for step in steps(batch):
+                yield pa.array([b"".join([table[i] for i in np.frombuffer(packed or b"", "<u4").tolist()])
+                                for packed in step], pa.binary())
 
     return df.withColumn("decoded", decode(F.col(ids)))
 
