@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import bpe, hosts, language, secrets, simhash, tiling
+from sluice.llm import bpe, hosts, language, secrets, sharding, simhash, tiling
 from sluice.sources.tables import read_dataset
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -82,3 +82,14 @@ def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's host, path, the URL rule that fits, and whether to use the page."""
     judged = hosts.judge_pages(read_dataset(spark, f"{tables_dir}/pages.parquet"), PAGE_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in one of 16 shards of near equal bytes; equal texts stay together where they can."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+    docs = documents(spark, tables_dir).select(
+        "doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.xxhash64("text").alias("content"))
+    placed = sharding.shard_by_size(docs, 16, "size", "content")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
