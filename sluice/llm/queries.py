@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import bpe, hosts, language, secrets, sharding, simhash, tiling
+from sluice.llm import bpe, hosts, language, secrets, sharding, simhash, substrings, tiling
 from sluice.sources.tables import read_dataset
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -93,3 +93,11 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = sharding.shard_by_size(docs, 16, "size", "content")
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document after cutting passages of 35 words that stand elsewhere too: word counts and a digest."""
+    cut = substrings.remove_repeats(documents(spark, tables_dir).select("doc_id", "text"), window=35)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, gone: total + gone.end - gone.start)
+    return cut.select("doc_id", "n_words", removed.alias("n_removed"),
+                      F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
