@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import bpe, hosts, language, secrets, sharding, simhash, substrings, tiling
+from sluice.llm import bpe, hosts, language, likelihood, secrets, sharding, simhash, substrings, tiling
 from sluice.sources.tables import read_dataset
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -101,3 +101,12 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, gone: total + gone.end - gone.start)
     return cut.select("doc_id", "n_words", removed.alias("n_removed"),
                       F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability under the subword model and the word baseline; one in ten is held out."""
+    docs = documents(spark, tables_dir).select("doc_id", "text", "lang")
+    corpus = likelihood.count_words(docs.where(~language.held_out("doc_id", 10)), group="lang")
+    return likelihood.score(docs.drop("lang"), corpus, likelihood.fit(corpus, vocabulary_path())).select(
+        "doc_id", language.held_out("doc_id", 10).alias("held_out"), "n_tokens", "n_known",
+        F.lit(int(corpus.tokens.sum())).cast("long").alias("train_tokens"), "base_score", F.col("log10_probability").alias("score"))
