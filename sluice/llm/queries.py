@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import bpe, hosts, language, likelihood, secrets, sharding, simhash, substrings, tiling
+from sluice.llm import bpe, hosts, language, likelihood, neighbours, secrets, sharding, simhash, substrings, tiling
 from sluice.sources.tables import read_dataset
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -110,3 +110,9 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return likelihood.score(docs.drop("lang"), corpus, likelihood.fit(corpus, vocabulary_path())).select(
         "doc_id", language.held_out("doc_id", 10).alias("held_out"), "n_tokens", "n_known",
         F.lit(int(corpus.tokens.sum())).cast("long").alias("train_tokens"), "base_score", F.col("log10_probability").alias("score"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one, by cosine."""
+    found = neighbours.nearest(read_dataset(spark, f"{tables_dir}/embeddings.parquet"), F.col("id") % 50 == 0)
+    return found.withColumnRenamed("id", "vec_id")
