@@ -17,9 +17,13 @@ PAGE_RULES = {"org/": hosts.ALLOW, "example.org/es/": hosts.BLOCK, "example.org/
 MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
-def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The documents table. Texts are long, so the session's Arrow batches are kept to ROWS_PER_BATCH rows."""
+def bound_batches(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches small enough for rows that hold whole texts."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+
+
+def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bound_batches(spark)
     return read_dataset(spark, f"{tables_dir}/documents.parquet")
 
 
