@@ -48,6 +48,11 @@ def _twice(codes: np.ndarray) -> np.ndarray:
     return np.concatenate([codes[:2], codes[2:][codes[2:] != codes[:-2]]])
 
 
+def _among(codes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The codes that are known, where ``known`` is in ascending order."""
+    return codes[known[np.minimum(np.searchsorted(known, codes), len(known) - 1)] == codes] if len(known) else known
+
+
 def covered(starts: np.ndarray, window: int, count: int) -> np.ndarray:
     """Which of ``count`` words lie in a window that begins at one of ``starts``."""
     change = np.zeros(count + 1, np.int64)
@@ -92,7 +97,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", windo
         parts = [np.frombuffer(part, np.uint64) for part in rows["codes"].to_pylist()]
         every = np.sort(np.concatenate(parts))
         repeated = np.unique(every[1:][every[1:] == every[:-1]])
-        shared = [np.unique(part[np.isin(part, repeated)]) for part in parts]
+        shared = [np.unique(_among(part, repeated)) for part in parts]
         some = np.array([len(part) > 0 for part in shared])
         return pa.table({"_stretch": rows["_stretch"].filter(pa.array(some)),
                          "codes": pa.array([part.tobytes() for part in shared if len(part)], pa.binary())})
