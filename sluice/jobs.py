@@ -18,7 +18,7 @@ from sluice.operators import aggregate, approx, enrich, fixes, learned, outliers
 from sluice.operators.sampling import sampled_quality
 from sluice.plans import checks, etl, loads, monitor as mon
 from sluice.schemas import TABLE_SCHEMAS
-from sluice.session import new_run_dir
+from sluice.session import new_catalog_dir, new_run_dir
 from sluice.sources import generate, landed_csv, sinks, tables
 
 DEFAULT_AS_OF = _dt.datetime(2026, 6, 1, tzinfo=_dt.timezone.utc)
@@ -185,8 +185,9 @@ def run_daily_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The monitor's one-row report over the readings."""
-    return mon.monitor(_readings(spark, tables_dir), as_of=DEFAULT_AS_OF).report
+    """The monitor's one-row report over the readings, stored with their category distribution."""
+    return mon.store_monitor(mon.monitor(_readings(spark, tables_dir), as_of=DEFAULT_AS_OF),
+                             new_run_dir(spark, "monitor"))
 
 
 def run_sampled_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,8 +338,7 @@ def run_learned_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFra
 
 def run_learned_value_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every reading scored against its source's learned value baseline."""
-    return learned.value_anomaly(_readings(spark, tables_dir), tables.sources(spark, tables_dir),
-                                 train_until=_dt.datetime(2026, 5, 1, tzinfo=_dt.timezone.utc))
+    return learned.value_anomaly(_readings(spark, tables_dir), tables.sources(spark, tables_dir))
 
 
 def run_weekly_value_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -361,23 +361,23 @@ def run_transform_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_publish_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish enriched readings and their summary; returns the summary table."""
-    run = new_run_dir(spark, "publish")
     processed = enrich.enrich(_readings(spark, tables_dir), DEFAULT_AS_OF)
     published = etl.publish_readings(processed, etl.DEFAULT_PREFIX, DEFAULT_ENV,
-                                     f"{run}/catalog/{sinks.namespace_name(etl.DEFAULT_PREFIX, DEFAULT_ENV)}.db")
+                                     new_catalog_dir(spark, "publish"))
     return spark.table(sinks.quote(published.summary_table))
 
 
 def run_readings_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole ETL; fails on NULL values before the processed write."""
     return etl.readings_etl(spark, _readings(spark, tables_dir), new_run_dir(spark, "etl"),
-                            etl.DEFAULT_PREFIX, DEFAULT_ENV, DEFAULT_AS_OF)
+                            etl.DEFAULT_PREFIX, DEFAULT_ENV, DEFAULT_AS_OF, new_catalog_dir(spark, "etl"))
 
 
 def run_readings_etl_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole ETL with NULL-value rows quarantined; returns the summary."""
     return etl.readings_etl_with_quarantine(spark, _readings(spark, tables_dir), new_run_dir(spark, "etlq"),
-                                            etl.DEFAULT_PREFIX, DEFAULT_ENV, DEFAULT_AS_OF)
+                                            etl.DEFAULT_PREFIX, DEFAULT_ENV, DEFAULT_AS_OF,
+                                            new_catalog_dir(spark, "quarantine"))
 
 
 def run_load_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -390,20 +390,19 @@ def run_load_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_acceptance_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest count, band totals, NULLs and value range as pass/fail rows."""
     df = _readings(spark, tables_dir)
-    return checks.acceptance_checks(df, checks.banded(df), df.count())
+    return checks.acceptance_checks(df, checks.banded(df), F.col("staged"))
 
 
 def run_round_trip_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the readings as a table, read back, compare counts, drop what was created."""
-    run = new_run_dir(spark, "round-trip")
     return checks.check_round_trip(_readings(spark, tables_dir), "sluice_round_trip.readings",
-                                   namespace_location=f"{run}/catalog")
+                                   namespace_location=new_catalog_dir(spark, "round-trip"))
 
 
 def run_publish_external_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace an external table at a given path with the readings."""
     run = new_run_dir(spark, "external")
-    sinks.ensure_namespace(spark, "sluice_external", f"{run}/catalog")
+    sinks.ensure_namespace(spark, "sluice_external", new_catalog_dir(spark, "external"))
     return sinks.publish_external_table(_readings(spark, tables_dir), "sluice_external.readings",
                                         f"{run}/readings_external")
 
@@ -413,7 +412,7 @@ RAW_NAMESPACE = "raw"
 
 def register_raw_tables(spark: SparkSession, tables_dir: str, namespace: str = RAW_NAMESPACE) -> list[str]:
     """Register the raw tables as external catalog tables over their files (no data is copied)."""
-    sinks.ensure_namespace(spark, namespace, f"{new_run_dir(spark, 'raw-catalog')}/{namespace}.db")
+    sinks.ensure_namespace(spark, namespace, new_catalog_dir(spark, namespace))
     for name in tables.RAW_TABLES:
         sinks.register_external_table(spark, f"{namespace}.{name}", tables.table_path(tables_dir, name),
                                       TABLE_SCHEMAS[name])
@@ -473,8 +472,9 @@ def run_incremental_batch_load(spark: SparkSession, tables_dir: str) -> DataFram
     """Stage batches over several runs with growing cut-offs, including a repeated one."""
     root = f"{new_run_dir(spark, 'incremental')}/load"
     df, batches = _readings(spark, tables_dir), tables.batches(spark, tables_dir)
-    span = batches.agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first()
-    lo, hi = span["lo"], span["hi"]
+    # As microseconds since 1970, which no time zone of the session or the process changes.
+    lo, hi = (_dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=micros) for micros in
+              batches.agg(F.min(F.unix_micros("landed_at")), F.max(F.unix_micros("landed_at"))).first())
     middle = lo + (hi - lo) / 2
     loads.load_increment(df, batches, root, middle, as_of=DEFAULT_AS_OF)
     loads.load_increment(df, batches, root, middle, as_of=DEFAULT_AS_OF)

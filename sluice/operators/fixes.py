@@ -61,12 +61,11 @@ CURRENT_SCHEMA = "id bigint, timestamp timestamp, value double, category string,
 
 # Rows per id bucket of the current-readings table when the bucket count is derived from its size.
 ROWS_PER_BUCKET = 4_000_000
-MAX_BUCKETS = 65_536
 
 
 def buckets_for(rows: int) -> int:
     """Bucket count for a current-readings table of about ``rows`` rows."""
-    return min(MAX_BUCKETS, max(1, -(-rows // ROWS_PER_BUCKET)))
+    return max(1, -(-rows // ROWS_PER_BUCKET))
 
 
 def initialize_current(current: DataFrame, root: str, buckets: int | None = None) -> None:

@@ -83,7 +83,7 @@ def _round_stats(frame: DataFrame, keys: list[str]) -> DataFrame:
         F.coalesce(F.var_samp("v") * (F.count(F.lit(1)) - 1), F.lit(0.0)).alias("m2"))
 
 
-def _clip_by_scanning(base: DataFrame, first: DataFrame, keys: list[str], k: float, max_rounds: int,
+def _clip_by_scanning(base: DataFrame, first: DataFrame, keys: list[str], k: float,
                       small: bool) -> DataFrame:
     """Sigma clipping with one pruned scan of ``base`` per round (the general path)."""
     kk = F.lit(float(k))
@@ -96,10 +96,7 @@ def _clip_by_scanning(base: DataFrame, first: DataFrame, keys: list[str], k: flo
         (F.col("mean") + kk * _std(F.col("n"), F.col("m2"))).alias("threshold"),
         F.col("n").alias("n_start"), F.lit(None).cast("double").alias("cutoff"),
         F.lit(1).alias("rounds"), F.lit(False).alias("done")))
-    for _ in range(max_rounds):
-        active = state.filter(~F.col("done"))
-        if active.isEmpty():
-            break
+    while not (active := state.filter(~F.col("done"))).isEmpty():
         cut = active.select(*keys, F.least(F.col("cutoff"), F.col("threshold")).alias("next_cut"))
         kept = join_on_nullable_key(base, F.broadcast(cut) if small else cut, keys).filter(
             F.col("next_cut").isNull() | (F.col("v") <= F.col("next_cut")))
@@ -122,7 +119,7 @@ def _clip_by_scanning(base: DataFrame, first: DataFrame, keys: list[str], k: flo
     return state
 
 
-def _clip_on_tail(base: DataFrame, first: DataFrame, keys: list[str], k: float, max_rounds: int, small: bool,
+def _clip_on_tail(base: DataFrame, first: DataFrame, keys: list[str], k: float, small: bool,
                   tail_sigmas: float) -> tuple[DataFrame, DataFrame]:
     """Sigma clipping from two scans: first-round statistics, then body statistics plus the tail.
 
@@ -152,10 +149,7 @@ def _clip_on_tail(base: DataFrame, first: DataFrame, keys: list[str], k: float,
         F.col("n").alias("n_start"), F.lit(None).cast("double").alias("cutoff"),
         F.lit(1).alias("rounds"), F.lit(False).alias("done"), F.lit(False).alias("rescan"),
         "low_cut", F.coalesce("nb", F.lit(0)).alias("nb"), "mb", F.coalesce("m2b", F.lit(0.0)).alias("m2b")))
-    for _ in range(max_rounds):
-        active = state.filter(~F.col("done"))
-        if active.isEmpty():
-            break
+    while not (active := state.filter(~F.col("done"))).isEmpty():
         cut = active.select(*keys, F.least(F.col("cutoff"), F.col("threshold")).alias("next_cut"), "low_cut")
         kept_tail = join_on_nullable_key(tail, bc(cut), keys).filter(
             F.col("next_cut").isNull() | (F.col("tv") <= F.col("next_cut")))
@@ -192,14 +186,15 @@ def _clip_on_tail(base: DataFrame, first: DataFrame, keys: list[str], k: float,
 
 
 def sigma_clip(df: DataFrame, col: str = "value", k: float = 3.0, group_by: Sequence[str] = (),
-               max_rounds: int = 1000, tail_sigmas: float | None = 2.0) -> DataFrame:
+               tail_sigmas: float | None = 2.0) -> DataFrame:
     """Iterative upper sigma clipping, per group or over the whole column.
 
     Each round computes mean and sample deviation of the kept values and drops
     those strictly above mean + k x deviation; a group stops after the first
     round that removes nothing (a single value has no deviation, so it stops at
     once). Only the upper tail is ever cut, so a group's kept set is always
-    "values <= c" for the smallest threshold so far.
+    "values <= c" for the smallest threshold so far. Every round removes a value
+    from each group still running, so rounds end by themselves.
 
     With ``tail_sigmas`` (not above ``k``) the input is scanned twice whatever
     the number of rounds: the later rounds run on the group's tail above
@@ -218,16 +213,16 @@ def sigma_clip(df: DataFrame, col: str = "value", k: float = 3.0, group_by: Sequ
     # The per-group state never has more rows than groups: size it once.
     small = first.count() <= DEFAULT_BROADCAST_ROWS
     if tail_sigmas is None or tail_sigmas > k:
-        state = _clip_by_scanning(base, first, keys, k, max_rounds, small)
+        state = _clip_by_scanning(base, first, keys, k, small)
     else:
-        state, rescan = _clip_on_tail(base, first, keys, k, max_rounds, small, tail_sigmas)
+        state, rescan = _clip_on_tail(base, first, keys, k, small, tail_sigmas)
         if not rescan.isEmpty():
             pick = F.broadcast(rescan) if small else rescan
             again = join_on_nullable_key(base, pick, keys, "left_semi")
             again_first = join_on_nullable_key(first, pick, keys, "left_semi")
             cols = [*keys, "n", "mean", "m2", "threshold", "n_start", "rounds"]
             state = state.select(*cols).unionByName(
-                _clip_by_scanning(again, again_first, keys, k, max_rounds, small).select(*cols))
+                _clip_by_scanning(again, again_first, keys, k, small).select(*cols))
     out = _finish(state, group_by)
     if not group_by:
         # No value at all: report zero rounds over an empty set.

@@ -7,8 +7,10 @@ cleanup, and cleanup only drops what the same check created.
 from __future__ import annotations
 
 import logging
+import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.columns import any_null, band
@@ -22,24 +24,25 @@ def check_round_trip(df: DataFrame, name: str, path: str | None = None,
                      namespace_location: str | None = None) -> DataFrame:
     """Write ``df`` as a table (external when ``path`` is given), read it back, compare counts.
 
-    Returns ``(expected, actual, passed)``. Afterwards the table is dropped, and
-    its namespace too when this check created it; anything that existed before
-    is left alone.
+    Returns ``(expected, actual, passed)``. The table gets a name, and its files a
+    folder under ``path``, that nothing else uses, so anything that exists stays as
+    it is. Afterwards the table and its files are removed, and the namespace too if
+    this check created it, even if a step failed.
     """
     spark = df.sparkSession
     namespace, _, _table = name.rpartition(".")
+    mark = uuid.uuid4().hex[:12]
+    own, folder = f"{name}_{mark}", path and f"{path.rstrip('/')}/{mark}"
     created_ns = ensure_namespace(spark, namespace, namespace_location) if namespace else False
-    existed = spark.catalog.tableExists(name)
-    expected = df.count()
-    writer = df.write.mode("overwrite").format("parquet")
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(quote(name))
     try:
-        actual = spark.table(quote(name)).count()
+        expected = df.count()
+        writer = df.write.format("parquet")
+        (writer.option("path", folder) if folder else writer).saveAsTable(quote(own))
+        actual = spark.table(quote(own)).count()
     finally:
-        if not existed:
-            spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
+        spark.sql(f"DROP TABLE IF EXISTS {quote(own)}")
+        if folder:
+            _remove_own_folder(spark, folder)
         if created_ns:
             spark.sql(f"DROP DATABASE IF EXISTS {quote(namespace)}")
     log.info("round trip of %s: expected %d, read back %d", name, expected, actual)
@@ -47,31 +50,34 @@ def check_round_trip(df: DataFrame, name: str, path: str | None = None,
                                  "expected bigint, actual bigint, passed boolean")
 
 
-def acceptance_checks(staged: DataFrame, processed: DataFrame, expected: int,
+def _remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run made, in whatever file system it lies."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def acceptance_checks(staged: DataFrame, processed: DataFrame, expected: int | Column,
                       lo: float = 0.0, hi: float = 100.0) -> DataFrame:
     """Four pass/fail rows: ingest_count, band_totals, not_null, value_range.
 
     ``observed`` holds the staged count, the band total, the rows with a NULL
-    value or band, and the maximum value (NaN if one exists, NULL if none).
+    value or band, and the maximum value (NaN if one exists, NULL if none). Each
+    table is read once.
     """
-    exp = F.lit(int(expected))
-    ingest = staged.agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit("ingest_count").alias("check_name"), (F.col("n") == exp).alias("passed"),
-        F.col("n").cast("double").alias("observed"))
-    bands = processed.groupBy("value_category").agg(F.count(F.lit(1)).alias("n")).agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("n")).select(
-        F.lit("band_totals").alias("check_name"), (F.col("n") == exp).alias("passed"),
-        F.col("n").cast("double").alias("observed"))
-    nulls = processed.agg(F.count_if(any_null(["value", "value_category"])).alias("n")).select(
-        F.lit("not_null").alias("check_name"), (F.col("n") == 0).alias("passed"),
-        F.col("n").cast("double").alias("observed"))
+    exp = expected if isinstance(expected, Column) else F.lit(int(expected))
+    found = staged.agg(F.count("*").alias("staged")).crossJoin(processed.agg(
+        F.count("*").alias("banded"), F.count_if(any_null(["value", "value_category"])).alias("nulls"),
+        F.min("value").alias("mn"), F.max("value").alias("mx")))  # one row each
     mn, mx = F.col("mn"), F.col("mx")
     in_range = (mn.isNotNull() & mx.isNotNull() & ~F.isnan(mn) & ~F.isnan(mx)
                 & (mn >= F.lit(float(lo))) & (mx <= F.lit(float(hi))))
-    ranged = processed.agg(F.min("value").alias("mn"), F.max("value").alias("mx")).select(
-        F.lit("value_range").alias("check_name"), F.coalesce(in_range, F.lit(False)).alias("passed"),
-        F.col("mx").alias("observed"))
-    return ingest.unionByName(bands).unionByName(nulls).unionByName(ranged)
+    checks = [("ingest_count", F.col("staged") == exp, F.col("staged")),
+              ("band_totals", F.col("banded") == exp, F.col("banded")),
+              ("not_null", F.col("nulls") == 0, F.col("nulls")),
+              ("value_range", F.coalesce(in_range, F.lit(False)), mx)]
+    return found.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("check_name"), passed.alias("passed"), observed.cast("double").alias("observed"))
+        for name, passed, observed in checks])))
 
 
 def banded(readings: DataFrame) -> DataFrame:
@@ -85,7 +91,5 @@ def load_manifest(spark: SparkSession, namespace: str, tables: list[str], as_of)
     parts = [spark.table(quote(f"{namespace}.{t}")).agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(namespace).alias("namespace"), F.lit(t).alias("table_name"), "row_count",
         F.lit(day).cast("date").alias("processing_date")) for t in tables]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    empty = spark.createDataFrame([], "namespace string, table_name string, row_count bigint, processing_date date")
+    return reduce(DataFrame.unionByName, parts, empty)

@@ -16,7 +16,6 @@ import datetime as _dt
 import uuid
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +25,7 @@ from sluice.operators.common import DEFAULT_BROADCAST_ROWS
 from sluice.operators.enrich import run_timestamp
 from sluice.schemas import READINGS
 from sluice.session import as_utc, materialize
+from sluice.sources.tables import read_if_present
 
 READING_COLS = [f.name for f in READINGS.fields]
 LEDGER_SCHEMA = "batch_id bigint, run_id string, loaded_at timestamp"
@@ -34,10 +34,8 @@ STAGED_SCHEMA = T.StructType(READINGS.fields + [T.StructField("run_id", T.String
 
 def ledger(spark: SparkSession, root: str) -> DataFrame:
     """Committed batches: ``(batch_id, run_id, loaded_at)``; empty before the first run."""
-    try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(f"{root}/ledger")
-    except AnalysisException:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
+    committed = read_if_present(spark, f"{root}/ledger", LEDGER_SCHEMA)
+    return spark.createDataFrame([], LEDGER_SCHEMA) if committed is None else committed
 
 
 def load_increment(readings: DataFrame, batches: DataFrame, root: str, cutoff,
@@ -55,12 +53,13 @@ def load_increment(readings: DataFrame, batches: DataFrame, root: str, cutoff,
     if max_batches is not None:
         pending = pending.orderBy("landed_at", "batch_id").limit(max_batches)
     pending = materialize(pending)
-    n = pending.count()
+    n, first, last = pending.agg(F.count("*"), F.min("batch_id"), F.max("batch_id")).first()
     if n == 0:
         return 0
     run_id = uuid.uuid4().hex
     ids = pending.select("batch_id")
-    rows = readings.join(F.broadcast(ids) if n <= DEFAULT_BROADCAST_ROWS else ids, "batch_id", "left_semi")
+    # The range reaches the scan, so files and row groups of batches loaded long ago are not read.
+    rows = readings.filter(F.col("batch_id").between(first, last)).join(F.broadcast(ids) if n <= DEFAULT_BROADCAST_ROWS else ids, "batch_id", "left_semi")
     rows.select(*READING_COLS).write.mode("overwrite").parquet(f"{root}/staged/run_id={run_id}")
     pending.select("batch_id", F.lit(run_id).alias("run_id"), run_timestamp(as_of).alias("loaded_at")) \
         .coalesce(1).write.mode("append").parquet(f"{root}/ledger")
@@ -68,12 +67,15 @@ def load_increment(readings: DataFrame, batches: DataFrame, root: str, cutoff,
 
 
 def staged_readings(spark: SparkSession, root: str) -> DataFrame:
-    """The staged table: rows of committed (batch, run) pairs only, in the raw schema."""
-    try:
-        staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{root}/staged")
-    except AnalysisException:
+    """The staged table: rows of committed batches only, in the raw schema.
+
+    If overlapping runs committed the same batch, the first of them counts.
+    """
+    staged = read_if_present(spark, f"{root}/staged", STAGED_SCHEMA)
+    if staged is None:
         return spark.createDataFrame([], READINGS)
-    keys = ledger(spark, root).select("batch_id", "run_id")
+    keys = ledger(spark, root).groupBy("batch_id").agg(F.min(F.struct("loaded_at", "run_id")).alias("first")) \
+        .select("batch_id", "first.run_id")
     return staged.join(keys, ["batch_id", "run_id"], "left_semi").select(*READING_COLS)
 
 
@@ -108,9 +110,8 @@ DAILY_SCHEMA = T.StructType(READINGS.fields + [
 def publish_days(readings: DataFrame, table_root: str, days: Iterable[_dt.date | None]) -> int:
     """Enrich the readings of the given UTC days and replace exactly those day partitions.
 
-    Rows are range-partitioned on (reading_date, id) before the write, so each
-    task writes a contiguous run of days (few, large files per day) and a day
-    holding much of the data is split across several tasks. A requested day
+    Rows are rebalanced by day before the write, so a day gets few, large files
+    and one that holds much of the data is split across several tasks. A requested day
     that no longer has rows is emptied. Returns the number of rows written.
     """
     days = list(days)
@@ -119,7 +120,7 @@ def publish_days(readings: DataFrame, table_root: str, days: Iterable[_dt.date |
         round_half_up("value").alias("value_rounded"),
         band("value").alias("value_category"),
         is_weekend_utc("timestamp").alias("is_weekend"),
-        utc_date("timestamp").alias("reading_date")).repartitionByRange("reading_date", "id")
+        utc_date("timestamp").alias("reading_date")).hint("rebalance", "reading_date")
     # The days written are observed on the write itself: at most one entry per calendar day.
     obs = Observation(f"days_{uuid.uuid4().hex[:8]}")
     rows.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set("reading_date").alias("days"),

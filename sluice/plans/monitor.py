@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +82,15 @@ def monitor(df: DataFrame, value_col: str = "value", category_col: str = "catego
     return MonitorResult(report, distribution)
 
 
+def store_monitor(result: MonitorResult, root: str) -> DataFrame:
+    """Store a run's report and, beside it, its category distribution; return the report as read back."""
+    spark = result.report.sparkSession
+    result.report.write.parquet(f"{root}/report")
+    if result.distribution is not None:
+        result.distribution.write.parquet(f"{root}/category_distribution")
+    return spark.read.schema(result.report.schema).parquet(f"{root}/report")
+
+
 def quality_report(df: DataFrame, as_of=None, threshold: float = DEFAULT_ALERT_THRESHOLD) -> DataFrame:
     """The report as stored by a run: time, counts, NULL counts per column and the score.
 
@@ -125,19 +135,20 @@ def record_quality_report(df: DataFrame, history_root: str, as_of,
     return read_current(spark, history_root)
 
 
+TABLE_QUALITY_SCHEMA = ("table_name string, column_count int, total_records bigint, distinct_records bigint, "
+                        "duplicate_count bigint, null_cells bigint, quality_score double, alert boolean")
+
+
 def monitor_tables(spark: SparkSession, namespace: str, tables: list[str] | None = None,
                    threshold: float = DEFAULT_ALERT_THRESHOLD) -> DataFrame:
     """One quality row per table of a namespace (column_count, counts, NULL cells, score, alert)."""
     if tables is None:
         tables = [t.name for t in spark.catalog.listTables(namespace)
                   if not t.isTemporary and (t.tableType or "").upper() != "VIEW"]
-    parts = []
+    parts = [spark.createDataFrame([], TABLE_QUALITY_SCHEMA)]
     for name in tables:
         table = spark.table(quote(f"{namespace}.{name}"))
         parts.append(quality_stats(table, threshold=threshold).select(
             F.lit(name).alias("table_name"), F.lit(len(table.columns)).alias("column_count"),
             "total_records", "distinct_records", "duplicate_count", "null_cells", "quality_score", "alert"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, parts)

@@ -8,6 +8,7 @@ Parquet reader.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.schemas import TABLE_SCHEMAS
@@ -28,6 +29,16 @@ def read_dataset(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """Scan a Parquet dataset, or None if nothing was ever written at its path; other errors are raised."""
+    try:
+        return read_dataset(spark, path, schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan one raw table with its declared schema."""
     return read_dataset(spark, table_path(tables_dir, name), TABLE_SCHEMAS.get(name))

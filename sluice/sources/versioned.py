@@ -9,27 +9,21 @@ writing the next one (Spark refuses to overwrite a path a query reads).
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-POINTER = "_versions"
-
+from sluice.sources.tables import read_if_present
 
-def _pointer_rows(spark: SparkSession, root: str):
-    try:
-        return spark.read.schema("version long, path string").parquet(f"{root}/{POINTER}") \
-            .agg(F.max_by("path", "version").alias("path"), F.max("version").alias("version")).collect()
-    except AnalysisException:
-        return []
+POINTER = "_versions"
 
 
 def current_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     """``(version, path)`` of the committed version, or None before the first commit."""
-    rows = _pointer_rows(spark, root)
-    if not rows or rows[0]["version"] is None:
+    pointers = read_if_present(spark, f"{root}/{POINTER}", "version long, path string")
+    if pointers is None:
         return None
-    return int(rows[0]["version"]), rows[0]["path"]
+    latest = pointers.agg(F.max("version"), F.max_by("path", "version")).first()
+    return None if latest[0] is None else (int(latest[0]), latest[1])
 
 
 def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | None:

@@ -1,6 +1,6 @@
 """Named streaming jobs over a tables folder, each ``(spark, tables_dir) -> DataFrame``.
 
-The raw table file in ``tables_dir`` is the landing folder's content; each
+The files of a raw table in ``tables_dir`` are what has landed; each
 job streams it to completion (available-now trigger), with its checkpoint
 and outputs in a fresh run folder under the shared checkpoint folder, and
 returns the output table as read back.
@@ -23,7 +23,8 @@ from sluice.streaming import queries as q
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
-    return q.read_stream(spark, tables_dir, schema, file_glob=f"{name}.parquet", max_files_per_trigger=1)
+    """A table as a stream, whether it is one file or a folder of files: a pattern takes either."""
+    return q.read_stream(spark, f"{tables_dir.rstrip('/')}/{name}.parque[t]", schema)
 
 
 def run_stream_enrich_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,8 +97,7 @@ def run_stream_watermarked_windows(spark: SparkSession, tables_dir: str) -> Data
     run = new_run_dir(spark, "stream-windows")
     q.run_available(q.start_watermarked_windows(_stream(spark, tables_dir, "readings", READINGS),
                                                 f"{run}/windows", f"{run}/checkpoint"))
-    return spark.read.schema("source_id bigint, window_start timestamp, window_end timestamp, rows bigint") \
-        .parquet(f"{run}/windows")
+    return q.read_windows(spark, f"{run}/windows")
 
 
 # --- reference SQL ----------------------------------------------------------------------------

@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluice.functions.columns import band, utc_date, utc_hour
+from sluice.functions.columns import utc_date, utc_hour
+from sluice.operators.aggregate import summary_by_category_band
 from sluice.operators.enrich import enrich
 from sluice.operators.fixes import FIX_OPS, merge_winners, normalized_op
 from sluice.operators.readings import CONTENT_COLS, READING_COLS
 from sluice.schemas import ENRICHED
 from sluice.sources.landed_csv import PARSED_COLS, QUARANTINE_COLS, classify_lines
 from sluice.sources.bucketed import read_partitioned, update_partitions
+from sluice.sources.tables import read_if_present
 from sluice.sources.versioned import commit_version
 
 EPOCH = "epoch"
@@ -66,12 +68,8 @@ def read_hourly_counts(spark: SparkSession, table_root: str) -> DataFrame:
 
 def read_epochs(spark: SparkSession, root: str, columns: list[str], schema) -> DataFrame:
     """All micro-batch outputs written under ``root`` as one table."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        return spark.read.parquet(root).select(*columns)
-    except AnalysisException:
-        return spark.createDataFrame([], schema).select(*columns)
+    written = read_if_present(spark, root, schema)
+    return (spark.createDataFrame([], schema) if written is None else written).select(*columns)
 
 
 # --- enrichment with quarantine -------------------------------------------------------------
@@ -81,11 +79,9 @@ def start_enrich(stream: DataFrame, processed_root: str, quarantine_root: str, c
     """Append enriched non-NULL rows to the processed table and NULL-value rows to quarantine."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
         batch.filter(F.col("value").isNull()).write.mode("overwrite").parquet(_epoch_path(quarantine_root, epoch_id))
         enrich(batch.filter(F.col("value").isNotNull()), as_of).write.mode("overwrite") \
             .parquet(_epoch_path(processed_root, epoch_id))
-        batch.unpersist()
 
     return start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), every)
 
@@ -95,12 +91,10 @@ def start_enrich(stream: DataFrame, processed_root: str, quarantine_root: str, c
 def start_category_summary(stream: DataFrame, summary_root: str, checkpoint: str,
                            every: str | None = None) -> StreamingQuery:
     """Keep the category-by-band summary up to date; each micro-batch commits the new summary."""
-    summary = stream.withColumn("value_category", band("value")).groupBy("category", "value_category").agg(
-        F.count(F.lit(1)).alias("record_count"), F.avg("value").alias("avg_value"),
-        F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+    summary = summary_by_category_band(stream)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        commit_version(batch.coalesce(1), summary_root)
+        commit_version(batch.repartition(1), summary_root)
 
     writer = summary.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     return start(writer, every)
@@ -182,10 +176,9 @@ def start_late_rows(stream: DataFrame, batches: DataFrame, late_root: str, main_
     late = F.coalesce(F.col("lag_hours") > F.lit(float(lag_hours)), F.lit(False))
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        tagged = batch.join(dim, "batch_id", "left").withColumn("lag_hours", lag).persist()
+        tagged = batch.join(dim, "batch_id", "left").withColumn("lag_hours", lag)
         tagged.filter(late).select(*LATE_COLS).write.mode("overwrite").parquet(_epoch_path(late_root, epoch_id))
         tagged.filter(~late).select(*READING_COLS).write.mode("overwrite").parquet(_epoch_path(main_root, epoch_id))
-        tagged.unpersist()
 
     return start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), every)
 
@@ -233,21 +226,33 @@ def start_apply_fixes(stream: DataFrame, table_root: str, checkpoint: str,
 
 # --- watermarked windows --------------------------------------------------------------------------
 
-def start_watermarked_windows(stream: DataFrame, output_dir: str, checkpoint: str,
+WINDOW_SCHEMA = "source_id bigint, window_start timestamp, window_end timestamp, rows bigint"
+
+
+def start_watermarked_windows(stream: DataFrame, table_root: str, checkpoint: str,
                               delay: str = "2 hours", width: str = "1 hour",
                               every: str | None = None) -> StreamingQuery:
     """Per-source counts in event-time windows; rows later than the watermark are dropped.
 
-    Windows are emitted once the watermark passes their end (append mode), so
-    the state stays bounded by the allowed delay.
+    The table holds open windows too, with their count so far, so a stream that
+    ends loses none. State is kept only until the watermark passes a window's end.
     """
     counts = stream.filter(F.col("timestamp").isNotNull()).withWatermark("timestamp", delay) \
         .groupBy(F.window("timestamp", width), "source_id").agg(F.count(F.lit(1)).alias("rows")) \
         .select("source_id", F.col("window.start").alias("window_start"),
                 F.col("window.end").alias("window_end"), "rows")
-    writer = counts.writeStream.format("parquet").option("path", output_dir) \
-        .option("checkpointLocation", checkpoint).outputMode("append")
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        update_partitions(batch, table_root, WINDOW_SCHEMA, "day", "date", lambda frame: utc_date(frame["window_start"]),
+                          lambda current, updates: merge_by_key(current, updates, ["source_id", "window_start"]))
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return start(writer, every)
 
 
+def read_windows(spark: SparkSession, table_root: str) -> DataFrame:
+    """The table kept by ``start_watermarked_windows``."""
+    return read_partitioned(spark, table_root, WINDOW_SCHEMA, "day", "date")
+
+
 ENRICHED_COLS = [f.name for f in ENRICHED.fields]

@@ -147,9 +147,9 @@ def test_watermark_drops_rows_behind_it(spark):
     for name, rows in (("b1", early), ("b2", later), ("b3", too_late)):
         _land(spark, landing, name, rows)
         q.run_available(q.start_watermarked_windows(_stream(spark, landing), out, ck))
-    windows = {(r.window_start.hour, r.rows) for r in spark.read.parquet(out).collect()}
+    windows = {(r.window_start.hour, r.rows) for r in q.read_windows(spark, out).collect()}
     # The 10:00 window closed when the watermark passed 13:00; the row at 10:30 arrived after that.
-    assert (10, 2) in windows and (10, 3) not in windows
+    assert windows == {(10, 2), (15, 1), (20, 1)}
 
 
 def test_continuing_stream_picks_up_new_files(spark):
