@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.columns import band, cyclic_label, is_weekend_utc, round_half_up, utc_date
-from sluice.operators import aggregate, approx, enrich, fixes, learned, outliers, quality, readings as rd
+from sluice.operators import aggregate, approx, enrich, fixes, learned, outliers, quality, readings as rd, references, settings
 from sluice.operators.sampling import sampled_quality
 from sluice.plans import checks, etl, loads, monitor as mon
 from sluice.schemas import TABLE_SCHEMAS
@@ -191,8 +191,8 @@ def run_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_sampled_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality score estimated from a 10% whole-row hash sample of the readings."""
-    return sampled_quality(_readings(spark, tables_dir), fraction=0.1, seed=0)
+    """Quality score estimated from a tenth of the readings' batches."""
+    return sampled_quality(_readings(spark, tables_dir), tables.batches(spark, tables_dir), fraction=0.1, seed=0)
 
 
 # --- outliers -------------------------------------------------------------------------------
@@ -299,6 +299,30 @@ def run_out_of_order_landings(spark: SparkSession, tables_dir: str) -> DataFrame
     return rd.out_of_order_landings(tables.batches(spark, tables_dir))
 
 
+def run_source_unit_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and unit: readings taken under another unit or range than the source has now."""
+    return settings.unit_consistency(_readings(spark, tables_dir), tables.sources(spark, tables_dir),
+                                     tables.source_settings(spark, tables_dir))
+
+
+def run_site_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily figures per site, in the unit the values were measured in."""
+    return settings.site_days(_readings(spark, tables_dir), tables.batches(spark, tables_dir),
+                              tables.sources(spark, tables_dir), tables.source_settings(spark, tables_dir))
+
+
+REFERENCES = [("readings", "batch_id", "batches"), ("landing_lines", "batch_id", "batches"),
+              ("readings", "source_id", "sources"), ("batches", "source_id", "sources"),
+              ("reading_fixes", "source_id", "sources"), ("source_settings", "source_id", "sources"),
+              ("reading_fixes", "id", "readings")]
+
+
+def run_referential_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys between the raw tables that the table referred to lacks."""
+    return references.referential_integrity({name: tables.read_raw(spark, tables_dir, name) for name in TABLE_SCHEMAS},
+                                            REFERENCES)
+
+
 def run_apply_reading_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current readings with corrections merged into the id-bucketed current-readings table."""
     root = f"{new_run_dir(spark, 'fixes')}/current_readings"
@@ -449,10 +473,8 @@ def run_quality_report_history(spark: SparkSession, tables_dir: str) -> DataFram
 
 def run_ingest_landed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed readings from landed CSV lines (rejected lines go to quarantine)."""
-    run = new_run_dir(spark, "csv")
-    result = landed_csv.ingest_landed_csv(tables.landing_lines(spark, tables_dir), f"{run}/staged",
-                                          f"{run}/quarantine")
-    return result.parsed
+    return landed_csv.ingest_landed_csv(tables.landing_lines(spark, tables_dir),
+                                        f"{new_run_dir(spark, 'csv')}/lines").parsed
 
 
 def run_daily_partitioned_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -916,6 +938,41 @@ FROM o GROUP BY source_id
 """
 
 
+_SETTING = """
+s AS (SELECT source_id, valid_from, max(setting_id) AS setting_id FROM source_settings GROUP BY ALL),
+p AS (SELECT s.*, trim(t.unit, ' ') AS unit, t.lo, t.hi FROM s JOIN (SELECT DISTINCT * FROM source_settings) t USING (setting_id))
+"""
+
+SOURCE_UNIT_CONSISTENCY_SQL = f"""
+WITH {_SETTING},
+j AS (
+  SELECT r.source_id, p.setting_id IS NOT NULL AS has_setting, p.unit,
+         p.setting_id IS NOT NULL AND p.unit IS DISTINCT FROM trim(c.unit, ' ') AS u,
+         p.setting_id IS NOT NULL AND (p.lo IS DISTINCT FROM c.lo OR p.hi IS DISTINCT FROM c.hi) AS e
+  FROM readings r ASOF LEFT JOIN p ON r.source_id = p.source_id AND r."timestamp" >= p.valid_from
+  LEFT JOIN sources c ON r.source_id = c.source_id)
+SELECT source_id, has_setting, unit, count(*) AS reading_count, count(*) FILTER (WHERE u) AS unit_differs,
+       count(*) FILTER (WHERE e) AS range_differs, count(*) FILTER (WHERE u OR e) AS disagreeing
+FROM j GROUP BY ALL
+"""
+
+SITE_DAILY_REPORT_SQL = f"""
+WITH {_SETTING},
+c AS ({LATEST_READING_PER_ID_SQL})
+SELECT lower(trim(o.site, ' ')) AS site, p.unit, CAST(timezone('UTC', c."timestamp") AS DATE) AS reading_date,
+       count(*) AS record_count, avg(c.value) AS avg_value, min(c.value) AS min_value, max(c.value) AS max_value
+FROM c ASOF LEFT JOIN p ON c.source_id = p.source_id AND c."timestamp" >= p.valid_from
+LEFT JOIN sources o ON c.source_id = o.source_id GROUP BY ALL
+"""
+
+REFERENTIAL_INTEGRITY_SQL = " UNION ALL ".join(f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, '{parent}' AS parent_table, count(*) AS row_count,
+       count(*) FILTER (WHERE k IS NULL) AS orphan_rows, count(DISTINCT c.{column}) FILTER (WHERE k IS NULL) AS orphan_keys,
+       count(*) FILTER (WHERE k IS NULL) = 0 AS passed
+FROM {table} c LEFT JOIN (SELECT DISTINCT {column} AS k FROM {parent}) ON c.{column} = k
+""" for table, column, parent in REFERENCES)
+
+
 def reference_sql() -> dict[str, str]:
     """Job name to reference SQL, for every job whose result SQL can state exactly."""
     return {
@@ -981,4 +1038,7 @@ def reference_sql() -> dict[str, str]:
         "weekly_value_drift": WEEKLY_VALUE_DRIFT_SQL,
         "reading_gaps": READING_GAPS_SQL,
         "out_of_order_landings": OUT_OF_ORDER_LANDINGS_SQL,
+        "source_unit_consistency": SOURCE_UNIT_CONSISTENCY_SQL,
+        "site_daily_report": SITE_DAILY_REPORT_SQL,
+        "referential_integrity": REFERENTIAL_INTEGRITY_SQL,
     }

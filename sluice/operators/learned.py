@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sluice.functions.columns import utc_date, utc_week_start
 from sluice.operators.common import broadcast_if_small
 from sluice.operators.outliers import valid_value
-from sluice.session import as_utc
+from sluice.session import as_utc, checkpoint_root, materialize
 
 # Scale factor turning a median absolute deviation into a normal-equivalent deviation.
 MAD_TO_SIGMA = 1.4826
@@ -31,6 +31,8 @@ def daily_volume(readings: DataFrame) -> DataFrame:
     """
     daily = readings.filter(F.col("timestamp").isNotNull()).groupBy(
         "source_id", utc_date("timestamp").alias("reading_date")).agg(F.count(F.lit(1)).alias("rows"))
+    checkpoint_root(readings.sparkSession)
+    daily = materialize(daily)  # used three times below, and small: a row per source and day
     last_day = daily.agg(F.max("reading_date")).scalar()
     spans = daily.groupBy("source_id").agg(F.min("reading_date").alias("d0")).withColumn("d1", last_day)
     calendar = spans.select("source_id", F.explode(F.sequence("d0", "d1")).alias("reading_date"))

@@ -248,7 +248,7 @@ def reading_gaps(readings: DataFrame, long_gap_hours: float = 24.0) -> DataFrame
     gaps = within.unionByName(across).filter(F.col("gap").isNotNull()).groupBy("source_id").agg(
         F.max(hours).alias("max_gap_hours"),
         F.count_if(hours > F.lit(float(long_gap_hours))).alias("long_gaps"))
-    counts = rows.groupBy("source_id").agg(F.count(F.lit(1)).alias("readings"))
+    counts = ranged.groupBy("source_id").agg(F.count(F.lit(1)).alias("readings"))
     return counts.join(gaps, "source_id", "left").select(
         "source_id", "readings", "max_gap_hours", F.coalesce("long_gaps", F.lit(0)).cast("long").alias("long_gaps"))
 

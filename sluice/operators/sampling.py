@@ -1,60 +1,68 @@
-"""Quality score estimated from a whole-row hash sample, for tables too large to scan daily.
-
-Rows are kept when a hash of the whole row falls below the sampling
-fraction, so every copy of a row is in the sample or none is. Duplicate and
-NULL-cell ratios measured on the sample are then unbiased estimates of the
-table's ratios, which is all the score depends on. (A Bernoulli row sample
-would almost never draw two copies of the same row and would miss
-duplicates.) The sample is a filter inside the scan: no shuffle until the
-sampled rows are grouped.
+"""Quality score estimated from sampled batches, for tables too large to scan daily.
+
+Whole runs of neighbouring batches are sampled. Copies of a row lie in its own
+batch, so they are sampled together, and the runs are ranges of ``batch_id``,
+which the scan uses to skip files and row groups.
 """
 
 from __future__ import annotations
 
+import random
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.operators.quality import DEFAULT_ALERT_THRESHOLD, quality_stats
 
-HASH_BUCKETS = 1_000_000
+RUNS = 200  # into which the range of batch ids is divided
 
 
-def row_hash_bucket(df: DataFrame, seed: int = 0) -> Column:
-    """A bucket in [0, HASH_BUCKETS) from a 64-bit hash of the whole row."""
-    return F.pmod(F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in df.columns]), F.lit(HASH_BUCKETS))
+def sampled_batches(df: DataFrame, batches: DataFrame, fraction: float, seed: int = 0) -> tuple[DataFrame, Column]:
+    """The rows of a random ``fraction`` of all runs of batch ids, and the number of a row's run.
 
-
-def hash_sample(df: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
-    """Rows whose whole-row hash falls in the first ``fraction`` of buckets."""
+    ``batches`` lists the batches, so the rows themselves need no look to draw from them.
+    """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
-    return df.filter(row_hash_bucket(df, seed) < F.lit(int(round(fraction * HASH_BUCKETS))))
+    first, last = batches.agg(F.min("batch_id"), F.max("batch_id")).first()
+    if first is None:
+        return df.where("false"), F.lit(0)
+    width = max(1, -(-(last - first + 1) // RUNS))
+    runs = range(-(-(last - first + 1) // width))
+    drawn = sorted(random.Random(seed).sample(runs, max(1, round(fraction * len(runs)))))
+    ranges = [F.col("batch_id").between(first + run * width, first + (run + 1) * width - 1) for run in drawn]
+    chosen = df if len(drawn) == len(runs) else df.where(reduce(lambda a, b: a | b, ranges))
+    return chosen, F.floor((F.col("batch_id") - first) / width)
 
 
-def sampled_quality(df: DataFrame, fraction: float = 0.1, seed: int = 0,
+def sampled_quality(df: DataFrame, batches: DataFrame, fraction: float = 0.1, seed: int = 0,
                     threshold: float = DEFAULT_ALERT_THRESHOLD) -> DataFrame:
     """One row: sample size, estimated totals, estimated score, its margin and the alert.
 
-    ``score_margin`` is an approximate 95% half-width of the score estimate,
-    treating the duplicate share and the NULL-cell share as binomial
-    proportions over the sampled rows and cells (zero for a full sample).
+    ``score_margin`` is an approximate 95% half-width from the spread between the
+    sampled runs: zero for a full sample, NULL for a single run.
     """
-    stats = quality_stats(hash_sample(df, fraction, seed), threshold=threshold)
-    f = F.lit(float(fraction))
-    n = F.col("total_records").cast("double")
-    cells = n * F.lit(float(len(df.columns)))
-    p_dup = F.try_divide(F.col("duplicate_count").cast("double"), n)
-    p_null = F.try_divide(F.col("null_cells").cast("double"), cells)
-    variance = (F.coalesce(F.try_divide(p_dup * (1 - p_dup), n), F.lit(0.0))
-                + F.coalesce(F.try_divide(p_null * (1 - p_null), cells), F.lit(0.0)))
-    finite = F.lit(1.0 - float(fraction))
-    margin = F.lit(1.96 * 100.0) * F.sqrt(variance * finite)
-    return stats.select(
-        f.alias("sample_fraction"),
-        F.col("total_records").alias("sampled_records"),
-        F.round(F.col("total_records") / f).cast("long").alias("est_total_records"),
-        F.round(F.col("duplicate_count") / f).cast("long").alias("est_duplicate_count"),
-        F.round(F.col("null_cells") / f).cast("long").alias("est_null_cells"),
-        F.col("quality_score").alias("est_quality_score"),
-        margin.alias("score_margin"),
-        "alert")
+    sample, run = sampled_batches(df, batches, fraction, seed)
+    by_run = quality_stats(sample, {"run": run})
+    total, nulls, copies = (F.coalesce(F.sum(c), F.lit(0)) for c in ("total_records", "null_cells", "duplicate_count"))
+    penalty = 100.0 * (F.col("null_cells") / F.lit(float(len(df.columns))) + F.col("duplicate_count"))
+    sums = by_run.withColumn("penalty", penalty).agg(
+        F.count("*").alias("runs"), total.cast("long").alias("sampled_records"), nulls.alias("nulls"),
+        copies.alias("copies"), F.sum("penalty").alias("p"), F.sum(F.col("penalty") * F.col("penalty")).alias("pp"),
+        F.sum(F.col("penalty") * F.col("total_records")).alias("pn"),
+        F.sum(F.col("total_records").cast("double") * F.col("total_records")).alias("nn"))
+    n = F.col("sampled_records").cast("double")
+    rate = F.col("p") / n  # the score's loss; its residuals per run give the spread
+    residuals = F.greatest(F.lit(0.0), F.col("pp") - 2 * rate * F.col("pn") + rate * rate * F.col("nn"))
+    runs = F.col("runs").cast("double")
+    part = F.lit(float(fraction))
+    spread = F.when(runs > 1, F.sqrt((1 - part) * runs * residuals / (runs - 1)) / n)
+    score = F.when(n > 0, F.greatest(F.lit(0.0), 100.0 - rate)).otherwise(100.0)
+    return sums.select(
+        part.alias("sample_fraction"), "sampled_records",
+        F.round(n / part).cast("long").alias("est_total_records"),
+        F.round(F.col("copies") / part).cast("long").alias("est_duplicate_count"),
+        F.round(F.col("nulls") / part).cast("long").alias("est_null_cells"),
+        score.alias("est_quality_score"), (1.96 * spread).alias("score_margin"),
+        (score < F.lit(float(threshold))).alias("alert"))

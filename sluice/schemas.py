@@ -39,6 +39,15 @@ SOURCES = T.StructType([
     T.StructField("description", T.StringType()),
 ])
 
+SOURCE_SETTINGS = T.StructType([
+    T.StructField("setting_id", T.LongType()),
+    T.StructField("source_id", T.LongType()),
+    T.StructField("valid_from", T.TimestampType()),
+    T.StructField("unit", T.StringType()),
+    T.StructField("lo", T.DoubleType()),
+    T.StructField("hi", T.DoubleType()),
+])
+
 READING_FIXES = T.StructType([
     T.StructField("fix_id", T.LongType()),
     T.StructField("id", T.LongType()),
@@ -61,6 +70,7 @@ TABLE_SCHEMAS = {
     "readings": READINGS,
     "batches": BATCHES,
     "sources": SOURCES,
+    "source_settings": SOURCE_SETTINGS,
     "reading_fixes": READING_FIXES,
     "landing_lines": LANDING_LINES,
 }

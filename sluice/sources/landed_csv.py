@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sluice.functions.csv_fields import (
@@ -23,9 +23,9 @@ from sluice.functions.csv_fields import (
     parse_value,
     split_fields,
 )
-from sluice.session import checkpoint_root, materialize
-from sluice.sources.sinks import write_dataset
+from sluice.sources.tables import read_dataset
 
+KINDS = ["header", "parsed", "rejected"]
 PARSED_COLS = ["line_id", "batch_id", "id", "timestamp", "value", "category"]
 QUARANTINE_COLS = ["line_id", "batch_id", "line_no", "line"]
 
@@ -73,22 +73,21 @@ class LineCountMismatch(RuntimeError):
     """Parsed, quarantined and header lines do not add up to all landed lines."""
 
 
-def ingest_landed_csv(lines: DataFrame, staged_path: str, quarantine_path: str) -> IngestResult:
+def ingest_landed_csv(lines: DataFrame, root: str) -> IngestResult:
     """Parse landed lines, write parsed rows and quarantined lines, and reconcile counts.
 
-    The classification is checkpointed once so the two writes and the count
-    check all see the same lines without re-parsing the input.
+    Each line is parsed once: one write under ``root`` is partitioned by kind, and
+    counts the kinds on its way. The raw text is kept for rejected lines only.
     """
-    checkpoint_root(lines.sparkSession)
-    classified = materialize(classify_lines(lines))
-    parsed_n = write_dataset(parsed_rows(classified), staged_path)
-    rejected_n = write_dataset(rejected_lines(classified), quarantine_path)
-    counts = {r["kind"]: r["n"] for r in classified.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(counts.values())
-    header_n = counts.get("header", 0)
-    if parsed_n + rejected_n + header_n != total:
-        raise LineCountMismatch(f"{parsed_n} parsed + {rejected_n} rejected + {header_n} header != {total} lines")
     spark = lines.sparkSession
+    classified = classify_lines(lines).withColumn("line", F.when(F.col("kind") == "rejected", F.col("line")))
+    seen = Observation()
+    classified.observe(seen, *[F.count_if(F.col("kind") == kind).alias(kind) for kind in KINDS]) \
+        .write.partitionBy("kind").parquet(root)
+    total, counts = lines.count(), seen.get
+    if sum(counts.values()) != total:
+        raise LineCountMismatch(f"{counts} do not add up to {total} lines")
+    written = read_dataset(spark, root, classified.schema)
     return IngestResult(
-        parsed=spark.read.parquet(staged_path), quarantine=spark.read.parquet(quarantine_path),
-        total_lines=total, parsed_lines=parsed_n, rejected_lines=rejected_n, header_lines=header_n)
+        parsed=parsed_rows(written), quarantine=rejected_lines(written), total_lines=total,
+        parsed_lines=counts["parsed"], rejected_lines=counts["rejected"], header_lines=counts["header"])

@@ -56,6 +56,10 @@ def sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw(spark, tables_dir, "sources")
 
 
+def source_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_raw(spark, tables_dir, "source_settings")
+
+
 def reading_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw(spark, tables_dir, "reading_fixes")
 

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from sluice.session import RECOMMENDED_CONF
 
-RAW_TABLES = ("readings", "batches", "sources", "reading_fixes", "landing_lines")
+RAW_TABLES = ("readings", "batches", "sources", "source_settings", "reading_fixes", "landing_lines")
 
 
 def data_root() -> str:

@@ -50,7 +50,7 @@ def test_each_line_is_classified(spark):
 
 def test_ingest_writes_both_outputs_and_reconciles(spark):
     run = new_run_dir(spark, "test-csv")
-    result = ingest_landed_csv(_lines(spark), f"{run}/staged", f"{run}/quarantine")
+    result = ingest_landed_csv(_lines(spark), f"{run}/lines")
     kinds = [k for _, k in LINES]
     assert result.parsed.count() == kinds.count("parsed") == result.parsed_lines
     assert result.quarantine.count() == kinds.count("rejected") == result.rejected_lines

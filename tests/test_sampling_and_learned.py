@@ -8,33 +8,36 @@ import math
 from pyspark.sql import functions as F
 
 from sluice.operators import learned, quality
-from sluice.operators.sampling import hash_sample, sampled_quality
-from sluice.sources.tables import readings
+from sluice.operators.sampling import sampled_batches, sampled_quality
+from sluice.sources.tables import batches, readings
 from tests.helpers import readings_df, ts
 
 
 def test_full_sample_equals_exact_score(spark, sf001):
     df = readings(spark, sf001)
     (exact,) = quality.quality_stats(df).collect()
-    (est,) = sampled_quality(df, fraction=1.0).collect()
+    (est,) = sampled_quality(df, batches(spark, sf001), fraction=1.0).collect()
     assert est.sampled_records == exact.total_records
     assert math.isclose(est.est_quality_score, exact.quality_score, rel_tol=1e-12)
 
 
-def test_hash_sample_keeps_copies_together(spark, sf001):
+def test_sample_holds_whole_batches_and_skips_the_others(spark, sf001):
     df = readings(spark, sf001)
-    sample = hash_sample(df, 0.3, seed=7)
-    counts = sample.groupBy(*df.columns).count().withColumnRenamed("count", "in_sample")
-    full = df.groupBy(*df.columns).count()
-    joined = counts.join(full, [full[c].eqNullSafe(counts[c]) for c in df.columns])
-    assert joined.filter(F.col("in_sample") != F.col("count")).count() == 0
+    sample, _ = sampled_batches(df, batches(spark, sf001), 0.3, seed=7)
+    counts = {r.batch_id: r["count"] for r in df.groupBy("batch_id").count().collect()}
+    drawn = {r.batch_id: r["count"] for r in sample.groupBy("batch_id").count().collect()}
+    assert 0.2 * len(counts) < len(drawn) < 0.4 * len(counts)
+    assert all(counts[batch] == rows for batch, rows in drawn.items())
+    small, _ = sampled_batches(df, batches(spark, sf001), 0.01)
+    plan = small._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(batch_id" in plan.split("PushedFilters")[1]
 
 
 def test_half_sample_estimates_are_close(spark, sf001):
     df = readings(spark, sf001)
     (exact,) = quality.quality_stats(df).collect()
-    (est,) = sampled_quality(df, fraction=0.5, seed=1).collect()
-    assert abs(est.est_total_records - exact.total_records) < 0.05 * exact.total_records
+    (est,) = sampled_quality(df, batches(spark, sf001), fraction=0.5, seed=1).collect()
+    assert abs(est.est_total_records - exact.total_records) < 0.2 * exact.total_records
     assert abs(est.est_quality_score - exact.quality_score) < 1.0
 
 
@@ -86,8 +89,8 @@ def test_score_margin_covers_the_exact_score(spark, sf001):
     df = readings(spark, sf001)
     (exact,) = quality.quality_stats(df).collect()
     for seed in range(3):
-        (est,) = sampled_quality(df, fraction=0.2, seed=seed).collect()
+        (est,) = sampled_quality(df, batches(spark, sf001), fraction=0.2, seed=seed).collect()
         assert est.score_margin > 0
         assert abs(est.est_quality_score - exact.quality_score) <= 2 * est.score_margin
-    (full,) = sampled_quality(df, fraction=1.0).collect()
+    (full,) = sampled_quality(df, batches(spark, sf001), fraction=1.0).collect()
     assert full.score_margin == 0.0
