@@ -27,3 +27,15 @@ def steps(values: pa.Array) -> Iterator[list]:
     """Consecutive values, in order, a few hundred at a time."""
     for first in range(0, len(values), ROWS):
         yield values.slice(first, ROWS).to_pylist()
+
+
+def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """All rows, in order, in tables of at least ``rows`` rows but the last."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)

@@ -24,7 +24,8 @@ from sluice.llm.lattice import Lattice, Remembered, estimate, first_guess
 LETTERS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 PASSES = 2
-STRETCH = 1_000_000  # characters scored together
+STRETCH = 400_000  # characters scored together
+REMEMBERED = 150_000  # words whose scores a task keeps; only speed depends on it
 
 
 @lru_cache(maxsize=2)
@@ -73,7 +74,7 @@ def predict(df: DataFrame, models: dict[str, np.ndarray], ranks_path: str, text:
     @F.arrow_udf("struct<lang: string, score: double>")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lattice = _lattice(ranks_path)
-        score = Remembered(lambda words: lattice.log_probability(words, weights))
+        score = Remembered(lambda words: lattice.log_probability(words, weights), REMEMBERED)
         for batch in batches:
             for texts in stretches(batch, STRETCH):
                 found = [(UNDETERMINED, 0.0)] * len(texts)

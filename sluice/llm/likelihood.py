@@ -23,13 +23,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.arrow import stretches
+from sluice.llm.arrow import gathered, stretches
 from sluice.llm.bpe import read_ranks
 from sluice.llm.lattice import Lattice, Remembered, estimate, first_guess
 from sluice.session import checkpoint_root, materialize
 
 PASSES = 2
 STRETCH = 1_000_000  # characters worked on together
+WORDS_TOGETHER = 50_000  # distinct words whose pieces are counted together
+REMEMBERED = 400_000  # words whose scores a task keeps; only speed depends on it
 COMMON = 1_000_000  # a word with at least one in so many tokens is common, so there are no more common words than this
 SMOOTHING = 0.1
 GROUP_SHARE = 0.05  # of the training texts; smaller groups are counted as one
@@ -72,7 +74,8 @@ def count_words(df: DataFrame, text: str = "text", group: str | None = None) ->
              .limit(int(1 / GROUP_SHARE)).collect()}
     rows = df.count()
     large = [name for name, size in sizes.items() if name is not None and size >= GROUP_SHARE * rows]
-    texts = np.array([*(sizes[name] for name in large), rows - sum(sizes[name] for name in large)])
+    others = rows - sum(sizes[name] for name in large)
+    texts = np.array([*(sizes[name] for name in large), *[others] * (others > 0 or not large)])
     number = {name: i for i, name in enumerate(large)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,10 +140,10 @@ def _expected(words: DataFrame, ranks_path: str, log_p: np.ndarray) -> DataFrame
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattice(ranks_path)
         total = np.zeros(log_p.shape)
-        for batch in batches:
-            occurs = batch.column(1).flatten().to_numpy().reshape(len(batch), -1) > 0
+        for table in gathered(batches, WORDS_TOGETHER):
+            occurs = table["counts"].combine_chunks().flatten().to_numpy().reshape(len(table), -1) > 0
             for at in range(log_p.shape[1]):
-                own = batch.column(0).filter(pa.array(occurs[:, at])).to_pylist()
+                own = table["word"].filter(pa.array(occurs[:, at])).to_pylist()
                 total[:, at] += lattice.expected_counts(own, np.ones(len(own)), log_p[:, at])
         piece, at = np.nonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(piece, pa.int32()),
@@ -193,7 +196,7 @@ def score(df: DataFrame, corpus: Corpus, model: PieceModel, text: str = "text")
     @F.arrow_udf("struct<tokens: long, common: long, base: double, model: double, at: int, "
                  "rare: array<struct<hash: long, spelled: double>>>")
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = Remembered(describe)
+        known = Remembered(describe, REMEMBERED)
         for batch in batches:
             for texts in stretches(batch, STRETCH):
                 split = [split_words(own) for own in texts]
