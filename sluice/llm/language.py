@@ -78,7 +78,7 @@ def predict(df: DataFrame, models: dict[str, np.ndarray], ranks_path: str, text:
         for batch in batches:
             for texts in stretches(batch, STRETCH):
                 found = [(UNDETERMINED, 0.0)] * len(texts)
-                words = [LETTERS.findall(text.lower()) if text and languages else [] for text in texts]
+                words = [LETTERS.findall(text.lower()) if languages and any(map(str.isalpha, text or "")) else [] for text in texts]
                 scored = [i for i, own in enumerate(words) if own]
                 if scored:
                     each = score([word.encode() for i in scored for word in words[i]])

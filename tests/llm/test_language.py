@@ -24,7 +24,7 @@ def test_held_out_accuracy(spark, sf001, models):
 
 
 def test_odd_rows(spark, models):
-    texts = [None, "", " 12 ,!", "The thing is that the other was there " * 3000, "x", "The thing"]
+    texts = [None, "", " 12² ,!", "The thing is that the other was there " * 3000, "x", "The thing"]
     df = spark.createDataFrame([(i, t, "?") for i, t in enumerate(texts * 2)], "id long, text string, lang_pred string")
     found = [(r.lang_pred, r.lang_score) for r in language.predict(df, models, PIECES).orderBy("id").collect()]
     assert found[:6] == found[6:]
