@@ -26,8 +26,8 @@ from sluice.llm.arrow import steps, stretches
 # How a text is divided before merging; merges never cross these matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE_START = re.compile(r"(?= \S)")
-STRETCH = 1_500_000  # characters encoded together
-REMEMBERED = 120_000  # pieces kept from one stretch to the next; only speed depends on it
+STRETCH = 600_000  # characters encoded together
+REMEMBERED = 100_000  # pieces kept from one stretch to the next; only speed depends on it
 RUN = 256  # pieces that one call encodes as one text
 
 
@@ -176,6 +176,7 @@ def encode_text(df: DataFrame, ranks_path: str, text: str = "text") -> DataFrame
                 ids, starts = zip(*encoder.encode(texts))
                 yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(starts, pa.binary())],
                                                  ["ids", "starts"])
+        encoder.forget()  # the worker lives on for other tasks
 
     encoded = df.withColumn("token_ids", encode.asNondeterministic()(F.col(text)))
     return encoded.withColumns({"token_starts": F.col("token_ids.starts"), "token_ids": F.col("token_ids.ids")})

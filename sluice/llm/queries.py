@@ -11,7 +11,7 @@ from sluice.llm import bpe, hosts, language, likelihood, neighbours, secrets, sh
 from sluice.sources.tables import read_dataset
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
-ROWS_PER_BATCH = 1000
+ROWS_PER_BATCH = 500
 PAGE_RULES = {"org/": hosts.ALLOW, "example.org/es/": hosts.BLOCK, "example.org/en/1": hosts.BLOCK,
               "com/fr/": hosts.ALLOW, "com/de/": hosts.BLOCK}
 MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
