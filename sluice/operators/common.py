@@ -7,28 +7,30 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.session import checkpoint_root, materialize
+from sluice.session import MB, checkpoint_root, materialize
 
 log = logging.getLogger(__name__)
 
-# Largest number of rows a per-key side table may have and still be broadcast.
+# Largest number of rows a per-key side table may have and still be broadcast, and largest size as text.
 DEFAULT_BROADCAST_ROWS = 500_000
+DEFAULT_BROADCAST_BYTES = 128 * MB
 
 
-def broadcast_if_small(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Materialise a side table once, then broadcast it only if its row count is bounded.
+def broadcast_if_small(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Materialise a side table once, then broadcast it only if its rows and their size are bounded.
 
-    The side is checkpointed to the shared folder first, so the count and the
+    The side is checkpointed to the shared folder first, so the check and the
     later join read the same rows without recomputing them. Above the limit the
     table is returned as is and Spark plans a shuffled join (AQE splits skewed
     partitions).
     """
     checkpoint_root(small.sparkSession)
     small = materialize(small)
-    rows = small.count()
-    if rows <= max_rows:
+    rows, size = small.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))).first()
+    if rows <= max_rows and size <= max_bytes:
         return F.broadcast(small)
-    log.info("side table has %d rows (> %d); using a shuffled join", rows, max_rows)
+    log.info("side table has %d rows and %d bytes; using a shuffled join", rows, size)
     return small
 
 

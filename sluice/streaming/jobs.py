@@ -8,6 +8,9 @@ returns the output table as read back.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice import jobs as batch_jobs
@@ -15,7 +18,7 @@ from sluice.jobs import DEFAULT_AS_OF
 from sluice.operators.fixes import buckets_for, initialize_current, read_current_readings
 from sluice.operators.readings import latest_reading_per_id
 from sluice.schemas import ENRICHED, LANDING_LINES, READING_FIXES, READINGS
-from sluice.session import new_run_dir
+from sluice.session import STREAMING_STATE_CONF, new_run_dir
 from sluice.sources import tables
 from sluice.sources.landed_csv import PARSED_COLS
 from sluice.sources.versioned import read_current
@@ -27,6 +30,19 @@ def _stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFram
     return q.read_stream(spark, f"{tables_dir.rstrip('/')}/{name}.parque[t]", schema)
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started here keep their state in RocksDB, as it has a row for every id."""
+    before = {key: spark.conf.get(key, None) for key in STREAMING_STATE_CONF}
+    for key, value in STREAMING_STATE_CONF.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def run_stream_enrich_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream readings into the processed table, NULL values to quarantine."""
     run = new_run_dir(spark, "stream-enrich")
@@ -54,8 +70,9 @@ def run_stream_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_stream_dedup_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed readings with re-delivered copies dropped."""
     run = new_run_dir(spark, "stream-dedup")
-    q.run_available(q.start_dedup(_stream(spark, tables_dir, "readings", READINGS), f"{run}/deduped",
-                                  f"{run}/checkpoint"))
+    with _state_on_disk(spark):
+        q.run_available(q.start_dedup(_stream(spark, tables_dir, "readings", READINGS), f"{run}/deduped",
+                                      f"{run}/checkpoint"))
     return spark.read.schema(READINGS).parquet(f"{run}/deduped")
 
 
@@ -87,8 +104,9 @@ def run_stream_apply_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     readings = tables.readings(spark, tables_dir)
     initialize_current(latest_reading_per_id(readings, tables.batches(spark, tables_dir)), root,
                        buckets_for(readings.count()))
-    q.run_available(q.start_apply_fixes(_stream(spark, tables_dir, "reading_fixes", READING_FIXES), root,
-                                        f"{run}/checkpoint"))
+    with _state_on_disk(spark):
+        q.run_available(q.start_apply_fixes(_stream(spark, tables_dir, "reading_fixes", READING_FIXES), root,
+                                            f"{run}/checkpoint"))
     return read_current_readings(spark, root)
 
 

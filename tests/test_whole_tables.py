@@ -130,3 +130,19 @@ def test_etl_publishes_in_the_format_and_place_asked_for(spark):
     details = {r.col_name: r.data_type for r in spark.sql("DESCRIBE EXTENDED orc_test.processed_data").collect()}
     assert details["Provider"] == "orc" and place.removeprefix("file:") in details["Location"]
     assert spark.table("orc_test.processed_data").count() == 2
+
+
+def test_long_keys_are_not_broadcast(spark):
+    from sluice.operators.common import broadcast_if_small
+
+    side = spark.createDataFrame([("k" * 1000 + str(i), i) for i in range(100)], "key string, n int")
+    plans = [side.join(broadcast_if_small(side, max_bytes=size), "key")._jdf.queryExecution().logical().toString()
+             for size in (10**6, 10**4)]
+    assert ["UnresolvedHint" in plan or "ResolvedHint" in plan for plan in plans] == [True, False]
+
+
+@pytest.mark.parametrize(("name", "most"), [("acceptance_checks", 2), ("reading_gaps", 0), ("learned_volume_forecast", 1),
+                                            ("site_daily_report", 6)])
+def test_results_do_not_read_the_tables_again_and_again(spark, tiny, name, most):
+    plan = getattr(jobs, f"run_{name}")(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") <= most
