@@ -1,14 +1,16 @@
 """Approximate nearest neighbours over balanced posting lists.
 
 A sample of the vectors is halved again and again into clusters of like size,
-whose centroids are linked into a graph small enough for every worker. Each
+whose centroids are few enough for every worker to compare them all. Each
 vector is filed under its nearest centroid and, near a boundary, under others
 almost as near. A query reads only lists whose centroids are not much farther
-than its nearest one, and scores their vectors exactly.
+than its nearest one, more of them the more lists there are, and scores their
+vectors exactly.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,9 +25,11 @@ LIST_SIZE = 256  # vectors a posting list should hold
 MOST_LISTS = 8192  # beyond, lists grow and are searched in parts
 SAMPLE, LEAST_SAMPLE = 16, 1000  # sampled vectors for each list, and in all
 PART_SIZE = 20_000  # vectors of one list that a task scores together
-LINKS, BEAM = 16, 24  # neighbours of a centroid in the graph; centroids kept while searching it
 COPIES, COPY_RATIO = 6, 1.15  # lists that may hold a vector; their distance relative to the nearest
-PROBES, PROBE_RATIO = 24, 1.5  # the same for the lists that a query reads
+LEAST_PROBES, PROBE_RATIO = 24, 1.5  # the same for the lists that a query reads, at least
+PROBE_GROWTH = 2.0  # lists read for each square root of their number; keeps recall over 0.9 on evenly spread vectors
+STEP = 250  # vectors compared with all centroids at once
+COMPARED = 100  # queries scored together against a part of a list
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -53,59 +57,19 @@ def balanced_centroids(points: np.ndarray, most: int) -> np.ndarray:
     return np.array(centroids, np.float32)
 
 
-class CentroidGraph:
-    """Centroids, each linked to its nearest others and to a few at random, searched from a fixed start."""
-
-    def __init__(self, centroids: np.ndarray):
-        self.centroids = centroids
-        count, draw = len(centroids), np.random.default_rng(0)
-        links = []
-        for first in range(0, count, 512):
-            distance = self._distances(centroids[first:first + 512], centroids[None])
-            links.append(np.argsort(distance, axis=1)[:, 1:LINKS + 1])
-        near = np.concatenate(links)
-        self.links = np.concatenate([near, draw.integers(0, count, (count, 4))], axis=1)
-
-    @staticmethod
-    def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """Distance of each point to each of its others."""
-        if len(others) == 1:
-            squares = (points ** 2).sum(axis=1)[:, None] + (others[0] ** 2).sum(axis=1) - 2 * points @ others[0].T
-            return np.sqrt(np.maximum(squares, 0))
-        return np.sqrt(((others - points[:, None]) ** 2).sum(axis=2))
-
-    def search(self, points: np.ndarray, found: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point and a centroid at most ``ratio`` times as far as its nearest, up to ``found`` each.
-
-        All points walk the graph together: each expands the nearest centroid it has
-        not expanded yet, until its best BEAM are all expanded.
-        """
-        count, rows = len(self.centroids), np.arange(len(points))
-        start = np.unique(np.linspace(0, count - 1, BEAM).astype(int))
-        beam = np.tile(start, (len(points), 1))
-        distance = self._distances(points, self.centroids[None, start])
-        done = np.zeros(beam.shape, bool)
-        while True:
-            open_distance = np.where(done, np.inf, distance)
-            best = open_distance.argmin(axis=1)
-            active = np.flatnonzero(np.isfinite(open_distance[rows, best]))
-            if not len(active):
-                break
-            done[active, best[active]] = True
-            new = np.sort(self.links[beam[active, best[active]]], axis=1)
-            far = self._distances(points[active], self.centroids[new]) if len(active) > 1 else np.sqrt(
-                ((self.centroids[new] - points[active][:, None]) ** 2).sum(axis=2))
-            known = (new[:, :, None] == beam[active][:, None]).any(axis=2)
-            known[:, 1:] |= new[:, 1:] == new[:, :-1]
-            merged = np.concatenate([distance[active], np.where(known, np.inf, far)], axis=1)
-            order = np.argsort(merged, axis=1, kind="stable")[:, :beam.shape[1]]
-            beam[active] = np.take_along_axis(np.concatenate([beam[active], new], axis=1), order, axis=1)
-            done[active] = np.take_along_axis(np.concatenate([done[active], known], axis=1), order, axis=1)
-            distance[active] = np.take_along_axis(merged, order, axis=1)
-        order = np.argsort(distance, axis=1)[:, :found]
-        beam, distance = np.take_along_axis(beam, order, axis=1), np.take_along_axis(distance, order, axis=1)
-        point, at = np.nonzero(distance <= ratio * distance[:, :1] + 1e-6)
-        return point, beam[point, at]
+def lists_to_read(lists: int) -> int:
+    """How many posting lists a query reads: in a larger table its neighbours lie scattered over more of them."""
+    return max(LEAST_PROBES, math.ceil(PROBE_GROWTH * math.sqrt(lists)))
+
+
+def near_centroids(points: np.ndarray, centroids: np.ndarray, found: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a point and a centroid at most ``ratio`` times as far as its nearest, up to ``found`` each."""
+    squares = (points ** 2).sum(axis=1)[:, None] + (centroids ** 2).sum(axis=1) - 2 * points @ centroids.T
+    found = min(found, len(centroids))
+    chosen = np.argpartition(squares, found - 1, axis=1)[:, :found]
+    distance = np.sqrt(np.maximum(np.take_along_axis(squares, chosen, axis=1), 0))
+    point, at = np.nonzero(distance <= ratio * distance.min(axis=1, keepdims=True) + 1e-6)
+    return point, chosen[point, at]
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -113,15 +77,15 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
 
 
-def _lists(vectors: DataFrame, graph: Broadcast[CentroidGraph], found: int, ratio: float) -> DataFrame:
+def _lists(vectors: DataFrame, centroids: Broadcast[np.ndarray], found: int, ratio: float) -> DataFrame:
     """Each ``(id, vector)`` once for every posting list it belongs to."""
 
     @F.arrow_udf("array<int>")
     def choose(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for first in range(0, len(batch), 1000):
-                points = _unit(_matrix(batch.slice(first, 1000))).astype(np.float32)
-                point, chosen = graph.value.search(points, found, ratio)
+            for first in range(0, len(batch), STEP):
+                points = _unit(_matrix(batch.slice(first, STEP))).astype(np.float32)
+                point, chosen = near_centroids(points, centroids.value, found, ratio)
                 ends = np.cumsum(np.bincount(point, minlength=len(points)))
                 yield pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(chosen.astype(np.int32)))
 
@@ -160,12 +124,13 @@ def nearest(df: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id",
         1_000_000 * min(1.0, max(LEAST_SAMPLE, SAMPLE * lists) / max(1, count)))
     sample = filed.where(chosen).select("vector").toArrow()["vector"] if count else []
     points = _unit(_matrix(sample)) if len(sample) else np.ones((1, 1))
-    graph = df.sparkSession.sparkContext.broadcast(CentroidGraph(balanced_centroids(points, SAMPLE)))
-    postings = materialize(_lists(filed, graph, COPIES, COPY_RATIO))
+    centroids = balanced_centroids(points, SAMPLE)
+    shared = df.sparkSession.sparkContext.broadcast(centroids)
+    postings = materialize(_lists(filed, shared, COPIES, COPY_RATIO))
     parts = postings.groupBy("list").agg(F.ceil(F.count("*") / PART_SIZE).alias("parts"))
     dealt = postings.join(parts, "list").select("list", F.pmod(F.xxhash64("id"), "parts").alias("part"),
                                                 F.col("id").alias("held_id"), F.col("vector").alias("held"))
-    probes = _lists(asked, graph, PROBES, PROBE_RATIO).join(parts, "list").select(
+    probes = _lists(asked, shared, lists_to_read(len(centroids)), PROBE_RATIO).join(parts, "list").select(
         "list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
         F.col("id").alias("asked"), F.col("vector").alias("wanted"))
 
@@ -174,10 +139,16 @@ def nearest(df: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id",
         if len(ours) and len(theirs):
             asking, held = _matrix(ours["wanted"]), _matrix(theirs["held"])
             ids, units = theirs["held_id"].to_numpy(), _unit(held)
-            for query, point in zip(ours["asked"].to_pylist(), _unit(asking)):
-                score = (units * point).sum(axis=1)
-                best = np.lexsort((ids, -score))[:k + 1]
-                found += zip([query] * len(best), ids[best].tolist(), score[best].tolist())
+            queries, points = ours["asked"].to_pylist(), _unit(asking)
+            place = max(0, len(ids) - k - 1)
+            for first in range(0, len(points), COMPARED):
+                rough = points[first:first + COMPARED] @ units.T  # its last digits depend on the rows beside it
+                least = np.partition(rough, place, axis=1)[:, place] - 1e-9
+                for query, point, near in zip(queries[first:], points[first:], rough >= least[:, None]):
+                    near = np.flatnonzero(near)
+                    score = (units[near] * point).sum(axis=1)
+                    best = np.lexsort((ids[near], -score))[:k + 1]
+                    found += zip([query] * len(best), ids[near[best]].tolist(), score[best].tolist())
         query, other, score = zip(*found) if found else ((), (), ())
         return pa.table({"asked": pa.array(query, pa.int64()), "id": pa.array(other, pa.int64()),
                          "score": pa.array(score, pa.float64())})

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +35,17 @@ def test_recall(spark, table, sf001):
     assert all(math.isclose(r.score, scores[r.query_id, r.id], abs_tol=1e-12) for r in hits)
 
 
+def test_recall_with_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 16)  # as many lists as some 300,000 vectors would have
+    points = np.random.default_rng(4).standard_normal((20_000, 64))
+    df = spark.createDataFrame(pa.table({"vec_id": range(len(points)), "embedding": points.tolist()}))
+    expected = brute(dict(enumerate(points)), range(0, len(points), 100), 5)
+    wanted = {(q, i) for q, found in expected.items() for i, _ in found}
+    rows = neighbours.nearest(df, F.col("id") % 100 == 0).collect()
+    assert len(rows) == len(wanted)
+    assert len(wanted & {(r.query_id, r.id) for r in rows}) >= 0.9 * len(wanted)
+
+
 def test_ties_and_unusable_vectors(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "PART_SIZE", 3)
     nan, inf = float("nan"), float("inf")
