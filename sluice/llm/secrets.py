@@ -1,7 +1,7 @@
 """Credentials in text: known patterns, and anything else written in a credential's format.
 
-The known patterns label credentials in a sample of the corpus. From these, and
-from ordinary strings beside them, probabilistic automata are inferred. A long
+The known patterns label credentials in the whole corpus. From these, and from
+ordinary strings of a sample of it, probabilistic automata are inferred. A long
 string of letters and digits anywhere is then a secret too if a credential's
 automaton explains its format so much better than the ordinary one that it
 outweighs how rare credentials are.
@@ -14,7 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.arrow import steps
@@ -54,32 +54,33 @@ def learn_formats(df: DataFrame, text: str = "text", max_rows: int = 20_000,
                   max_examples: int = 500) -> dict[str, Automaton]:
     """An automaton for each kind of credential that the known patterns label, and one for ordinary strings.
 
-    Learns from about ``max_rows`` rows, chosen by a hash of the text, and from at
-    most ``max_examples`` distinct strings of each kind.
+    Credentials are taken from all rows, as they may be rare, and ordinary strings
+    from about ``max_rows`` rows, chosen by a hash of the text. Of each kind at most
+    ``max_examples`` distinct strings are learned from, chosen by a hash too.
     """
 
     @F.arrow_udf("array<struct<kind: string, value: string>>")
-    def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def label(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())]))
-        for batch in batches:
-            for step in steps(batch):
+        for batch, sampled in batches:
+            for step, with_ordinary in zip(steps(batch), steps(sampled)):
                 rows = []
-                for own in step:
+                for own, ordinary in zip(step, with_ordinary):
                     known = known_spans(own)
                     rows.append([{"kind": found[2], "value": found[3]} for found in known]
-                                + [{"kind": ORDINARY, "value": found[0]} for found in _long_strings(own, known)])
+                                + [{"kind": ORDINARY, "value": found[0]} for found in (_long_strings(own, known) if ordinary else ())])
                 yield pa.array(rows, kind)
 
     texts = df.select(F.col(text).alias("text")).where("text is not null")
     share = min(1.0, max_rows / max(1, texts.count()))
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    labelled = (chosen.select(F.explode(label.asNondeterministic()("text")).alias("found")).select("found.*").distinct()
+    sampled = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)
+    labelled = (texts.select(F.explode(label.asNondeterministic()("text", sampled)).alias("found")).select("found.*").distinct()
                 .withColumn("draw", F.pmod(F.xxhash64("value"), F.lit(1_000_000)))
                 .where((F.col("kind") != ORDINARY) | (F.col("draw") < 1_000_000 // ORDINARY_SHARE)))
+    place = F.row_number().over(Window.partitionBy("kind").orderBy("draw", "value"))
     examples = defaultdict(list)
-    for row in labelled.orderBy("draw", "value").toLocalIterator():
-        if len(examples[row.kind]) < max_examples:
-            examples[row.kind].append(row.value)
+    for row in labelled.withColumn("place", place).where(F.col("place") <= max_examples).collect():
+        examples[row.kind].append(row.value)
     return {kind: Automaton(values) for kind, values in examples.items()}
 
 

@@ -59,6 +59,16 @@ def test_inferred_format_finds_a_bare_credential(spark, corpus):
     assert secrets.learn_formats(empty) == {} and secrets.find_secrets(empty, {}).count() == 0
 
 
+def test_rare_credentials_are_all_learned_from(spark, monkeypatch):
+    monkeypatch.setattr(secrets, "Automaton", sorted)
+    keys = [f"made-up-{i:02d}" for i in range(40)]
+    df = spark.createDataFrame([(f"text {i} " + (f"token={keys[i // 50]}" if i % 50 == 0 else "is plain"),)
+                                for i in range(2000)], "text string")
+    assert secrets.learn_formats(df, max_rows=50) == {"assign": keys}
+    few = secrets.learn_formats(df, max_rows=50, max_examples=7)["assign"]
+    assert len(few) == 7 and set(few) < set(keys)
+
+
 def test_report(spark, corpus, tmp_path):
     corpus[0].write.parquet(f"{tmp_path}/documents.parquet")
     rows = {row.doc_id: row for row in queries.secrets_in_documents(spark, str(tmp_path)).collect()}
