@@ -4,12 +4,16 @@ The known patterns label credentials in the whole corpus. From these, and from
 ordinary strings of a sample of it, probabilistic automata are inferred. A long
 string of letters and digits anywhere is then a secret too if a credential's
 automaton explains its format so much better than the ordinary one that it
-outweighs how rare credentials are.
+outweighs how rare credentials are. Ordinary strings are learned in two halves,
+and each string is judged by the half it is not in: a bare credential among them
+does not vouch for itself.
 """
 
 from __future__ import annotations
 
+import math
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -28,11 +32,11 @@ PATTERNS = [
     ("hex", re.compile(r"[0-9a-f]+"), 0, 24),
 ]
 INFERRED = "inferred"
-ORDINARY = "ordinary"
+ORDINARY = ("ordinary", "ordinary, other half")
 LONG_STRING = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]")
 ODDS = 14.0  # natural log: fewer than one candidate in a million is a credential
-ORDINARY_SHARE = 50  # one ordinary string in so many is learned from
+EVEN = math.log(1 / 10)  # for each character while no ordinary string is known: all ten kinds are as likely
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 REMEMBERED = 100_000
 
@@ -50,9 +54,14 @@ def _long_strings(text: str, known: list[tuple[int, int, str, str]]) -> Iterator
             yield found
 
 
+def _half(value: str) -> int:
+    """The half of the ordinary strings that a value belongs to."""
+    return zlib.crc32(value.encode()) % 2
+
+
 def learn_formats(df: DataFrame, text: str = "text", max_rows: int = 20_000,
                   max_examples: int = 500) -> dict[str, Automaton]:
-    """An automaton for each kind of credential that the known patterns label, and one for ordinary strings.
+    """An automaton for each kind of credential that the known patterns label, and one for each half of the ordinary strings.
 
     Credentials are taken from all rows, as they may be rare, and ordinary strings
     from about ``max_rows`` rows, chosen by a hash of the text. Of each kind at most
@@ -68,15 +77,14 @@ def learn_formats(df: DataFrame, text: str = "text", max_rows: int = 20_000,
                 for own, ordinary in zip(step, with_ordinary):
                     known = known_spans(own)
                     rows.append([{"kind": found[2], "value": found[3]} for found in known]
-                                + [{"kind": ORDINARY, "value": found[0]} for found in (_long_strings(own, known) if ordinary else ())])
+                                + [{"kind": ORDINARY[_half(found[0])], "value": found[0]} for found in (_long_strings(own, known) if ordinary else ())])
                 yield pa.array(rows, kind)
 
     texts = df.select(F.col(text).alias("text")).where("text is not null")
     share = min(1.0, max_rows / max(1, texts.count()))
     sampled = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)
     labelled = (texts.select(F.explode(label.asNondeterministic()("text", sampled)).alias("found")).select("found.*").distinct()
-                .withColumn("draw", F.pmod(F.xxhash64("value"), F.lit(1_000_000)))
-                .where((F.col("kind") != ORDINARY) | (F.col("draw") < 1_000_000 // ORDINARY_SHARE)))
+                .withColumn("draw", F.pmod(F.xxhash64("value"), F.lit(1_000_000))))
     place = F.row_number().over(Window.partitionBy("kind").orderBy("draw", "value"))
     examples = defaultdict(list)
     for row in labelled.withColumn("place", place).where(F.col("place") <= max_examples).collect():
@@ -88,8 +96,8 @@ class Scanner:
     """Finds secrets in one worker, remembering the strings it has judged."""
 
     def __init__(self, formats: dict[str, Automaton]):
-        self.ordinary = formats.get(ORDINARY)
-        self.secret = [automaton for kind, automaton in formats.items() if kind != ORDINARY]
+        self.ordinary = [formats.get(kind) for kind in ORDINARY]
+        self.secret = [automaton for kind, automaton in formats.items() if kind not in ORDINARY]
         self.judged: dict[str, bool] = {}
 
     def is_secret(self, value: str) -> bool:
@@ -97,14 +105,15 @@ class Scanner:
             if len(self.judged) >= REMEMBERED:
                 self.judged.clear()
             best = max(automaton.log_probability(value) for automaton in self.secret)
-            self.judged[value] = best - self.ordinary.log_probability(value) > ODDS
+            others = self.ordinary[1 - _half(value)]
+            self.judged[value] = best - (others.log_probability(value) if others else EVEN * len(value)) > ODDS
         return self.judged[value]
 
     def spans(self, text: str | None) -> list[dict]:
         known = known_spans(text or "")
         order = {kind: i for i, (kind, *_) in enumerate(PATTERNS)}
         spans = [(start, order[kind], end, kind) for start, end, kind, _ in known]
-        if self.secret and self.ordinary:
+        if self.secret:
             spans += [(found.start(), len(order), found.end(), INFERRED) for found in _long_strings(text or "", known)
                       if MIXED.search(found[0]) and self.is_secret(found[0])]
         return [{"kind": kind, "start": start, "end": end} for start, _, end, kind in sorted(spans)]

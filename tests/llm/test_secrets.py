@@ -69,6 +69,16 @@ def test_rare_credentials_are_all_learned_from(spark, monkeypatch):
     assert len(few) == 7 and set(few) < set(keys)
 
 
+@pytest.mark.parametrize("ordinary", [0, 3, 30])
+def test_bare_credential_in_a_small_table(spark, ordinary):
+    rng = random.Random(ordinary)
+    key, *keys = (random_string(rng, "0123456789abcdef", 18) for _ in range(60))
+    words = [random_string(rng, "etaoinshr", 18) for _ in range(ordinary)]
+    df = spark.createDataFrame([(f"see {text} here",) for text in [key, *words, *(f"token={k}" for k in keys)]], "text string")
+    found = secrets.find_secrets(df, secrets.learn_formats(df)).collect()
+    assert [row.text for row in found if any(s.kind == "inferred" for s in row.secrets)] == [f"see {key} here"]
+
+
 def test_report(spark, corpus, tmp_path):
     corpus[0].write.parquet(f"{tmp_path}/documents.parquet")
     rows = {row.doc_id: row for row in queries.secrets_in_documents(spark, str(tmp_path)).collect()}
