@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import bpe, hosts, language, likelihood, neighbours, secrets, sharding, simhash, substrings, tiling
+from sluice.llm import (
+    bpe, hosts, language, lexical, likelihood, neighbours, secrets, sharding, simhash, substrings, templates, tiling)
 from sluice.sources.tables import read_dataset
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -120,3 +121,15 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest other embeddings of every fiftieth one, by cosine."""
     found = neighbours.nearest(read_dataset(spark, f"{tables_dir}/embeddings.parquet"), F.col("id") % 50 == 0)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by the terms they share."""
+    return lexical.best_documents(documents(spark, tables_dir), read_dataset(spark, f"{tables_dir}/benchmark.parquet"))
+
+
+def text_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's main text and its length."""
+    bound_batches(spark)
+    found = templates.extract_text(read_dataset(spark, f"{tables_dir}/pages.parquet"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
