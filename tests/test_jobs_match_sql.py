@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from sluice import jobs
+from sluice import jobs, lifecycle_jobs
 from sluice.streaming import jobs as stream_jobs
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
-REFERENCE_SQL = {**jobs.reference_sql(), **stream_jobs.reference_sql()}
-JOB_FUNCTIONS = {name: getattr(jobs, f"run_{name}", None) or getattr(stream_jobs, f"run_{name}")
-                 for name in REFERENCE_SQL}
+MODULES = (jobs, lifecycle_jobs, stream_jobs)
+REFERENCE_SQL = {name: sql for module in MODULES for name, sql in module.reference_sql().items()}
+JOB_FUNCTIONS = {name: getattr(module, f"run_{name}") for module in MODULES for name in module.reference_sql()}
 
 
 @pytest.mark.parametrize("name", sorted(JOB_FUNCTIONS))
