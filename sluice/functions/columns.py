@@ -99,6 +99,16 @@ def is_weekend_utc(ts: str | Column) -> Column:
     return F.coalesce(weekday.isin(5, 6), F.lit(False))
 
 
+def bounded_mean(value: str | Column) -> Column:
+    """The mean as an aggregate, kept between minimum and maximum: that of equal values is exactly their value.
+
+    A sum of many equal doubles is rounded, and a mean just below them would make
+    each of them look like an outlier.
+    """
+    v = _col(value)
+    return F.greatest(F.min(v), F.least(F.max(v), F.avg(v)))
+
+
 def any_null(cols: Sequence[str | Column]) -> Column:
     """True when at least one of the columns is NULL (NaN and '' are values)."""
     if not cols:

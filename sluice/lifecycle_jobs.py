@@ -7,14 +7,19 @@ those of ``sluice.jobs`` do.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import history
+from sluice.plans import running_report
 from sluice.schemas import READINGS
 from sluice.session import new_run_dir
 from sluice.sources import staged_files, tables
 
+EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
+
 
 def run_reading_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every reading, with the period in which it was current."""
@@ -30,6 +35,19 @@ def run_compact_staged_batches(spark: SparkSession, tables_dir: str) -> DataFram
     return staged_files.read_staged(spark, root, READINGS)
 
 
+def run_incremental_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report of every day, kept over three runs: one that catches up, one for the rest, and its repetition."""
+    root = f"{new_run_dir(spark, 'running-report')}/report"
+    readings, batches = tables.readings(spark, tables_dir), tables.batches(spark, tables_dir)
+    # As microseconds since 1970, which no time zone of the session or the process changes.
+    first, last = batches.agg(*[pick(F.unix_micros(running_report.report_time("landed_at"))) for pick in (F.min, F.max)]).first()
+    if first is None:
+        first = last = 0
+    for micros in ((first + last) // 2, last, last):
+        running_report.update_report(readings, batches, root, EPOCH + _dt.timedelta(microseconds=micros))
+    return running_report.read_reports(spark, root)
+
+
 # --- reference SQL ----------------------------------------------------------------------------
 # An id's state is looked up anew for each time at which anything about it arrived.
 
@@ -59,10 +77,25 @@ SELECT id, valid_from, valid_to, "timestamp", value, category, source_id FROM d
 
 COMPACT_STAGED_BATCHES_SQL = 'SELECT id, "timestamp", value, category, source_id, batch_id FROM readings'
 
+# Every run counts all readings received by then anew.
+INCREMENTAL_QUALITY_REPORT_SQL = """
+WITH t AS (SELECT DISTINCT timezone('UTC', date_trunc('day', timezone('UTC', landed_at) - INTERVAL 8 HOUR - INTERVAL 1 MICROSECOND)
+                                    + INTERVAL 32 HOUR) AS report_time FROM batches),
+c AS (
+  SELECT report_time, count(r.id) AS n, count(DISTINCT {'i': r.id, 't': r."timestamp", 'v': r.value, 'c': r.category,
+           's': r.source_id, 'b': r.batch_id}) FILTER (WHERE r.id IS NOT NULL) AS d,
+         count(r.id) - count(r."timestamp") AS nt, count(r.id) - count(r.value) AS nv, count(r.id) - count(r.category) AS nc
+  FROM t JOIN batches b ON b.landed_at <= t.report_time LEFT JOIN readings r USING (batch_id) GROUP BY report_time),
+q AS (SELECT *, CASE WHEN n = 0 THEN 100 ELSE greatest(0, 100 - 100.0 * (nt + nv + nc) / (6 * n) - 100.0 * (n - d) / n) END AS score FROM c)
+SELECT report_time, n, d, n - d, MAP {'id': 0, 'timestamp': nt, 'value': nv, 'category': nc, 'source_id': 0, 'batch_id': 0}, score, score < 90
+FROM q
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Job name to reference SQL, for every job here whose result SQL can state exactly."""
     return {
         "compact_staged_batches": COMPACT_STAGED_BATCHES_SQL,
+        "incremental_quality_report": INCREMENTAL_QUALITY_REPORT_SQL,
         "reading_version_history": READING_VERSION_HISTORY_SQL,
     }

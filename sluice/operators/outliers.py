@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.functions.columns import bounded_mean
 from sluice.operators.aggregate import ranked
 from sluice.operators.common import DEFAULT_BROADCAST_ROWS, broadcast_if_small, join_on_nullable_key
 from sluice.operators.quality import count_above
@@ -34,7 +35,7 @@ def group_outliers(df: DataFrame, group: str, col: str = "value", k: float = 3.0
     """
     v = F.when(valid_value(col), F.col(col))
     stats = df.groupBy(group).agg(
-        F.avg(v).alias("avg_value"),
+        bounded_mean(v).alias("avg_value"),
         F.stddev_samp(v).alias("stddev_value"),
     ).withColumn("threshold", F.col("avg_value") + F.lit(float(k)) * F.col("stddev_value"))
     joined = join_on_nullable_key(df.select(group, col), broadcast_if_small(stats), [group])
@@ -79,7 +80,7 @@ def _finish(state: DataFrame, group_by: Sequence[str]) -> DataFrame:
 def _round_stats(frame: DataFrame, keys: list[str]) -> DataFrame:
     """Per group: count, mean and sum of squared deviations of ``v``."""
     return frame.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"),
+        F.count(F.lit(1)).alias("n"), bounded_mean("v").alias("mean"),
         F.coalesce(F.var_samp("v") * (F.count(F.lit(1)) - 1), F.lit(0.0)).alias("m2"))
 
 
@@ -137,7 +138,7 @@ def _clip_on_tail(base: DataFrame, first: DataFrame, keys: list[str], k: float,
     tagged = join_on_nullable_key(base, bc(first.select(*keys, "low_cut")), keys)
     tail_value = F.when(F.col("low_cut").isNotNull() & (F.col("v") > F.col("low_cut")), F.col("v"))
     summary = materialize(tagged.groupBy(*keys, tail_value.alias("tv")).agg(
-        F.count(F.lit(1)).alias("w"), F.avg("v").alias("m"),
+        F.count(F.lit(1)).alias("w"), bounded_mean("v").alias("m"),
         F.coalesce(F.var_samp("v") * (F.count(F.lit(1)) - 1), F.lit(0.0)).alias("q")))
     body = summary.filter(F.col("tv").isNull()).select(
         *keys, F.col("w").alias("nb"), F.col("m").alias("mb"), F.col("q").alias("m2b"))

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.columns import any_null, null_cell_count
+from sluice.functions.columns import any_null, bounded_mean, null_cell_count
 
 COPIES = "_sluice_copies"
 NULLS = "_sluice_nulls"
@@ -80,7 +80,7 @@ def check_range(df: DataFrame, col: str = "value", lo: float = 0.0, hi: float =
 
 def upper_threshold(df: DataFrame, col: str = "value", k: float = 3.0) -> DataFrame:
     """One row: mean + k x sample standard deviation (NULL below two values)."""
-    return df.agg((F.avg(col) + F.lit(float(k)) * F.stddev_samp(col)).alias("threshold"))
+    return df.agg((bounded_mean(col) + F.lit(float(k)) * F.stddev_samp(col)).alias("threshold"))
 
 
 def count_above(value: Column, threshold: Column) -> Column:

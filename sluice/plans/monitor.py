@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.columns import bounded_mean
 from sluice.operators.aggregate import category_distribution
 from sluice.operators.enrich import run_timestamp
 from sluice.operators.quality import (
@@ -52,9 +53,9 @@ def monitor(df: DataFrame, value_col: str = "value", category_col: str = "catego
     has_value = value_col in df.columns
     if has_value:
         v = F.col(f"`{value_col}`")
-        stats = df.agg(F.min(v).alias("mn"), F.max(v).alias("mx"), F.avg(v).alias("avg"),
+        stats = df.agg(F.min(v).alias("mn"), F.max(v).alias("mx"), bounded_mean(v).alias("avg"),
                        F.stddev_samp(v).alias("sd"),
-                       (F.avg(v) + F.lit(float(k)) * F.stddev_samp(v)).alias("t"))
+                       (bounded_mean(v) + F.lit(float(k)) * F.stddev_samp(v)).alias("t"))
         mn, mx, avg, sd, thr = (stats.select(c).scalar() for c in ("mn", "mx", "avg", "sd", "t"))
         usable = thr.isNotNull() & ~F.isnan(thr)
         # Counted on the grouped rows, weighted by copies: no extra scan of the table.

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.operators import approx, outliers
+from sluice.operators import approx, outliers, quality
+from sluice.plans import monitor
 from sluice.sources.tables import readings
 from tests.helpers import values_df
 
@@ -157,3 +158,15 @@ def test_column_cardinality_of_an_empty_table(spark):
     df = values_df(spark, []).limit(0)
     rows = {r.column_name: (r.approx_distinct, r.null_count) for r in approx.approx_column_cardinality(df).collect()}
     assert rows == {c: (0, 0) for c in df.columns}
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_equal_values_have_no_outlier(spark, parts):
+    df = values_df(spark, [0.1] * 10).repartition(parts)
+    assert quality.outlier_count(df).first().outlier_count == 0
+    assert monitor.monitor(df, as_of="2026-06-01").report.first().outlier_count == 0
+    assert outliers.category_outliers(df).first().outlier_count == 0
+    assert outliers.top_outlier_sources(df).first().outlier_count == 0
+    for group in ([], ["source_id"]):
+        clipped = outliers.sigma_clip(df, group_by=group).first()
+        assert (clipped.kept, clipped.removed, clipped.final_mean) == (10, 0, 0.1)
