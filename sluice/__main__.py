@@ -15,14 +15,13 @@ from __future__ import annotations
 import argparse
 import sys
 
-from sluice import jobs
+from sluice import discovery_jobs, jobs, lifecycle_jobs
 from sluice.streaming import jobs as stream_jobs
 
 
 def job_table() -> dict:
-    found = {name[4:]: getattr(jobs, name) for name in dir(jobs) if name.startswith("run_")}
-    found.update({name[4:]: getattr(stream_jobs, name) for name in dir(stream_jobs) if name.startswith("run_")})
-    return found
+    return {name[4:]: getattr(module, name) for module in (jobs, lifecycle_jobs, discovery_jobs, stream_jobs)
+            for name in dir(module) if name.startswith("run_")}
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import history
-from sluice.plans import running_report
+from sluice.plans import running_report, version_diff
 from sluice.schemas import READINGS
 from sluice.session import new_run_dir
 from sluice.sources import staged_files, tables
@@ -48,6 +48,18 @@ def run_incremental_quality_report(spark: SparkSession, tables_dir: str) -> Data
     return running_report.read_reports(spark, root)
 
 
+OLD_VERSION, NEW_VERSION = (_dt.datetime(2026, month, 1, tzinfo=_dt.timezone.utc) for month in (5, 6))
+
+
+def run_published_version_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed between the current readings of two times, each stored as a version."""
+    run = new_run_dir(spark, "version-diff")
+    readings, batches, fixes = (tables.read_raw(spark, tables_dir, name) for name in ("readings", "batches", "reading_fixes"))
+    for name, moment in (("old", OLD_VERSION), ("new", NEW_VERSION)):
+        version_diff.store_version(history.current_at(readings, batches, fixes, F.lit(moment)), f"{run}/{name}")
+    return version_diff.diff_versions(spark, f"{run}/old", f"{run}/new")
+
+
 # --- reference SQL ----------------------------------------------------------------------------
 # An id's state is looked up anew for each time at which anything about it arrived.
 
@@ -92,10 +104,34 @@ FROM q
 """
 
 
+def _current_at_sql(moment: str) -> str:
+    """The current readings at a time: the latest correction by then, or else the latest batch's row."""
+    return f"""
+SELECT coalesce(f.id, r.id) AS id, CASE WHEN f.id IS NULL THEN r.c ELSE f.c END AS c
+FROM (SELECT r.id, {{'t': r."timestamp", 'v': r.value, 'c': r.category, 's': r.source_id}} AS c
+      FROM readings r JOIN batches b USING (batch_id) WHERE b.landed_at <= '{moment}'
+      QUALIFY row_number() OVER (PARTITION BY r.id ORDER BY b.extracted_at DESC, r.batch_id DESC) = 1) r
+FULL JOIN (SELECT id, lower(trim(op, ' ')) AS op, {{'t': "timestamp", 'v': value, 'c': category, 's': source_id}} AS c
+           FROM reading_fixes WHERE fixed_at <= '{moment}' AND lower(trim(op, ' ')) IN ('upsert', 'delete')
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY fixed_at DESC, fix_id DESC) = 1) f ON r.id = f.id
+WHERE f.op IS DISTINCT FROM 'delete'"""
+
+
+PUBLISHED_VERSION_DIFF_SQL = f"""
+WITH o AS ({_current_at_sql(OLD_VERSION.isoformat())}), n AS ({_current_at_sql(NEW_VERSION.isoformat())})
+SELECT coalesce(o.id, n.id) AS id, CASE WHEN o.id IS NULL THEN 'inserted' WHEN n.id IS NULL THEN 'deleted' ELSE 'changed' END,
+       o.c.t, n.c.t, o.c.v, n.c.v, o.c.c, n.c.c, o.c.s, n.c.s
+FROM o FULL JOIN n ON o.id = n.id
+WHERE o.id IS NULL OR n.id IS NULL OR o.c.t IS DISTINCT FROM n.c.t OR o.c.v IS DISTINCT FROM n.c.v
+      OR o.c.c IS DISTINCT FROM n.c.c OR o.c.s IS DISTINCT FROM n.c.s
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name to reference SQL, for every job here whose result SQL can state exactly."""
     return {
         "compact_staged_batches": COMPACT_STAGED_BATCHES_SQL,
         "incremental_quality_report": INCREMENTAL_QUALITY_REPORT_SQL,
+        "published_version_diff": PUBLISHED_VERSION_DIFF_SQL,
         "reading_version_history": READING_VERSION_HISTORY_SQL,
     }

@@ -22,7 +22,7 @@ from sluice.session import STREAMING_STATE_CONF, new_run_dir
 from sluice.sources import tables
 from sluice.sources.landed_csv import PARSED_COLS
 from sluice.sources.versioned import read_current
-from sluice.streaming import queries as q
+from sluice.streaming import queries as q, silence
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
@@ -118,6 +118,14 @@ def run_stream_watermarked_windows(spark: SparkSession, tables_dir: str) -> Data
     return q.read_windows(spark, f"{run}/windows")
 
 
+def run_stream_silence_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silences of over seven days of active sources, from streamed readings."""
+    run = new_run_dir(spark, "stream-silence")
+    q.run_available(silence.start_silence_alarms(_stream(spark, tables_dir, "readings", READINGS),
+                                                 tables.sources(spark, tables_dir), f"{run}/silence", f"{run}/checkpoint"))
+    return silence.read_alarms(spark, f"{run}/silence")
+
+
 # --- reference SQL ----------------------------------------------------------------------------
 # Final results of the streams once everything has landed, in DuckDB SQL over the raw tables.
 # Each equals the batch job it mirrors.
@@ -145,6 +153,13 @@ STREAM_INGEST_LANDED_CSV_SQL = batch_jobs.INGEST_LANDED_CSV_SQL
 
 STREAM_APPLY_FIXES_SQL = batch_jobs.APPLY_READING_FIXES_SQL
 
+STREAM_SILENCE_ALARMS_SQL = """
+WITH r AS (SELECT DISTINCT source_id, "timestamp" AS t FROM readings WHERE "timestamp" IS NOT NULL),
+n AS (SELECT *, lead(t) OVER (PARTITION BY source_id ORDER BY t) AS later, max(t) OVER () AS latest FROM r)
+SELECT source_id, t AS silent_since, later AS resumed_at FROM n
+WHERE epoch_us(coalesce(later, latest)) - epoch_us(t) > 7 * 86400000000 AND source_id IN (SELECT source_id FROM sources WHERE active)
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Streaming job name to the SQL of its final result."""
@@ -156,4 +171,5 @@ def reference_sql() -> dict[str, str]:
         "stream_late_rows": STREAM_LATE_ROWS_SQL,
         "stream_ingest_landed_csv": STREAM_INGEST_LANDED_CSV_SQL,
         "stream_apply_fixes": STREAM_APPLY_FIXES_SQL,
+        "stream_silence_alarms": STREAM_SILENCE_ALARMS_SQL,
     }

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from sluice import jobs, lifecycle_jobs
+from sluice import discovery_jobs, jobs, lifecycle_jobs
 from sluice.streaming import jobs as stream_jobs
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
-MODULES = (jobs, lifecycle_jobs, stream_jobs)
+MODULES = (discovery_jobs, jobs, lifecycle_jobs, stream_jobs)
 REFERENCE_SQL = {name: sql for module in MODULES for name, sql in module.reference_sql().items()}
 JOB_FUNCTIONS = {name: getattr(module, f"run_{name}") for module in MODULES for name in module.reference_sql()}
 

@@ -201,3 +201,27 @@ def test_summary_stream_on_rocksdb_state(spark):
                 spark.conf.set(k, v)
     got = read_current(spark, f"{run}/summary")
     assert sum(r.record_count for r in got.collect()) == len(FIRST) + len(SECOND)
+
+
+def test_silence_alarms_follow_late_readings_and_restarts(spark):
+    """A silence is one row: raised while it lasts, corrected by late readings, and the same after a restart."""
+    from sluice.schemas import READINGS, SOURCES
+    from sluice.session import new_run_dir
+    from sluice.streaming import queries, silence
+    from tests.helpers import readings_df, ts
+
+    run = new_run_dir(spark, "test-silence")
+    sources = spark.createDataFrame([(i, f"s{i}", None, None, None, None, i != 3, ts(2026, 1, 1), None) for i in (1, 2, 3)], SOURCES)
+
+    def arrive(*seen):
+        readings_df(spark, [(n, moment, 1.0, "A", source, 1) for n, (source, moment) in enumerate(seen)]).coalesce(1).write.mode("append").parquet(f"{run}/in")
+        stream = queries.read_stream(spark, f"{run}/in", READINGS)  # each call restarts the query
+        queries.run_available(silence.start_silence_alarms(stream, sources, f"{run}/out", f"{run}/checkpoint"))
+        return sorted((r.source_id, r.silent_since.day, r.resumed_at and r.resumed_at.day) for r in silence.read_alarms(spark, f"{run}/out").collect())
+
+    assert arrive((1, ts(2026, 3, 1)), (2, ts(2026, 3, 1)), (3, ts(2026, 3, 1)), (1, None)) == []
+    assert arrive((2, ts(2026, 3, 8))) == []  # exactly seven days
+    assert arrive((2, ts(2026, 3, 9)), (2, ts(2026, 3, 8))) == [(1, 1, None)]
+    assert arrive((1, ts(2026, 3, 20))) == [(1, 1, 20), (2, 9, None)]
+    assert arrive((1, ts(2026, 3, 10)), (1, ts(2026, 3, 10))) == [(1, 1, 10), (1, 10, 20), (2, 9, None)]
+    assert arrive((1, ts(2026, 3, 5)), (1, ts(2026, 3, 14))) == [(2, 9, None)]
