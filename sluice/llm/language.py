@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from sluice.llm.arrow import stretches
 from sluice.llm.bpe import read_ranks
 from sluice.llm.lattice import Lattice, Remembered, estimate, first_guess
+from sluice.llm.sampling import drawn
+from sluice.operators.common import broadcast_if_small
 
 LETTERS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
@@ -35,17 +37,19 @@ def _lattice(ranks_path: str) -> Lattice:
 
 
 def train(labelled: DataFrame, ranks_path: str, text: str = "text", lang: str = "lang",
-          max_rows: int = 4000) -> dict[str, np.ndarray]:
+          max_texts: int = 1000) -> dict[str, np.ndarray]:
     """Each language's log probabilities over the vocabulary's pieces.
 
-    Learns from about ``max_rows`` rows with a text and a label, or all if there
-    are fewer; rows are chosen by a hash of the text, whole texts are used, and
-    their words are counted in Spark.
+    Learns each language from about ``max_texts`` different texts, or all if there
+    are fewer, so a rare language is learned as well as a common one. Texts are
+    chosen by their hash, whole texts are used, and their words are counted in Spark.
     """
     usable = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         "text is not null and lang is not null")
-    share = min(1.0, max_rows / max(1, usable.count()))
-    chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    texts = usable.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts"))
+    shares = texts.select("lang", (max_texts / F.greatest("texts", F.lit(1))).alias("share"))
+    chosen = usable.join(broadcast_if_small(shares), "lang").where(drawn("text", F.col("share"))).groupBy(
+        "lang", F.xxhash64("text")).agg(F.first("text").alias("text"))
     words = chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
     counts = defaultdict(lambda: ([], []))
     for row in words.groupBy("lang", "word").count().toLocalIterator():

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.arrow import steps
 from sluice.llm.automaton import Automaton
+from sluice.llm.sampling import drawn
 
 # Kind, pattern, the group that must reach a length, and that length.
 PATTERNS = [
@@ -81,8 +82,7 @@ def learn_formats(df: DataFrame, text: str = "text", max_rows: int = 20_000,
                 yield pa.array(rows, kind)
 
     texts = df.select(F.col(text).alias("text")).where("text is not null")
-    share = min(1.0, max_rows / max(1, texts.count()))
-    sampled = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)
+    sampled = drawn("text", max_rows / max(1, texts.count()))
     labelled = (texts.select(F.explode(label.asNondeterministic()("text", sampled)).alias("found")).select("found.*").distinct()
                 .withColumn("draw", F.pmod(F.xxhash64("value"), F.lit(1_000_000))))
     place = F.row_number().over(Window.partitionBy("kind").orderBy("draw", "value"))

@@ -38,3 +38,12 @@ def test_nothing_to_learn_from(spark):
     models = language.train(df, PIECES)
     assert models == {}
     assert {r.lang_pred for r in language.predict(df, models, PIECES).collect()} == {"und"}
+
+
+def test_a_rare_language_is_learned_beside_a_common_one(spark):
+    common = spark.range(30_000).selectExpr("concat('the house and the dog ', id) as text", "'en' as lang")
+    rare = spark.createDataFrame([("el perro come en la casa", "es"), (None, "fr"), ("no label", None)], "text string, lang string")
+    models = language.train(common.union(rare), PIECES, max_texts=50)
+    assert sorted(models) == ["en", "es"]
+    found = language.predict(spark.createDataFrame([("la casa",), ("the dog",)], "text string"), models, PIECES)
+    assert [row.lang_pred for row in found.collect()] == ["es", "en"]
