@@ -1,8 +1,8 @@
 """Approximate nearest neighbours over balanced posting lists.
 
 A sample of the vectors is halved again and again into clusters of like size,
-whose centroids are few enough for every worker to compare them all. Each
-vector is filed under its nearest centroid and, near a boundary, under others
+whose centroids every worker holds as a graph of near ones and searches along its
+links. Each vector is filed under its nearest centroid and, near a boundary, under others
 almost as near. A query reads only lists whose centroids are not much farther
 than its nearest one, more of them the more lists there are, and scores their
 vectors exactly.
@@ -28,7 +28,9 @@ PART_SIZE = 20_000  # vectors of one list that a task scores together
 COPIES, COPY_RATIO = 6, 1.15  # lists that may hold a vector; their distance relative to the nearest
 LEAST_PROBES, PROBE_RATIO = 24, 1.5  # the same for the lists that a query reads, at least
 PROBE_GROWTH = 2.0  # lists read for each square root of their number; keeps recall over 0.9 on evenly spread vectors
-STEP = 250  # vectors compared with all centroids at once
+STEP = 250  # vectors that search the centroids together
+LINKS = 24  # centroids that each one is linked to, itself included
+LEAST_HELD, FOLLOWED = 40, 8  # centroids that a search holds at least, and those whose links it follows at once
 COMPARED = 100  # queries scored together against a part of a list
 
 
@@ -62,13 +64,58 @@ def lists_to_read(lists: int) -> int:
     return max(LEAST_PROBES, math.ceil(PROBE_GROWTH * math.sqrt(lists)))
 
 
-def near_centroids(points: np.ndarray, centroids: np.ndarray, found: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+class CentroidGraph:
+    """Centroids linked to those nearest to them, so that a search visits only a path and what lies around its end."""
+
+    def __init__(self, centroids: np.ndarray):
+        self.centroids, self.squares = centroids, (centroids ** 2).sum(axis=1)
+        links = min(LINKS, len(centroids))
+        self.links = np.concatenate([np.argpartition(self.squares - 2 * centroids[first:first + STEP] @ centroids.T, links - 1, axis=1)[:, :links]
+                                     for first in range(0, len(centroids), STEP)])
+        # Halving puts near clusters next to each other, so evenly spaced ones are spread over all of them.
+        self.entries = np.arange(0, len(centroids), max(1, math.isqrt(len(centroids)) // 2))
+
+    def _distances(self, points: np.ndarray, reached: np.ndarray) -> np.ndarray:
+        inner = np.einsum("nd,nkd->nk", points, self.centroids[reached])
+        return np.maximum((points ** 2).sum(axis=1)[:, None] + self.squares[reached] - 2 * inner, 0)
+
+    def search(self, points: np.ndarray, found: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each point the ``found`` nearest centroids reached, and their squared distances; infinite where there are fewer.
+
+        All points go on together: each follows the links of the nearest centroids that
+        it has not followed yet, until those it holds lead to none nearer.
+        """
+        width = max(found, LEAST_HELD)
+        held = np.tile(self.entries, (len(points), 1))
+        distance, followed = self._distances(points, held), np.zeros(held.shape, bool)
+        while True:
+            if held.shape[1] > width:
+                best = np.argpartition(distance, width - 1, axis=1)[:, :width]
+                held, distance, followed = (np.take_along_axis(each, best, axis=1) for each in (held, distance, followed))
+            open_ = np.where(followed, np.inf, distance)
+            if not np.isfinite(open_).any():
+                best = np.argsort(distance, axis=1)[:, :found]
+                return np.take_along_axis(held, best, axis=1), np.take_along_axis(distance, best, axis=1)
+            some = min(FOLLOWED, held.shape[1])
+            now = np.argpartition(open_, some - 1, axis=1)[:, :some]
+            np.put_along_axis(followed, now, True, axis=1)
+            reached = self.links[np.take_along_axis(held, now, axis=1)].reshape(len(points), -1)
+            held = np.concatenate([held, reached], axis=1)
+            distance = np.concatenate([distance, self._distances(points, reached)], axis=1)
+            followed = np.concatenate([followed, np.zeros(reached.shape, bool)], axis=1)
+            # A centroid that is held twice counts once, as followed if it was.
+            order = np.lexsort((distance, ~followed, held), axis=1)
+            held, distance, followed = (np.take_along_axis(each, order, axis=1) for each in (held, distance, followed))
+            again = np.zeros(held.shape, bool)
+            again[:, 1:] = held[:, 1:] == held[:, :-1]
+            distance[again], followed[again] = np.inf, True
+
+
+def near_centroids(points: np.ndarray, graph: CentroidGraph, found: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a point and a centroid at most ``ratio`` times as far as its nearest, up to ``found`` each."""
-    squares = (points ** 2).sum(axis=1)[:, None] + (centroids ** 2).sum(axis=1) - 2 * points @ centroids.T
-    found = min(found, len(centroids))
-    chosen = np.argpartition(squares, found - 1, axis=1)[:, :found]
-    distance = np.sqrt(np.maximum(np.take_along_axis(squares, chosen, axis=1), 0))
-    point, at = np.nonzero(distance <= ratio * distance.min(axis=1, keepdims=True) + 1e-6)
+    chosen, squares = graph.search(points, found)
+    distance = np.sqrt(squares)
+    point, at = np.nonzero(np.isfinite(distance) & (distance <= ratio * distance.min(axis=1, keepdims=True) + 1e-6))
     return point, chosen[point, at]
 
 
@@ -77,7 +124,7 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
 
 
-def _lists(vectors: DataFrame, centroids: Broadcast[np.ndarray], found: int, ratio: float) -> DataFrame:
+def _lists(vectors: DataFrame, graph: Broadcast[CentroidGraph], found: int, ratio: float) -> DataFrame:
     """Each ``(id, vector)`` once for every posting list it belongs to."""
 
     @F.arrow_udf("array<int>")
@@ -85,7 +132,7 @@ def _lists(vectors: DataFrame, centroids: Broadcast[np.ndarray], found: int, rat
         for batch in batches:
             for first in range(0, len(batch), STEP):
                 points = _unit(_matrix(batch.slice(first, STEP))).astype(np.float32)
-                point, chosen = near_centroids(points, centroids.value, found, ratio)
+                point, chosen = near_centroids(points, graph.value, found, ratio)
                 ends = np.cumsum(np.bincount(point, minlength=len(points)))
                 yield pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(chosen.astype(np.int32)))
 
@@ -103,14 +150,15 @@ def usable_vectors(df: DataFrame, id_col: str, vector: str) -> DataFrame:
 
 
 def nearest(df: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id",
-            vector: str = "embedding") -> DataFrame:
+            vector: str = "embedding", exact: bool = False) -> DataFrame:
     """``(query_id, rank, id, score)``: each query row's ``k`` nearest other rows found, by cosine.
 
     ``is_query`` is a condition on the column ``id``. Scores are exact cosines in
     double precision; equal ones are ranked by the smaller id. Rows that
     ``usable_vectors`` leaves out take no part. Of equal vectors only the ``k`` + 1
     smallest ids can ever be an answer, so only they are filed, and equal queries
-    are searched once. Ids should be unique; a repeated id counts once.
+    are searched once. Ids should be unique; a repeated id counts once. With ``exact``
+    each query reads all lists, so none of its neighbours is missed.
     """
     checkpoint_root(df.sparkSession)
     rows = materialize(usable_vectors(df, id_col, vector).dropDuplicates(["id"]))
@@ -125,12 +173,14 @@ def nearest(df: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id",
     sample = filed.where(chosen).select("vector").toArrow()["vector"] if count else []
     points = _unit(_matrix(sample)) if len(sample) else np.ones((1, 1))
     centroids = balanced_centroids(points, SAMPLE)
-    shared = df.sparkSession.sparkContext.broadcast(centroids)
-    postings = materialize(_lists(filed, shared, COPIES, COPY_RATIO))
+    shared = df.sparkSession.sparkContext.broadcast(CentroidGraph(centroids))
+    postings = materialize(_lists(filed, shared, 1 if exact else COPIES, COPY_RATIO))
     parts = postings.groupBy("list").agg(F.ceil(F.count("*") / PART_SIZE).alias("parts"))
     dealt = postings.join(parts, "list").select("list", F.pmod(F.xxhash64("id"), "parts").alias("part"),
                                                 F.col("id").alias("held_id"), F.col("vector").alias("held"))
-    probes = _lists(asked, shared, lists_to_read(len(centroids)), PROBE_RATIO).join(parts, "list").select(
+    read = (asked.select("id", "vector", F.explode(F.sequence(F.lit(0), F.lit(len(centroids) - 1))).alias("list")) if exact
+            else _lists(asked, shared, lists_to_read(len(centroids)), PROBE_RATIO))
+    probes = read.join(parts, "list").select(
         "list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
         F.col("id").alias("asked"), F.col("vector").alias("wanted"))
 

@@ -60,3 +60,26 @@ def test_ties_and_unusable_vectors(spark, monkeypatch):
     few = df.where("vec_id in (300, 301)")
     assert [(r.query_id, r.rank, r.id) for r in neighbours.nearest(few, F.col("id") == 300).collect()] == [(300, 1, 301)]
     assert neighbours.nearest(df.limit(0), F.col("id") == 1).collect() == []
+
+
+def test_graph_finds_the_nearest_centroids():
+    rng = np.random.default_rng(8)
+    for count in (1, 2, 30, 1500):
+        centroids = neighbours.balanced_centroids(rng.standard_normal((count * 16, 24)), 16)[:count]
+        points = rng.standard_normal((300, 24)).astype(np.float32)
+        squares = ((points[:, None] - centroids) ** 2).sum(axis=2)
+        wanted = min(10, len(centroids))
+        best = np.argsort(squares, axis=1)[:, :wanted]
+        found, distance = neighbours.CentroidGraph(centroids).search(points, 10)
+        hits = sum(len({*a[np.isfinite(d)]} & {*b}) for a, d, b in zip(found, distance, best))
+        assert hits >= 0.97 * best.size and np.allclose(distance[:, 0], squares[np.arange(300), found[:, 0]], atol=1e-3)
+
+
+def test_exact_search_misses_nothing(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 32)
+    monkeypatch.setattr(neighbours, "PROBE_GROWTH", 0.0)
+    points = np.random.default_rng(6).standard_normal((3000, 48))
+    df = spark.createDataFrame(pa.table({"vec_id": range(len(points)), "embedding": points.tolist()}))
+    expected = brute(dict(enumerate(points)), range(0, len(points), 100), 5)
+    rows = neighbours.nearest(df, F.col("id") % 100 == 0, exact=True).collect()
+    assert {(r.query_id, r.id) for r in rows} == {(q, i) for q, found in expected.items() for i, _ in found}
