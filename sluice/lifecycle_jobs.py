@@ -12,11 +12,13 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.jobs import INGEST_LANDED_CSV_SQL
 from sluice.operators import history
-from sluice.plans import running_report, version_diff
+from sluice.operators.readings import CONTENT_COLS
+from sluice.plans import rebuild, running_report, version_diff
 from sluice.schemas import READINGS
-from sluice.session import new_run_dir
-from sluice.sources import staged_files, tables
+from sluice.session import new_catalog_dir, new_run_dir
+from sluice.sources import sinks, staged_files, tables
 
 EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
 
@@ -60,6 +62,15 @@ def run_published_version_diff(spark: SparkSession, tables_dir: str) -> DataFram
     return version_diff.diff_versions(spark, f"{run}/old", f"{run}/new")
 
 
+def run_rebuild_published_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published readings after a rebuild from staged readings, landed lines and corrections."""
+    readings, lines, batches, fixes = (tables.read_raw(spark, tables_dir, name)
+                                       for name in ("readings", "landing_lines", "batches", "reading_fixes"))
+    published = rebuild.rebuild_published(readings, lines, batches, fixes, new_run_dir(spark, "rebuild"), as_of=NEW_VERSION,
+                                          namespace_location=new_catalog_dir(spark, "rebuild"))
+    return spark.table(sinks.quote(published.detail_table)).select("id", *CONTENT_COLS, "value_category")
+
+
 # --- reference SQL ----------------------------------------------------------------------------
 # An id's state is looked up anew for each time at which anything about it arrived.
 
@@ -126,6 +137,21 @@ WHERE o.id IS NULL OR n.id IS NULL OR o.c.t IS DISTINCT FROM n.c.t OR o.c.v IS D
       OR o.c.c IS DISTINCT FROM n.c.c OR o.c.s IS DISTINCT FROM n.c.s
 """
 
+REBUILD_PUBLISHED_READINGS_SQL = f"""
+WITH c AS (
+  SELECT id, "timestamp", value, category, source_id, batch_id, -1 AS line_id FROM readings
+  UNION ALL
+  SELECT p.id, p."timestamp", p.value, p.category, b.source_id, p.batch_id, p.line_id
+  FROM ({INGEST_LANDED_CSV_SQL}) p LEFT JOIN batches b USING (batch_id)),
+l AS (SELECT c.* FROM c LEFT JOIN batches b USING (batch_id)
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY b.extracted_at DESC NULLS LAST, batch_id DESC, line_id DESC) = 1),
+f AS (SELECT * REPLACE (lower(trim(op, ' ')) AS op) FROM reading_fixes WHERE lower(trim(op, ' ')) IN ('upsert', 'delete')
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY fixed_at DESC, fix_id DESC) = 1),
+r AS (SELECT id, "timestamp", value, category, source_id FROM l WHERE id NOT IN (SELECT id FROM f)
+      UNION ALL SELECT id, "timestamp", value, category, source_id FROM f WHERE op = 'upsert')
+SELECT *, CASE WHEN value < 25 THEN 'low' WHEN value < 75 THEN 'medium' ELSE 'high' END AS value_category FROM r WHERE value IS NOT NULL
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Job name to reference SQL, for every job here whose result SQL can state exactly."""
@@ -133,5 +159,6 @@ def reference_sql() -> dict[str, str]:
         "compact_staged_batches": COMPACT_STAGED_BATCHES_SQL,
         "incremental_quality_report": INCREMENTAL_QUALITY_REPORT_SQL,
         "published_version_diff": PUBLISHED_VERSION_DIFF_SQL,
+        "rebuild_published_readings": REBUILD_PUBLISHED_READINGS_SQL,
         "reading_version_history": READING_VERSION_HISTORY_SQL,
     }

@@ -69,13 +69,9 @@ def stamp_processing_date(df: DataFrame, as_of=None, out: str = "processing_date
 
 
 def enrich(df: DataFrame, as_of=None, value_col: str = "value", ts_col: str = "timestamp") -> DataFrame:
-    """Add value_rounded, value_category, processing_date and is_weekend in one projection."""
-    return df.withColumns({
-        "value_rounded": round_half_up(value_col, 2),
-        "value_category": band(value_col),
-        "processing_date": run_date(as_of),
-        "is_weekend": is_weekend_utc(ts_col),
-    })
+    """Add value_rounded, value_category, processing_date and is_weekend; Spark makes it one projection."""
+    banded = df.withColumns({"value_rounded": round_half_up(value_col, 2), "value_category": band(value_col)})
+    return flag_weekend(stamp_processing_date(banded, as_of), ts_col)
 
 
 def rows_with_nulls(df: DataFrame, cols: Sequence[str]) -> DataFrame:

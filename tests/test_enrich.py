@@ -97,3 +97,12 @@ def test_enrich_is_one_projection(spark, sf001):
 
     plan = enrich(readings(spark, sf001), "2026-06-01")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_stamps_are_the_run_s_own(spark):
+    from sluice.operators.enrich import stamp_ingestion_time, stamp_processing_date
+
+    df = stamp_processing_date(stamp_ingestion_time(spark.range(2), "2026-05-31T23:30:00-02:00"), "2026-05-31T23:30:00-02:00")
+    assert df.columns == ["id", "timestamp", "processing_date"]
+    assert {(row[0], str(row[1])) for row in df.selectExpr("unix_seconds(timestamp)", "processing_date").collect()} == {(1780277400, "2026-06-01")}
+    assert stamp_ingestion_time(spark.range(1)).first().timestamp is not None
