@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sluice.jobs import INGEST_LANDED_CSV_SQL
 from sluice.operators import history
 from sluice.operators.readings import CONTENT_COLS
-from sluice.plans import rebuild, running_report, version_diff
+from sluice.plans import checked_publish, rebuild, running_report, version_diff, withdrawal
 from sluice.schemas import READINGS
 from sluice.session import new_catalog_dir, new_run_dir
 from sluice.sources import sinks, staged_files, tables
@@ -71,6 +71,28 @@ def run_rebuild_published_readings(spark: SparkSession, tables_dir: str) -> Data
     return spark.table(sinks.quote(published.detail_table)).select("id", *CONTENT_COLS, "value_category")
 
 
+def run_withdraw_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published readings after all batches of other environments than prod were taken back out."""
+    root = new_run_dir(spark, "withdrawal")
+    readings, batches, fixes = (tables.read_raw(spark, tables_dir, name) for name in ("readings", "batches", "reading_fixes"))
+    withdrawal.publish_current(readings, batches, fixes, root)
+    withdrawal.withdraw(batches.where(~F.col("env").eqNullSafe("prod")), readings, batches, root)
+    return withdrawal.read_published(spark, root).drop("batch_id")
+
+
+def run_publish_after_quality_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings published by two runs that hold back each day whose new version fails the quality check."""
+    root = new_run_dir(spark, "checked-publish")
+    for moment in (OLD_VERSION, NEW_VERSION):
+        checked_publish.publish_checked(tables.readings(spark, tables_dir), tables.batches(spark, tables_dir), root, moment)
+    return checked_publish.read_checked(spark, root)
+
+
+def run_daily_figure_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each day's published count and average moved since the morning after."""
+    return history.daily_restatements(run_reading_version_history(spark, tables_dir))
+
+
 # --- reference SQL ----------------------------------------------------------------------------
 # An id's state is looked up anew for each time at which anything about it arrived.
 
@@ -152,13 +174,67 @@ r AS (SELECT id, "timestamp", value, category, source_id FROM l WHERE id NOT IN
 SELECT *, CASE WHEN value < 25 THEN 'low' WHEN value < 75 THEN 'medium' ELSE 'high' END AS value_category FROM r WHERE value IS NOT NULL
 """
 
+WITHDRAW_BATCHES_SQL = """
+WITH l AS (
+  SELECT r.* FROM readings r LEFT JOIN batches b USING (batch_id) WHERE b.batch_id IS NULL OR b.env = 'prod'
+  QUALIFY row_number() OVER (PARTITION BY r.id ORDER BY b.extracted_at DESC NULLS LAST, r.batch_id DESC) = 1),
+f AS (
+  SELECT * REPLACE (lower(trim(op, ' ')) AS op) FROM reading_fixes WHERE lower(trim(op, ' ')) IN ('upsert', 'delete')
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY fixed_at DESC, fix_id DESC) = 1)
+SELECT id, "timestamp", value, category, source_id, NULL AS fix_id FROM l WHERE id NOT IN (SELECT id FROM f)
+UNION ALL
+SELECT id, "timestamp", value, category, source_id, fix_id FROM f
+WHERE op = 'upsert' AND (id IN (SELECT id FROM l) OR id NOT IN (SELECT id FROM readings))
+"""
+
+PUBLISH_AFTER_QUALITY_CHECK_SQL = f"""
+WITH v AS (
+  SELECT t.run, r.*, CAST(timezone('UTC', r."timestamp") AS DATE) AS reading_date
+  FROM (VALUES (1, TIMESTAMPTZ '{OLD_VERSION.isoformat()}'), (2, TIMESTAMPTZ '{NEW_VERSION.isoformat()}')) t(run, run_time)
+  JOIN batches b ON b.landed_at <= t.run_time JOIN readings r USING (batch_id)),
+s AS (
+  SELECT run, reading_date, count(*) AS n,
+         count(DISTINCT {{'i': id, 't': "timestamp", 'v': value, 'c': category, 's': source_id, 'b': batch_id}}) AS d,
+         6 * count(*) - count(id) - count("timestamp") - count(value) - count(category) - count(source_id) - count(batch_id) AS nulls
+  FROM v GROUP BY ALL),
+p AS (SELECT reading_date, max(run) AS run FROM s WHERE 100 - 100.0 * nulls / (6 * n) - 100.0 * (n - d) / n >= 90 GROUP BY ALL)
+SELECT id, "timestamp", value, category, source_id, batch_id, v.reading_date
+FROM v JOIN p ON v.run = p.run AND v.reading_date IS NOT DISTINCT FROM p.reading_date
+"""
+
+# Each id is looked up for every day that any of its versions falls on.
+DAILY_FIGURE_RESTATEMENTS_SQL = """
+WITH e AS (
+  SELECT DISTINCT r.id, b.landed_at AS seen, 0 AS kind, b.extracted_at AS made, r.batch_id AS number, true AS present,
+         CAST(timezone('UTC', r."timestamp") AS DATE) AS day, r.value
+  FROM readings r JOIN batches b USING (batch_id)
+  UNION ALL
+  SELECT id, fixed_at, 1, fixed_at, fix_id, lower(trim(op, ' ')) = 'upsert', CAST(timezone('UTC', "timestamp") AS DATE), value
+  FROM reading_fixes WHERE lower(trim(op, ' ')) IN ('upsert', 'delete')),
+k AS (
+  SELECT k.day AS reading_date, e.*, timezone('UTC', k.day + INTERVAL 32 HOUR) AS published
+  FROM (SELECT DISTINCT id, day FROM e WHERE day IS NOT NULL) k JOIN e ON e.id = k.id),
+f AS (SELECT * FROM (SELECT * FROM k WHERE seen <= published QUALIFY row_number() OVER (
+        PARTITION BY id, reading_date ORDER BY kind DESC, made DESC, number DESC) = 1) WHERE present AND day = reading_date),
+l AS (SELECT * FROM (SELECT * FROM k QUALIFY row_number() OVER (
+        PARTITION BY id, reading_date ORDER BY kind DESC, made DESC, number DESC) = 1) WHERE present AND day = reading_date)
+SELECT coalesce(f.reading_date, l.reading_date), count(f.id), count(l.id), count(*) FILTER (WHERE f.id IS NULL),
+       count(*) FILTER (WHERE l.id IS NULL),
+       count(*) FILTER (WHERE f.id IS NOT NULL AND l.id IS NOT NULL AND f.value IS DISTINCT FROM l.value),
+       avg(f.value) FILTER (WHERE NOT isnan(f.value)), avg(l.value) FILTER (WHERE NOT isnan(l.value))
+FROM f FULL JOIN l ON f.id = l.id AND f.reading_date = l.reading_date GROUP BY 1
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Job name to reference SQL, for every job here whose result SQL can state exactly."""
     return {
         "compact_staged_batches": COMPACT_STAGED_BATCHES_SQL,
+        "daily_figure_restatements": DAILY_FIGURE_RESTATEMENTS_SQL,
         "incremental_quality_report": INCREMENTAL_QUALITY_REPORT_SQL,
+        "publish_after_quality_check": PUBLISH_AFTER_QUALITY_CHECK_SQL,
         "published_version_diff": PUBLISHED_VERSION_DIFF_SQL,
         "rebuild_published_readings": REBUILD_PUBLISHED_READINGS_SQL,
         "reading_version_history": READING_VERSION_HISTORY_SQL,
+        "withdraw_batches": WITHDRAW_BATCHES_SQL,
     }

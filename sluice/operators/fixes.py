@@ -8,6 +8,8 @@ where both sides have at most one row per id.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,16 +37,18 @@ def effective_fixes(fixes: DataFrame) -> DataFrame:
     return best.select("id", *[F.col(f"f.{c}").alias(c) for c in ["fix_id", "op", *CONTENT_COLS]])
 
 
-def apply_fixes(current: DataFrame, winners: DataFrame) -> DataFrame:
+def apply_fixes(current: DataFrame, winners: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Merge winning fixes into current readings (one row per id on both sides).
 
     Delete removes the id; upsert replaces timestamp, value, category and
     source_id (NULLs copied as NULL), inserting the id when absent. Applying
     the same fixes again leaves the result unchanged. Output: id, timestamp,
-    value, category, source_id, fix_id (the applied fix; NULL when none).
+    value, category, source_id, fix_id (the applied fix; NULL when none) and the
+    ``carried`` columns of ``current``, NULL for inserted ids.
     """
     prior_fix = F.col("fix_id") if "fix_id" in current.columns else F.lit(None).cast("long")
-    cur = current.select("id", *[F.col(c).alias(f"cur_{c}") for c in CONTENT_COLS], prior_fix.alias("cur_fix_id"))
+    cur = current.select("id", *[F.col(c).alias(f"cur_{c}") for c in [*CONTENT_COLS, *carried]],
+                         prior_fix.alias("cur_fix_id"))
     fx = winners.select("id", "fix_id", "op", *[F.col(c).alias(f"fix_{c}") for c in CONTENT_COLS])
     merged = cur.join(fx, "id", "full_outer")
     upsert = F.col("op") == F.lit("upsert")
@@ -53,6 +57,7 @@ def apply_fixes(current: DataFrame, winners: DataFrame) -> DataFrame:
         "id",
         *[F.when(upsert, F.col(f"fix_{c}")).otherwise(F.col(f"cur_{c}")).alias(c) for c in CONTENT_COLS],
         F.when(upsert, F.col("fix_id")).otherwise(F.col("cur_fix_id")).alias("fix_id"),
+        *[F.col(f"cur_{c}").alias(c) for c in carried],
     )
 
 

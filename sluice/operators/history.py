@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date, utc_day_number
 from sluice.operators.fixes import FIX_OPS, apply_fixes, effective_fixes, normalized_op
 from sluice.operators.readings import CONTENT_COLS, latest_reading_per_id
 from sluice.session import as_utc
@@ -71,3 +72,27 @@ def current_at(readings: DataFrame, batches: DataFrame, fixes: DataFrame, moment
     landed = readings.join(arrived.select("batch_id"), "batch_id", "left_semi")
     current = apply_fixes(latest_reading_per_id(landed, arrived), effective_fixes(fixes.where(F.col("fixed_at") <= moment)))
     return current.select("id", *CONTENT_COLS)
+
+
+def daily_restatements(history: DataFrame, hour: int = 8) -> DataFrame:
+    """How far each UTC day's figures moved since they were first published, at ``hour`` on the next day.
+
+    ``history`` holds the versions of all readings. A day's first figures rest on
+    the versions current at its publication, its latest on those that last.
+    Readings that moved to another day are removed from one and added to the
+    other; averages skip NULL and NaN. Readings without a time belong to no day.
+    """
+    published = F.timestamp_micros((utc_day_number("timestamp") + 1) * MICROS_PER_DAY + hour * MICROS_PER_HOUR)
+    lasting = F.col("valid_to").isNull()
+    versions = history.where("timestamp is not null").select(
+        "id", utc_date("timestamp").alias("reading_date"), F.struct("value").alias("held"), lasting.alias("latest"),
+        ((F.col("valid_from") <= published) & (lasting | (F.col("valid_to") > published))).alias("first"))
+    # At most one version of an id is current at a time, so each maximum picks the only one there is.
+    readings = versions.where("first or latest").groupBy("id", "reading_date").agg(
+        *[F.max(F.when(F.col(name), F.col("held"))).alias(name) for name in ("first", "latest")])
+    first, latest = F.col("first").isNotNull(), F.col("latest").isNotNull()
+    return readings.groupBy("reading_date").agg(
+        F.count("first").alias("first_count"), F.count("latest").alias("latest_count"),
+        F.count_if(latest & ~first).alias("added_count"), F.count_if(first & ~latest).alias("removed_count"),
+        F.count_if(first & latest & ~F.col("first.value").eqNullSafe(F.col("latest.value"))).alias("changed_count"),
+        *[F.avg(F.when(~F.isnan(f"{name}.value"), F.col(f"{name}.value"))).alias(f"{name}_avg") for name in ("first", "latest")])
