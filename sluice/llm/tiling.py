@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,20 @@ from pyspark.sql import functions as F
 from sluice.llm.arrow import stretches
 from sluice.session import checkpoint_root, materialize
 
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"  # no spaces between words
 WORDS = re.compile(r"\w+")
+WORDS_AND_SIGNS = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
 FACTOR = np.uint64(0x9E3779B97F4A7C15)  # odd
 BLOCK_WORDS = 2_000_000  # benchmark words that one pass over the documents looks for
 STRETCH = 1_000_000  # characters searched together
 MATCHES = "array<struct<item_id: string, coverage: double, tiles: int>>"
 
 
+def split_words(text: str | None) -> list[str]:
+    """Lower-cased words; in scripts that put no spaces between words, each character is one."""
+    return (WORDS if text is None or text.isascii() else WORDS_AND_SIGNS).findall((text or "").lower())
+
+
 def _powers(count: int) -> np.ndarray:
     return np.concatenate([np.ones(1, np.uint64), np.full(count, FACTOR)]).cumprod(dtype=np.uint64)
 
@@ -79,19 +87,39 @@ def greedy_tiles(item: np.ndarray, document: np.ndarray, min_match: int) -> list
 
 
 class BenchmarkBlock:
-    """Some benchmark items with an index of their seeds."""
+    """Some benchmark items with an index of their telling seeds.
+
+    Seeds that stand in many items, such as a common opening, are left out of an
+    item's index as long as they could not cover enough of it by themselves. A text
+    that leaks the item thus holds at least one of the seeds that are left.
+    """
 
     def __init__(self, items: list[tuple[str, list[str]]], min_match: int, coverage: float):
         self.min_match, self.coverage = min_match, coverage
         self.names = [name for name, _ in items]
         self.known: dict[str, int] = {}
         self.items = [np.array([self.known.setdefault(word, len(self.known)) for word in words]) for _, words in items]
-        every = np.concatenate([np.append(item, -1) for item in self.items]) if items else np.zeros(0, int)
-        owner = np.repeat(np.arange(len(items)), [len(item) + 1 for item in self.items])
-        first = np.cumsum([0, *(len(item) + 1 for item in self.items)])
-        at, codes = self._seeds(every)
+        own = [self._seeds(item)[1] for item in self.items]
+        every = np.concatenate(own) if own else np.zeros(0, np.uint64)
+        _, place, counts = np.unique(every, return_inverse=True, return_counts=True)
+        bounds = np.cumsum([0, *map(len, own)])
+        telling = [self._telling(counts[place[first:last]]) for first, last in zip(bounds, bounds[1:])]
+        codes = np.concatenate([seeds[chosen] for seeds, chosen in zip(own, telling)]) if own else every
+        owner = np.repeat(np.arange(len(items)), [chosen.sum() for chosen in telling])
         order = np.argsort(codes, kind="stable")
-        self.codes, self.owner, self.at = codes[order], owner[at[order]], (at - first[owner[at]])[order]
+        self.codes, self.owner = codes[order], owner[order]
+
+    def _telling(self, counts: np.ndarray) -> np.ndarray:
+        """Which seeds of an item to look up, by how often each stands in all items: the rarest that cannot all be missed."""
+        rank = np.empty(len(counts), int)
+        rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+        around = np.pad(rank, self.min_match - 1, constant_values=len(counts))
+        covered_from = np.sort(np.lib.stride_tricks.sliding_window_view(around, self.min_match).min(axis=1))
+        return rank >= covered_from[self._needed(len(covered_from)) - 1]
+
+    def _needed(self, words: int) -> int:
+        """The fewest covered words that make an item of so many words leaked."""
+        return max(1, ceil(self.coverage * words - 1e-9))
 
     def _seeds(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and code of each run of ``min_match`` known words; -1 marks unknown words and text ends."""
@@ -106,7 +134,7 @@ class BenchmarkBlock:
 
     def search(self, texts: list[str | None]) -> list[list[dict]]:
         """The items that each text leaks."""
-        split = [WORDS.findall((text or "").lower()) + [""] for text in texts]
+        split = [split_words(text) + [""] for text in texts]
         words = np.array([self.known.get(word, -1) for own in split for word in own])
         bounds = np.cumsum([0, *map(len, split)])
         starts, codes = self._seeds(words)
@@ -116,23 +144,26 @@ class BenchmarkBlock:
         seed = np.arange(counts.sum()) + np.repeat(low[shared] - (np.cumsum(counts) - counts), counts)
         text = np.repeat(np.searchsorted(bounds, starts[shared], "right") - 1, counts)
         found: list[list[dict]] = [[] for _ in texts]
-        spots = np.unique(np.stack([text, self.owner[seed], self.at[seed]]), axis=1)
-        if not spots.size:
-            return found
-        changes = np.flatnonzero(np.any(np.diff(spots[:2]), axis=0)) + 1
-        for part in np.split(spots, changes, axis=1):
-            document, owner = int(part[0, 0]), int(part[1, 0])
-            item = self.items[owner]
-            reach = np.minimum(np.diff(part[2], append=len(item)), self.min_match).sum()
-            if reach < self.coverage * len(item):
+        for pair in np.unique(text * len(self.items) + self.owner[seed]).tolist():
+            document, owner = divmod(pair, len(self.items))
+            item, needed = self.items[owner], self._needed(len(self.items[owner]))
+            first, last = np.searchsorted(starts, bounds[document:document + 2])
+            at = np.flatnonzero(np.isin(self._seeds(item)[1], codes[first:last]))
+            if np.minimum(np.diff(at, append=len(item)), self.min_match).sum() < needed:
                 continue  # even if every shared seed became a tile, they would cover too little
             tiles = greedy_tiles(item, words[bounds[document]:bounds[document + 1] - 1], self.min_match)
-            covered = sum(length for _, _, length in tiles) / len(item)
-            if covered >= self.coverage:
-                found[document].append({"item_id": self.names[owner], "coverage": covered, "tiles": len(tiles)})
+            covered = sum(length for _, _, length in tiles)
+            if covered >= needed:
+                found[document].append({"item_id": self.names[owner], "coverage": covered / len(item), "tiles": len(tiles)})
         return found
 
 
+def equal_items(benchmark: DataFrame, item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """``(item_id, searched_as)``, both as text: the smallest id among the items of equal text, under which leaks name them."""
+    items = benchmark.select(F.col(item_id).cast("string").alias("item_id"), F.col(item_text).alias("text")).where("text is not null")
+    return items.join(items.groupBy("text").agg(F.min("item_id").alias("searched_as")), "text").select("item_id", "searched_as")
+
+
 def _blocks(benchmark: DataFrame, item_id: str, item_text: str, min_match: int,
             coverage: float) -> Iterator[BenchmarkBlock]:
     """The benchmark in blocks of bounded size; items of equal text count once, under the smallest id."""
@@ -140,7 +171,7 @@ def _blocks(benchmark: DataFrame, item_id: str, item_text: str, min_match: int,
              .where("text is not null").groupBy("text").agg(F.min("id").alias("id")))
     block, size = [], 0
     for row in items.toLocalIterator():
-        words = WORDS.findall(row.text.lower())
+        words = split_words(row.text)
         if len(words) >= min_match:
             block.append((row.id, words))
             size += len(words)
@@ -158,7 +189,7 @@ def with_leaks(df: DataFrame, benchmark: DataFrame, text: str = "text", item_id:
     Each entry holds the item's id as text, the covered share and the number of
     tiles; a clean row has an empty list. Case and punctuation do not count.
     Items of fewer than ``min_match`` words prove nothing and are left out, as
-    are NULL items. A benchmark too large for one block is searched in several
+    are NULL items. Items of equal text count once; ``equal_items`` lists them. A benchmark too large for one block is searched in several
     passes, so its size is no limit.
     """
     checkpoint_root(df.sparkSession)
