@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -39,7 +39,7 @@ MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]")
 ODDS = 14.0  # natural log: fewer than one candidate in a million is a credential
 EVEN = math.log(1 / 10)  # for each character while no ordinary string is known: all ten kinds are as likely
 SPANS = "array<struct<kind: string, start: int, end: int>>"
-REMEMBERED = 100_000
+REMEMBERED = 4_000_000  # characters of judged strings that a worker keeps; only speed depends on it
 
 
 def known_spans(text: str) -> list[tuple[int, int, str, str]]:
@@ -49,9 +49,12 @@ def known_spans(text: str) -> list[tuple[int, int, str, str]]:
 
 
 def _long_strings(text: str, known: list[tuple[int, int, str, str]]) -> Iterator[re.Match]:
-    """Long strings that no known pattern touches."""
+    """Long strings that no known pattern touches, found in one pass over both in order."""
+    waiting, reached = deque(sorted((start, end) for start, end, _, _ in known)), 0
     for found in LONG_STRING.finditer(text):
-        if not any(start < found.end() and found.start() < end for start, end, _, _ in known):
+        while waiting and waiting[0][0] < found.end():
+            reached = max(reached, waiting.popleft()[1])
+        if reached <= found.start():
             yield found
 
 
@@ -99,11 +102,14 @@ class Scanner:
         self.ordinary = [formats.get(kind) for kind in ORDINARY]
         self.secret = [automaton for kind, automaton in formats.items() if kind not in ORDINARY]
         self.judged: dict[str, bool] = {}
+        self.held = 0
 
     def is_secret(self, value: str) -> bool:
         if value not in self.judged:
-            if len(self.judged) >= REMEMBERED:
+            self.held += len(value)
+            if self.held > REMEMBERED:
                 self.judged.clear()
+                self.held = len(value)
             best = max(automaton.log_probability(value) for automaton in self.secret)
             others = self.ordinary[1 - _half(value)]
             self.judged[value] = best - (others.log_probability(value) if others else EVEN * len(value)) > ODDS

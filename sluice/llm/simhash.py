@@ -163,6 +163,7 @@ def keep_one_per_group(df: DataFrame, id_col: str = "doc_id", text: str = "text"
     """
     groups = near_duplicate_groups(df.where(F.col(id_col).isNotNull()), id_col, text, shingle, max_bits)
     kept = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    survivors = df.join(kept, id_col, "left_semi").withColumn("_text_hash", F.xxhash64(text))
-    return (survivors.dropDuplicates([id_col, "_text_hash"]).drop("_text_hash")
+    survivors = df.join(kept, id_col, "left_semi").select(
+        F.struct(*df.columns).alias("row"), F.col(id_col).alias("id"), F.xxhash64(text).alias("hash"))
+    return (survivors.dropDuplicates(["id", "hash"]).select("row.*")
             .unionByName(df.where(F.col(id_col).isNull())).select(df.columns))

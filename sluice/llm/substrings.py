@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 ROWS_PER_STRETCH = 250
+BYTES_PER_STRETCH = 4_000_000  # fewer rows of long texts share a stretch
 BYTES_PER_RANGE = 24_000_000  # of text, whose windows are counted in one task
 FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 INVERSE = pow(FACTOR, -1, 2**64)
@@ -81,7 +82,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", windo
     """
     kept = [c for c in df.columns if c not in ("n_words", "removed")]
     rows, size = df.agg(F.count("*"), F.sum(F.octet_length(text))).first()
-    stretches, ranges = rows // ROWS_PER_STRETCH + 1, (size or 0) // BYTES_PER_RANGE + 1
+    stretches, ranges = max(rows // ROWS_PER_STRETCH, (size or 0) // BYTES_PER_STRETCH) + 1, (size or 0) // BYTES_PER_RANGE + 1
     dealt = df.select(*kept, F.pmod(F.xxhash64(key, text), F.lit(stretches)).alias("_stretch"))
     width = np.uint64(2**64 // ranges + 1) if ranges > 1 else None
 

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import pytest
 
@@ -86,3 +87,40 @@ def test_report(spark, corpus, tmp_path):
     assert re.fullmatch(r"assign:\d+:\d+", rows[1].spans)
     assert rows[1].base_sha256 == hashlib.sha256(rows[1].spans.encode()).hexdigest()
     assert rows[901].spans == "" and rows[901].base_sha256 == hashlib.sha256(b"").hexdigest()
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_long_strings_apart_from_known_spans(seed):
+    rng = random.Random(seed)
+    parts = ["token=abcdefgh", "a1" * 12, "AKIA" + "Q" * 18, "plainlongstring0123", "x", "secret: zzzzzzzzzzzzzzzzzz99", "-"]  # made up
+    text = "".join(rng.choice(parts) + rng.choice(["", " "]) for _ in range(40))
+    known = secrets.known_spans(text)
+    plain = [found.span() for found in secrets.LONG_STRING.finditer(text)
+             if all(end <= found.start() or found.end() <= start for start, end, _, _ in known)]
+    assert [found.span() for found in secrets._long_strings(text, known)] == plain
+
+
+def test_known_spans_equal_a_plain_scan():
+    rng = random.Random(1)
+    for _ in range(200):
+        text = "".join(rng.choice(["AKIA", "0af3", "Z9", " ", "token", "=", '"', "q.", "API_key", ":"]) for _ in range(60))
+        spans = {(s["kind"], s["start"], s["end"]) for s in secrets.Scanner({}).spans(text)}
+        for kind, start, letters, least in (("access", "AKIA", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 20), ("hex", "", "0123456789abcdef", 24)):
+            at, expected = 0, set()
+            while at < len(text):
+                end = at + len(start)
+                while end < len(text) and text[end] in letters:
+                    end += 1
+                if text.startswith(start, at) and end > at + len(start):
+                    expected |= {(kind, at, end)} if end - at >= least else set()
+                    at = end
+                else:
+                    at += 1
+            assert {span for span in spans if span[0] == kind} == expected
+
+
+def test_many_known_spans_in_one_text_stay_fast():
+    text = " ".join(f"token=made-up-{i:06d} plainlongstring{i:06d}" for i in range(20000))
+    start = time.process_time()
+    assert len(list(secrets._long_strings(text, secrets.known_spans(text)))) == 20000
+    assert time.process_time() - start < 3
