@@ -4,8 +4,10 @@ A sample of the vectors is halved again and again into clusters of like size,
 whose centroids every worker holds as a graph of near ones and searches along its
 links. Each vector is filed under its nearest centroid and, near a boundary, under others
 almost as near. A query reads only lists whose centroids are not much farther
-than its nearest one, more of them the more lists there are, and scores their
-vectors exactly.
+than its nearest one, more of them the more lists there are. Lists that lie near
+each other form a block: a vector or a query travels once to each block that holds
+any of its lists. There single precision finds the few candidates that may be
+among the nearest, and only they are scored exactly.
 """
 
 from __future__ import annotations
@@ -18,20 +20,23 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.session import checkpoint_root, materialize
 
 LIST_SIZE = 256  # vectors a posting list should hold
 MOST_LISTS = 8192  # beyond, lists grow and are searched in parts
 SAMPLE, LEAST_SAMPLE = 16, 1000  # sampled vectors for each list, and in all
-PART_SIZE = 20_000  # vectors of one list that a task scores together
+BLOCKS = 256  # groups of neighbouring lists, at most about twice as many
+PART_SIZE = 200_000  # vectors of one block, and queries to it, that a task scores together
 COPIES, COPY_RATIO = 6, 1.15  # lists that may hold a vector; their distance relative to the nearest
 LEAST_PROBES, PROBE_RATIO = 24, 1.5  # the same for the lists that a query reads, at least
 PROBE_GROWTH = 2.0  # lists read for each square root of their number; keeps recall over 0.9 on evenly spread vectors
 STEP = 250  # vectors that search the centroids together
 LINKS = 24  # centroids that each one is linked to, itself included
 LEAST_HELD, FOLLOWED = 40, 8  # centroids that a search holds at least, and those whose links it follows at once
-COMPARED = 100  # queries scored together against a part of a list
+COMPARED = 100  # queries scored together against a list
+SLACK = 1e-5  # more than single precision can be off in a cosine
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -75,40 +80,44 @@ class CentroidGraph:
         # Halving puts near clusters next to each other, so evenly spaced ones are spread over all of them.
         self.entries = np.arange(0, len(centroids), max(1, math.isqrt(len(centroids)) // 2))
 
-    def _distances(self, points: np.ndarray, reached: np.ndarray) -> np.ndarray:
-        inner = np.einsum("nd,nkd->nk", points, self.centroids[reached])
-        return np.maximum((points ** 2).sum(axis=1)[:, None] + self.squares[reached] - 2 * inner, 0)
-
     def search(self, points: np.ndarray, found: int) -> tuple[np.ndarray, np.ndarray]:
         """For each point the ``found`` nearest centroids reached, and their squared distances; infinite where there are fewer.
 
         All points go on together: each follows the links of the nearest centroids that
-        it has not followed yet, until those it holds lead to none nearer.
+        it has not followed yet, until those it holds lead to none nearer. A centroid is
+        measured once for each point, when a link first leads to it.
         """
-        width = max(found, LEAST_HELD)
-        held = np.tile(self.entries, (len(points), 1))
-        distance, followed = self._distances(points, held), np.zeros(held.shape, bool)
+        width, own = max(found, LEAST_HELD), (points ** 2).sum(axis=1)
+        each, nearest = np.arange(len(points))[:, None], self.entries
+        held = np.tile(nearest, (len(points), 1))
+        distance = np.maximum(own[:, None] + self.squares[nearest] - 2 * points @ self.centroids[nearest].T, 0)
+        followed, seen = np.zeros(held.shape, bool), np.zeros((len(points), len(self.centroids)), bool)
+        seen[:, nearest] = True
+        last = np.empty(seen.shape, np.int16)
         while True:
             if held.shape[1] > width:
                 best = np.argpartition(distance, width - 1, axis=1)[:, :width]
-                held, distance, followed = (np.take_along_axis(each, best, axis=1) for each in (held, distance, followed))
+                held, distance, followed = held[each, best], distance[each, best], followed[each, best]
             open_ = np.where(followed, np.inf, distance)
             if not np.isfinite(open_).any():
                 best = np.argsort(distance, axis=1)[:, :found]
-                return np.take_along_axis(held, best, axis=1), np.take_along_axis(distance, best, axis=1)
+                return held[each, best], distance[each, best]
             some = min(FOLLOWED, held.shape[1])
             now = np.argpartition(open_, some - 1, axis=1)[:, :some]
-            np.put_along_axis(followed, now, True, axis=1)
-            reached = self.links[np.take_along_axis(held, now, axis=1)].reshape(len(points), -1)
-            held = np.concatenate([held, reached], axis=1)
-            distance = np.concatenate([distance, self._distances(points, reached)], axis=1)
-            followed = np.concatenate([followed, np.zeros(reached.shape, bool)], axis=1)
-            # A centroid that is held twice counts once, as followed if it was.
-            order = np.lexsort((distance, ~followed, held), axis=1)
-            held, distance, followed = (np.take_along_axis(each, order, axis=1) for each in (held, distance, followed))
-            again = np.zeros(held.shape, bool)
-            again[:, 1:] = held[:, 1:] == held[:, :-1]
-            distance[again], followed[again] = np.inf, True
+            reached = self.links[held[each, now]].reshape(len(points), -1)
+            place = np.arange(reached.shape[1], dtype=np.int16)
+            last[each, reached] = place  # of several links to one centroid, one counts
+            new = np.repeat(np.isfinite(open_[each, now]), self.links.shape[1], axis=1)
+            new &= (last[each, reached] == place) & ~seen[each, reached]
+            followed[each, now] = True
+            point, at = np.nonzero(new)
+            centroid = reached[point, at]
+            seen[point, centroid] = True
+            measured = np.full(reached.shape, np.inf, distance.dtype)
+            inner = np.einsum("nd,nd->n", points[point], self.centroids[centroid])
+            measured[point, at] = np.maximum(own[point] + self.squares[centroid] - 2 * inner, 0)
+            held, distance = np.concatenate([held, reached], axis=1), np.concatenate([distance, measured], axis=1)
+            followed = np.concatenate([followed, ~new], axis=1)
 
 
 def near_centroids(points: np.ndarray, graph: CentroidGraph, found: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
@@ -119,34 +128,120 @@ def near_centroids(points: np.ndarray, graph: CentroidGraph, found: int, ratio:
     return point, chosen[point, at]
 
 
+def _whole(values: pa.Array | pa.ChunkedArray) -> pa.Array:
+    return values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
+    """Vectors as rows, in the precision they came in."""
+    vectors = _whole(vectors)
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
+def _exact_units(vectors: np.ndarray) -> np.ndarray:
+    return _unit(vectors.astype(np.float64))
 
 
-def _lists(vectors: DataFrame, graph: Broadcast[CentroidGraph], found: int, ratio: float) -> DataFrame:
-    """Each ``(id, vector)`` once for every posting list it belongs to."""
+def _rough_units(vectors: np.ndarray) -> np.ndarray:
+    """Unit vectors in single precision, worked out a few at a time."""
+    units = np.empty(vectors.shape, np.float32)
+    for first in range(0, len(vectors), 10_000):
+        units[first:first + 10_000] = _exact_units(vectors[first:first + 10_000])
+    return units
 
-    @F.arrow_udf("array<int>")
+
+def _with_lists(vectors: DataFrame, graph: Broadcast[CentroidGraph], found: int, ratio: float, per_block: int) -> DataFrame:
+    """Add ``blocks``: for each block that holds posting lists of the vector, its number and those lists."""
+
+    @F.arrow_udf("array<struct<block: int, lists: array<int>>>")
     def choose(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for first in range(0, len(batch), STEP):
-                points = _unit(_matrix(batch.slice(first, STEP))).astype(np.float32)
+                points = _rough_units(_matrix(batch.slice(first, STEP)))
                 point, chosen = near_centroids(points, graph.value, found, ratio)
-                ends = np.cumsum(np.bincount(point, minlength=len(points)))
-                yield pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(chosen.astype(np.int32)))
-
-    return vectors.select("id", "vector", F.explode(choose.asNondeterministic()("vector")).alias("list"))
-
-
-def usable_vectors(df: DataFrame, id_col: str, vector: str) -> DataFrame:
-    """``(id, vector)`` of the rows with an id and a finite vector that is not zero, of the most common length."""
-    column = F.col(vector).cast("array<double>")
-    rows = df.select(F.col(id_col).alias("id"), column.alias("vector")).where(
+                order = np.lexsort((chosen, point))
+                point, chosen = point[order], chosen[order].astype(np.int32)
+                block = chosen // per_block
+                starts = np.flatnonzero(np.append(True, (np.diff(point) != 0) | (np.diff(block) != 0)))
+                lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(chosen)), pa.int32()), pa.array(chosen))
+                ends = np.cumsum(np.bincount(point[starts], minlength=len(points)))
+                yield pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.StructArray.from_arrays(
+                    [pa.array(block[starts]), lists], ["block", "lists"]))
+
+    return vectors.withColumn("blocks", choose.asNondeterministic()("vector"))
+
+
+def _rows_by_list(lists: pa.ChunkedArray, kept: np.ndarray) -> dict[int, np.ndarray]:
+    """The kept rows that belong to each list."""
+    lists = _whole(lists)
+    row, number = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+    row, number = row[kept[row]], number[kept[row]]
+    order = np.argsort(number, kind="stable")
+    return {int(number[own[0]]): row[own] for own in np.split(order, np.flatnonzero(np.diff(number[order])) + 1) if len(own)}
+
+
+def _first_copies(ids: np.ndarray, vectors: np.ndarray, most: int) -> np.ndarray:
+    """Marks one row for each id, and of equal vectors only those with the ``most`` smallest ids."""
+    _, once = np.unique(ids, return_index=True)
+    chosen = np.ascontiguousarray(vectors[once])
+    _, group = np.unique(chosen.view(np.dtype((np.void, chosen.itemsize * chosen.shape[1]))).ravel(), return_inverse=True)
+    order = np.argsort(group, kind="stable")
+    place = np.arange(len(order)) - np.searchsorted(group[order], group[order])
+    kept = np.zeros(len(ids), bool)
+    kept[once[order[place < most]]] = True
+    return kept
+
+
+def _floor(scores: np.ndarray, count: int) -> np.ndarray:
+    """For each row a value that at least ``count`` of its scores reach, and few more; -inf if it has fewer."""
+    rows, columns = scores.shape
+    if columns < count:
+        return np.full(rows, -np.inf, scores.dtype)
+    groups = 8 * count
+    if columns >= 4 * groups:  # the best of each group are that many different scores
+        scores = scores[:, :columns // groups * groups].reshape(rows, -1, groups).max(axis=1)
+    place = scores.shape[1] - count
+    return np.partition(scores, place, axis=1)[:, place]
+
+
+def _best_in_block(ours: pa.Table, theirs: pa.Table, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(asked, id, score)``: the ``most`` nearest vectors for each query, in the lists of a block that it reads."""
+    wanted, held, ids = _matrix(ours["asked_vector"]), _matrix(theirs["id_vector"]), theirs["id"].to_numpy()
+    members = _rows_by_list(theirs["lists"], _first_copies(ids, held, most))
+    points, units, exact = _rough_units(wanted), _rough_units(held), _exact_units(wanted)
+    least = np.full(len(points), -np.inf, np.float32)
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for number, asking in _rows_by_list(ours["lists"], np.ones(len(points), bool)).items():
+        inside = members.get(number, ())
+        if not len(inside):
+            continue
+        near = units[inside].T
+        for first in range(0, len(asking), COMPARED):
+            some = asking[first:first + COMPARED]
+            rough = points[some] @ near
+            least[some] = np.maximum(least[some], _floor(rough, most))
+            at = np.flatnonzero(rough >= least[some][:, None] - np.float32(SLACK))
+            query, other = some[at // len(inside)], inside[at % len(inside)]
+            found.append((query, other, (_exact_units(held[other]) * exact[query]).sum(axis=1)))
+    query, other, score = map(np.concatenate, zip(*found))
+    order = np.lexsort((ids[other], -score, query))
+    query, other, score = query[order], other[order], score[order]
+    new = np.append(True, (np.diff(query) != 0) | (np.diff(other) != 0))[:len(query)]  # a vector may stand in several lists
+    query, other, score = query[new], other[new], score[new]
+    best = np.arange(len(query)) - np.searchsorted(query, query) < most
+    return ours["asked"].to_numpy()[query[best]], ids[other[best]], score[best]
+
+
+def usable_vectors(df: DataFrame, id_col: str, vector: str) -> tuple[DataFrame, int]:
+    """``(id, vector)`` of the rows with an id and a finite vector that is not zero, of the most common length; and their number."""
+    column = F.col(vector)
+    if df.schema[vector].dataType != T.ArrayType(T.FloatType(), df.schema[vector].dataType.containsNull):
+        column = column.cast("array<double>")
+    rows = df.select(F.col(id_col).cast("long").alias("id"), column.alias("vector")).where(
         F.col("id").isNotNull() & F.exists("vector", lambda x: x != 0)
         & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
     common = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return rows.where(F.size("vector") == (common[0] if common else 0))
+    return rows.where(F.size("vector") == (common[0] if common else 0)), common[1] if common else 0
 
 
 def nearest(df: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id",
@@ -156,59 +251,55 @@ def nearest(df: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id",
     ``is_query`` is a condition on the column ``id``. Scores are exact cosines in
     double precision; equal ones are ranked by the smaller id. Rows that
     ``usable_vectors`` leaves out take no part. Of equal vectors only the ``k`` + 1
-    smallest ids can ever be an answer, so only they are filed, and equal queries
+    smallest ids can ever be an answer, so a task compares no more of them, and equal queries
     are searched once. Ids should be unique; a repeated id counts once. With ``exact``
     each query reads all lists, so none of its neighbours is missed.
     """
     checkpoint_root(df.sparkSession)
-    rows = materialize(usable_vectors(df, id_col, vector).dropDuplicates(["id"]))
-    place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    filed = rows.withColumn("place", place).where(F.col("place") <= k + 1).select("id", "vector")
-    queries = rows.where(is_query)
-    asked = queries.groupBy("vector").agg(F.min("id").alias("id"))
-    count = rows.count()
+    rows, count = usable_vectors(df, id_col, vector)
     lists = min(MOST_LISTS, count // LIST_SIZE + 1)
     chosen = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(
         1_000_000 * min(1.0, max(LEAST_SAMPLE, SAMPLE * lists) / max(1, count)))
-    sample = filed.where(chosen).select("vector").toArrow()["vector"] if count else []
-    points = _unit(_matrix(sample)) if len(sample) else np.ones((1, 1))
+    sample = rows.where(chosen).select("vector").toArrow()["vector"] if count else []
+    points = np.unique(_exact_units(_matrix(sample)), axis=0) if len(sample) else np.ones((1, 1))
     centroids = balanced_centroids(points, SAMPLE)
     shared = df.sparkSession.sparkContext.broadcast(CentroidGraph(centroids))
-    postings = materialize(_lists(filed, shared, 1 if exact else COPIES, COPY_RATIO))
-    parts = postings.groupBy("list").agg(F.ceil(F.count("*") / PART_SIZE).alias("parts"))
-    dealt = postings.join(parts, "list").select("list", F.pmod(F.xxhash64("id"), "parts").alias("part"),
-                                                F.col("id").alias("held_id"), F.col("vector").alias("held"))
-    read = (asked.select("id", "vector", F.explode(F.sequence(F.lit(0), F.lit(len(centroids) - 1))).alias("list")) if exact
-            else _lists(asked, shared, lists_to_read(len(centroids)), PROBE_RATIO))
-    probes = read.join(parts, "list").select(
-        "list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-        F.col("id").alias("asked"), F.col("vector").alias("wanted"))
+    per_block = -(-len(centroids) // BLOCKS)
+    filed = materialize(_with_lists(rows, shared, 1 if exact else COPIES, COPY_RATIO, per_block))
+    queries = filed.where(is_query).select("id", "vector").dropDuplicates(["id"])
+    asked = queries.groupBy("vector").agg(F.min("id").alias("asked"))
+    if exact:
+        every = F.transform(F.sequence(F.lit(0), F.lit((len(centroids) - 1) // per_block)), lambda block: F.struct(
+            block.alias("block"), F.sequence(block * per_block, F.least((block + 1) * per_block, F.lit(len(centroids))) - 1).alias("lists")))
+        asked = asked.withColumn("blocks", every)
+    else:
+        asked = _with_lists(asked, shared, lists_to_read(len(centroids)), PROBE_RATIO, per_block)
+    asked = materialize(asked)
+
+    def parts(df: DataFrame, name: str) -> DataFrame:
+        return df.select(F.explode("blocks.block").alias("block")).groupBy("block").agg(F.ceil(F.count("*") / PART_SIZE).alias(name))
+
+    sizes = F.broadcast(parts(filed, "held_parts").join(parts(asked, "asked_parts"), "block"))
+
+    def dealt(df: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        """Each row once in a block for every part of the other side; of its own side it is in one part."""
+        return df.select(key, "vector", F.inline("blocks")).join(sizes, "block").select(
+            "block", F.pmod(F.xxhash64(key), own).alias(own), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
+            key, F.col("vector").alias(f"{key}_vector"), "lists")
 
     def compare(ours: pa.Table, theirs: pa.Table) -> pa.Table:
-        found = []
-        if len(ours) and len(theirs):
-            asking, held = _matrix(ours["wanted"]), _matrix(theirs["held"])
-            ids, units = theirs["held_id"].to_numpy(), _unit(held)
-            queries, points = ours["asked"].to_pylist(), _unit(asking)
-            place = max(0, len(ids) - k - 1)
-            for first in range(0, len(points), COMPARED):
-                rough = points[first:first + COMPARED] @ units.T  # its last digits depend on the rows beside it
-                least = np.partition(rough, place, axis=1)[:, place] - 1e-9
-                for query, point, near in zip(queries[first:], points[first:], rough >= least[:, None]):
-                    near = np.flatnonzero(near)
-                    score = (units[near] * point).sum(axis=1)
-                    best = np.lexsort((ids[near], -score))[:k + 1]
-                    found += zip([query] * len(best), ids[near[best]].tolist(), score[best].tolist())
-        query, other, score = zip(*found) if found else ((), (), ())
-        return pa.table({"asked": pa.array(query, pa.int64()), "id": pa.array(other, pa.int64()),
-                         "score": pa.array(score, pa.float64())})
-
-    found = (probes.groupBy("list", "part").cogroup(dealt.groupBy("list", "part"))
-             .applyInArrow(compare, "asked long, id long, score double").groupBy("asked", "id").agg(F.max("score").alias("score")))
+        found = _best_in_block(ours, theirs, k + 1) if len(ours) and len(theirs) else ((), (), ())
+        return pa.table([pa.array(values, kind) for values, kind in zip(found, (pa.int64(), pa.int64(), pa.float64()))], ["asked", "id", "score"])
+
+    place = ["block", "held_parts", "asked_parts"]
+    found = (dealt(asked, "asked", "asked_parts", "held_parts").groupBy(*place)
+             .cogroup(dealt(filed, "id", "held_parts", "asked_parts").groupBy(*place))
+             .applyInArrow(compare, "asked long, id long, score double")
+             .repartition("asked").groupBy("asked", "id").agg(F.max("score").alias("score")))
     order = [F.desc("score"), "id"]
     few = found.withColumn("place", F.row_number().over(Window.partitionBy("asked").orderBy(*order))).where(F.col("place") <= k + 1)
     askers = queries.select(F.col("id").alias("query_id"), "vector").join(
-        asked.withColumnRenamed("id", "asked"), "vector").select("query_id", "asked")
+        asked.select("asked", F.col("vector").alias("wanted")), F.col("vector") == F.col("wanted")).select("query_id", "asked")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*order))
     return (askers.join(few, "asked").where("query_id <> id").withColumn("rank", rank).where(F.col("rank") <= k)
             .select("query_id", "rank", "id", "score"))

@@ -83,3 +83,22 @@ def test_exact_search_misses_nothing(spark, monkeypatch):
     expected = brute(dict(enumerate(points)), range(0, len(points), 100), 5)
     rows = neighbours.nearest(df, F.col("id") % 100 == 0, exact=True).collect()
     assert {(r.query_id, r.id) for r in rows} == {(q, i) for q, found in expected.items() for i, _ in found}
+
+
+def test_a_block_scores_few_candidates_and_loses_none(monkeypatch):
+    rng = np.random.default_rng(3)
+    held, wanted = rng.standard_normal((4000, 32)), rng.standard_normal((50, 32))
+    held[:900] = held[0]  # equal vectors
+    ids = rng.permutation(len(held))
+    lists = [[i % 3, 3] if i % 2 else [i % 3] for i in range(len(held))]
+    theirs = pa.table({"id": ids, "id_vector": held.tolist(), "lists": lists})
+    ours = pa.table({"asked": range(50), "asked_vector": wanted.tolist(), "lists": [[0, 1, 2, 3]] * 50})
+    scored, exactly = [], neighbours._exact_units
+    monkeypatch.setattr(neighbours, "_exact_units", lambda vectors: scored.append(len(vectors)) or exactly(vectors))
+    asked, found, score = neighbours._best_in_block(ours, theirs, 6)
+    assert sum(scored) < 4000 + 3 * 50 + 50 * 4 * 20  # the rows themselves, then a few for each query and list
+    all_scores = exactly(wanted) @ exactly(held).T
+    for query in range(50):
+        best = np.lexsort((ids, -np.round(all_scores[query], 12)))[:6]
+        assert found[asked == query].tolist() == ids[best].tolist()
+        assert np.allclose(score[asked == query], all_scores[query][best], atol=1e-12)
