@@ -54,3 +54,12 @@ def test_references(spark, monkeypatch):
     for bits in (discovery.BITS, 2):
         monkeypatch.setattr(discovery, "BITS", bits)
         assert {tuple(row) for row in discovery.discover_references({"parent": parent, "child": child}).collect()} == expected
+
+
+def test_false_keys_are_not_shuffled_whole(spark, monkeypatch):
+    """Of column sets that are no keys only a share of the groups is compared, whatever the first rows look like."""
+    looked, differing = [], discovery._differing
+    monkeypatch.setattr(discovery, "_differing", lambda hashes, sets, compared, share=1: looked.append((share, sets)) or differing(hashes, sets, compared, share))
+    df = spark.range(60_000).selectExpr("id", "(id * 7919) % 30000 a", "(id * 104729) % 29989 b")
+    assert set(discovery.keys_and_dependencies(df)) == {(("id",), None), (("a", "b"), None)}
+    assert {columns for share, sets in looked if share == 1 for columns in sets} == {(0,), (1, 2)}
