@@ -11,7 +11,7 @@ together with its likeliest group.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -80,13 +80,13 @@ def count_words(df: DataFrame, text: str = "text", group: str | None = None) ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = Counter()
+            seen = defaultdict(Counter)
             for own, name in zip(batch.column(0), batch.column(1).to_pylist()):
-                at = number.get(name, len(large))
-                seen.update((word, at) for word in split_words(own.as_py()))
-            words, groups = zip(*seen) if seen else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(groups, pa.int32()),
-                                              pa.array(seen.values(), pa.int64())], ["word", "at", "count"])
+                seen[number.get(name, len(large))].update(split_words(own.as_py()))
+            for at, counted in seen.items():
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(counted.keys(), pa.binary()), pa.array(np.full(len(counted), at, np.int32)),
+                    pa.array(counted.values(), pa.int64())], ["word", "at", "count"])
 
     counts = F.array(*[F.sum(F.when(F.col("at") == at, F.col("count")).otherwise(0)) for at in range(len(texts))])
     words = materialize(named.mapInArrow(count, "word binary, at int, count long").groupBy("word")

@@ -9,7 +9,8 @@ import pytest
 
 from sluice.llm.lattice import Lattice, estimate
 
-PIECES = [bytes([b]) for b in range(256)] + [b" a", b"ab", b"aba", b"ba", b"bab", "é".encode(), b" ab", b"abababab", b"b c"]
+PIECES = [bytes([b]) for b in range(256)] + [b" a", b"ab", b"aba", b"ba", b"bab", "é".encode(), b" ab", b"abababab", b"b c",
+                                               b"babababab", b" ababababa", b"ababababab"]
 
 
 def segmentations(word):
@@ -45,6 +46,15 @@ def test_marginals_and_expected_counts(lattice):
     assert np.allclose(found, [expected[piece] for piece in lattice.pieces])
 
 
+def test_pieces_of_any_length_count():
+    pieces = [b" ", b"-", b"-" * 9, b" " + b"-" * 64]
+    lattice = Lattice(pieces)
+    assert lattice.pieces == pieces
+    log_p = np.log([[0.5], [1e-30], [0.25], [0.125]])  # single dashes hardly count
+    found = lattice.log_probability([b"-" * 9, b"-" * 64, b"-" * 73], log_p)[:, 0]
+    assert np.allclose(found, np.log([0.5 * 0.25, 0.125, 0.125 * 0.25]))
+
+
 def test_very_long_word_and_no_words(lattice):
     log_p = estimate(np.ones(len(lattice.pieces)))[:, None]
     long, short = lattice.log_probability([b"ab" * 20000, b"ab"], log_p)[:, 0]
