@@ -44,3 +44,17 @@ def test_merging_keeps_every_row_once(spark, tiny, monkeypatch):
     assert sf.merge_small_files(spark, root, READINGS, target) > 0 and sf.live_files(spark, root).count() < files
     assert sf.merge_small_files(spark, root, READINGS, 1) == 0  # every file is large enough
     assert rows_of(sf.read_staged(spark, root, READINGS)) == rows_of(readings)
+
+
+def test_listing_many_files_takes_few_tasks(spark):
+    root = f"{new_run_dir(spark, 'test-listing')}/staged"
+    spark.sparkContext.setJobGroup(root, "many small files")
+    try:
+        sf.stage_files(spark.range(90).coalesce(1), root, F.col("id"))
+        assert sf.merge_small_files(spark, root, "id long") == 89
+        assert sf.read_staged(spark, root, "id long").count() == 90
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(root) for stage in tracker.getJobInfo(job).stageIds]
+    assert len(stages) > 5 and max(stage.numTasks for stage in stages if stage) <= 64
