@@ -63,3 +63,10 @@ def test_false_keys_are_not_shuffled_whole(spark, monkeypatch):
     df = spark.range(60_000).selectExpr("id", "(id * 7919) % 30000 a", "(id * 104729) % 29989 b")
     assert set(discovery.keys_and_dependencies(df)) == {(("id",), None), (("a", "b"), None)}
     assert {columns for share, sets in looked if share == 1 for columns in sets} == {(0,), (1, 2)}
+
+
+def test_memory_for_a_value_does_not_grow_with_the_columns(spark, capsys):
+    df = spark.range(5).selectExpr(*[f"id + {i} c{i}" for i in range(40)])
+    discovery._pattern_counts([(df, name) for name in df.columns]).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("partial_bit_or(") == 1 and plan.count("partial_count(") == 1
